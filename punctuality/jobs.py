@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.config import STRICT_DROP_RULES, job_dir
 from punctuality.operators import base
-from punctuality.plans import coverage, exports, monthly
+from punctuality.plans import coverage, exports, history, monthly, slices
 from punctuality.sources.star import Star
 
 DEFAULT_MONTH = "2023-11"
@@ -99,3 +99,118 @@ def report_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_service_dates(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.distinct_service_dates(star_at(spark, folder))
+
+
+# History -------------------------------------------------------------------------
+
+
+def route_otp_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return history.route_otp_by_month(star_at(spark, folder))
+
+
+def system_otp_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return history.system_otp_by_month(star_at(spark, folder))
+
+
+def club_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.club_history(star_at(spark, folder))
+
+
+def club_membership_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return history.club_membership_streaks(star_at(spark, folder))
+
+
+def club_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.club_changes(star_at(spark, folder))
+
+
+def operator_rank_in_month(spark: SparkSession, folder: str) -> DataFrame:
+    return history.operator_rank_in_month(star_at(spark, folder))
+
+
+def worst_routes_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    return history.worst_routes_top_k(star_at(spark, folder), k=5, min_departures=100)
+
+
+def operator_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return history.operator_monthly_trend(star_at(spark, folder))
+
+
+def depot_otp_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return history.depot_otp_by_month(star_at(spark, folder))
+
+
+def report_backfill_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_dir(spark, "report_backfill_by_month", folder)
+    return history.write_backfill(star_at(spark, folder), out)
+
+
+def approx_variance_quantiles_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    return history.approx_variance_quantiles_by_route(star_at(spark, folder))
+
+
+def approx_distinct_operators_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    return history.approx_distinct_operators_by_route(star_at(spark, folder))
+
+
+def missing_measurement_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return history.missing_measurement_rate(star_at(spark, folder))
+
+
+# One month, other cuts -------------------------------------------------------------
+
+
+def club_threshold_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.club_threshold_grid(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def operator_otp_by_logon(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.operator_otp_by_logon(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def operator_route_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.operator_route_matrix(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def otp_route_service_type_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.otp_route_service_type_cube(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def otp_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.otp_by_hour(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def otp_weekday_hour_grid(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.otp_weekday_hour_grid(star_at(spark, folder))
+
+
+def otp_by_timepoint_order(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.otp_by_timepoint_order(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def route_direction_otp(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.route_direction_otp(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def rolling_7day_system_otp(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.rolling_7day_system_otp(star_at(spark, folder), "2023-07-01", "2024-01-01")
+
+
+def variance_histogram_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.variance_histogram_by_route(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def exact_variance_quantiles_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.exact_variance_quantiles_by_route(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def timepoint_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.timepoint_hotspots(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def deadhead_share_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.deadhead_share_by_route(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def extreme_variance_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return slices.extreme_variance_outliers(star_at(spark, folder), DEFAULT_MONTH)

@@ -14,6 +14,10 @@ ORDERED = {
     "report_daily_volume",
     "distinct_service_dates",
     "report_date_coverage",
+    "system_otp_by_month",
+    "otp_by_hour",
+    "rolling_7day_system_otp",
+    "timepoint_hotspots",
 }
 
 
