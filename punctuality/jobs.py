@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.config import STRICT_DROP_RULES, job_dir
 from punctuality.operators import base
-from punctuality.plans import coverage, exports, history, monthly, slices
+from punctuality.plans import audits, coverage, exports, history, monthly, slices, trips
 from punctuality.sources.star import Star
 
 DEFAULT_MONTH = "2023-11"
@@ -214,3 +214,65 @@ def deadhead_share_by_route(spark: SparkSession, folder: str) -> DataFrame:
 
 def extreme_variance_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return slices.extreme_variance_outliers(star_at(spark, folder), DEFAULT_MONTH)
+
+
+# Audits --------------------------------------------------------------------------
+
+
+def report_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.report_periods(star_at(spark, folder))
+
+
+def star_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.star_integrity_report(star_at(spark, folder))
+
+
+def duplicate_departure_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_departure_audit(star_at(spark, folder))
+
+
+def late_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_load_audit(star_at(spark, folder), due_day=5)
+
+
+def route_otp_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.route_otp_restatement(star_at(spark, folder), DEFAULT_MONTH, due_day=5)
+
+
+def operator_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.operator_identity_conflicts(star_at(spark, folder))
+
+
+def route_key_versions(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.route_key_versions(star_at(spark, folder))
+
+
+def pattern_route_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.pattern_route_mismatch(star_at(spark, folder))
+
+
+def observed_time_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.observed_time_consistency(star_at(spark, folder))
+
+
+def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.daily_volume_anomalies(star_at(spark, folder), "2023-07-01", "2024-01-01")
+
+
+# Trips and versions ---------------------------------------------------------------
+
+
+def trip_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.trip_completeness(star_at(spark, folder))
+
+
+def delay_change_along_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.delay_change_along_trip(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def trip_end_to_end_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.trip_end_to_end_delay(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def latest_version_route_report(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.latest_version_route_report(star_at(spark, folder), DEFAULT_MONTH)
