@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -69,6 +70,15 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{shared_dir(spark)}/punctuality/{job}/{tag}"
 
 
+def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A new folder for one run of a job, below :func:`job_dir`.
+
+    Streams started by a run keep their checkpoint here, so a later run with
+    changed code never resumes from another run's state.
+    """
+    return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write below the shared folder."""
     folder = shared_dir(spark)

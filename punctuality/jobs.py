@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctuality.config import STRICT_DROP_RULES, job_dir
+from punctuality.config import STRICT_DROP_RULES, job_dir, run_dir
 from punctuality.operators import base
 from punctuality.plans import audits, coverage, exports, history, monthly, slices, trips
+from punctuality.sources import loading
+from punctuality.sources.schemas import FACT_SCHEMA
+from punctuality.streaming import counters, ingest, sinks
+from punctuality.streaming import sources as stream_sources
 from punctuality.sources.star import Star
 
 DEFAULT_MONTH = "2023-11"
@@ -276,3 +280,66 @@ def trip_end_to_end_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_version_route_report(spark: SparkSession, folder: str) -> DataFrame:
     return trips.latest_version_route_report(star_at(spark, folder), DEFAULT_MONTH)
+
+
+# Loading and merging ---------------------------------------------------------------
+
+
+def fact_files(folder: str) -> str:
+    """The fact's files in a star folder, as a path or glob a file source accepts."""
+    return f"{folder.rstrip('/')}/timepoint_adherence*.parquet"
+
+
+def adherence_batch_load(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "adherence_batch_load", folder)
+    star = star_at(spark, folder)
+    raw = loading.read_fact_files(spark, fact_files(folder))
+    return loading.batch_load(raw, star.dates, f"{root}/table", f"{root}/quarantine")
+
+
+def adherence_latest_merge(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "adherence_latest_merge", folder)
+    table = loading.LatestTable(spark, f"{root}/table")
+    return table.merge(loading.read_fact_files(spark, fact_files(folder)))
+
+
+# Streams ---------------------------------------------------------------------------
+
+
+def adherence_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "adherence_stream_ingest", folder)
+    star = star_at(spark, folder)
+    rows = ingest.with_service_month(star, stream_sources.fact_stream(spark, fact_files(folder)))
+    sinks.run_to_end(sinks.append_to_files(rows, f"{root}/table", f"{root}/checkpoint", ["ServiceMonth"]))
+    return ingest.read_ingested(spark, f"{root}/table")
+
+
+def stream_dedup_departures(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "stream_dedup_departures", folder)
+    rows = ingest.dedup_versions(stream_sources.fact_stream(spark, fact_files(folder)))
+    sinks.run_to_end(sinks.append_to_files(rows, f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{root}/table")
+
+
+def stream_daily_route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "stream_daily_route_counts", folder)
+    star = star_at(spark, folder)
+    counts = counters.daily_route_counts(star, stream_sources.fact_stream(spark, fact_files(folder)))
+    sinks.run_to_end(sinks.append_to_files(counts, f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_late_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "stream_late_alerts", folder)
+    star = star_at(spark, folder)
+    alerts = counters.late_alerts(star, stream_sources.fact_stream(spark, fact_files(folder)))
+    sinks.run_to_end(sinks.append_to_files(alerts, f"{root}/table", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_operator_month_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_dir(spark, "stream_operator_month_counts", folder)
+    star = star_at(spark, folder)
+    counts = counters.operator_month_counts(star, stream_sources.fact_stream(spark, fact_files(folder)))
+    sinks.run_to_end(sinks.update_rows(counts, f"{root}/table", f"{root}/checkpoint"))
+    return counters.read_month_counts(spark, f"{root}/table")
