@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punctuality.config import STRICT_DROP_RULES, job_dir, run_dir
+from punctuality.config import STRICT_DROP_RULES, ensure_checkpoint_dir, job_dir, run_dir
 from punctuality.operators import base
-from punctuality.plans import audits, coverage, exports, history, monthly, slices, trips
+from punctuality.plans import audits, coverage, exports, history, models, monthly, slices, trips
 from punctuality.sources import loading
 from punctuality.sources.schemas import FACT_SCHEMA
 from punctuality.streaming import counters, ingest, sinks
@@ -343,3 +343,25 @@ def stream_operator_month_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = counters.operator_month_counts(star, stream_sources.fact_stream(spark, fact_files(folder)))
     sinks.run_to_end(sinks.update_rows(counts, f"{root}/table", f"{root}/checkpoint"))
     return counters.read_month_counts(spark, f"{root}/table")
+
+
+# Models ----------------------------------------------------------------------------
+
+
+def operator_effect_adjusted_otp(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return models.operator_effect_adjusted_otp(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def late_departure_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.late_departure_model(
+        star_at(spark, folder), ("2023-07-01", "2023-11-01"), ("2023-11-01", "2024-01-01")
+    )
+
+
+def variance_forecast_route_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return models.variance_forecast_route_hour(star_at(spark, folder), ("2023-07-01", "2023-12-01"), "2023-12")
+
+
+def route_cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return models.route_cluster_profiles(star_at(spark, folder), k=4)
