@@ -13,8 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-QUOTED = {"header": "true", "quoteAll": "true", "escape": '"', "nullValue": "NA"}
-MINIMAL = {"header": "true", "escape": '"', "nullValue": ""}
+# Values are written exactly: Spark's writer would otherwise trim surrounding blanks.
+EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+QUOTED = {"header": "true", "quoteAll": "true", "escape": '"', "nullValue": "NA", **EXACT}
+MINIMAL = {"header": "true", "escape": '"', "nullValue": "", **EXACT}
 
 
 def _labelled(df: DataFrame, labels: Sequence[str] | None) -> DataFrame:
@@ -47,7 +49,11 @@ def write_csv(
 def read_csv(
     spark: SparkSession, path: str, style: str = "minimal", schema: str | None = None
 ) -> DataFrame:
-    """Read a file written by :func:`write_csv` back, as text unless a schema is given."""
+    """Read a file written by :func:`write_csv` back, as text unless a schema is given.
+
+    In the minimal style Spark reads an empty quoted value as null, so empty
+    text and null are not told apart on the way back.
+    """
     options = dict(QUOTED if style == "quoted" else MINIMAL)
     options.pop("quoteAll", None)
     reader = spark.read.options(multiLine="true", **options)

@@ -28,12 +28,12 @@ def calendar(start=dt.date(2023, 9, 1), end=dt.date(2024, 1, 1)):
 _ids = itertools.count(1)
 
 
-def fact(v=0, day=NOV_15, pattern=1, route=1, user=1, trip=1, order=1, loaded=None, dep_id=None,
+def fact(v=0, day=NOV_15, pattern=1, route=1, user=1, trip=1, order=1, loaded=None, dep_id="auto",
          scheduled=None, observed=None, geom="POINT (0 0)", date_key="auto"):
     scheduled = scheduled or dt.datetime.combine(day, dt.time(8, 0))
     loaded = loaded or dt.datetime.combine(day + dt.timedelta(days=1), dt.time(2, 0))
     key = day_key(day) if date_key == "auto" else date_key
-    return (dep_id or next(_ids), key, pattern, route, user, trip, order, scheduled, v, observed,
+    return (next(_ids) if dep_id == "auto" else dep_id, key, pattern, route, user, trip, order, scheduled, v, observed,
             None, geom, loaded)
 
 
