@@ -325,8 +325,8 @@ def stream_daily_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "stream_daily_route_counts", folder)
     star = star_at(spark, folder)
     counts = counters.daily_route_counts(star, stream_sources.fact_stream(spark, fact_files(folder)))
-    sinks.run_to_end(sinks.append_to_files(counts, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    sinks.run_to_end(sinks.update_rows(counts, f"{root}/table", f"{root}/checkpoint"))
+    return counters.read_daily_route_counts(spark, f"{root}/table")
 
 
 def stream_late_alerts(spark: SparkSession, folder: str) -> DataFrame:

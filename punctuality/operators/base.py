@@ -41,9 +41,15 @@ def days_in(star: Star, start: dt.date | None, end: dt.date | None) -> DataFrame
 
 
 def day_keys(star: Star, start: dt.date, end: dt.date) -> list[int]:
-    """The DateKeys of the days in ``[start, end)``; one per day, so the list is bounded."""
-    rows = days_in(star, start, end).select("DateKey").collect()
-    return sorted(r.DateKey for r in rows)
+    """The DateKeys of the days in ``[start, end)``; one per day, so the list is bounded.
+
+    The lookup runs once per star and range.
+    """
+    memo = ("day_keys", start, end)
+    if memo not in star._small:
+        rows = days_in(star, start, end).select("DateKey").collect()
+        star._small[memo] = sorted(r.DateKey for r in rows)
+    return star._small[memo]
 
 
 def facts_in_days(

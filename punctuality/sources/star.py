@@ -39,6 +39,24 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return df.select(*declared, *extra)
 
 
+_file_schemas: dict[tuple[str, str], T.StructType] = {}
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a table's files, inferring their schema only once per application.
+
+    Later reads of the same path in the same application reuse the schema
+    found the first time, which skips a footer read per file.
+    """
+    key = (spark.sparkContext.applicationId, f"{fmt}:{path}")
+    known = _file_schemas.get(key)
+    if known is not None:
+        return spark.read.schema(known).format(fmt).load(path)
+    df = spark.read.format(fmt).load(path)
+    _file_schemas[key] = df.schema
+    return df
+
+
 @dataclass
 class Star:
     """The five input tables, conformed to their declared schemas."""
@@ -59,7 +77,7 @@ class Star:
         """Read ``<folder>/<table>.<fmt>`` for each table of the star."""
         frames = {
             name: conform(
-                spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}.{fmt}"),
+                read_table(spark, f"{folder.rstrip('/')}/{name}.{fmt}", fmt),
                 S.SCHEMAS[name],
                 name,
             )

@@ -1,13 +1,14 @@
 """Streaming counters of departure classes.
 
-Counts that close (a service day after its acceptance week, a clock hour two
-days after it ends) are kept by a custom stateful operator: each key's
-counts live in state until the load-time watermark passes the key's closing
-time, then the final row is emitted once and the state dropped. Rows that
-reach the warehouse after their key closed are not counted.
-
-Running totals (month-to-date per operator) use Spark's own streaming
-aggregation in update mode, written as a log of per-batch updates.
+Running totals (per service day and route, month-to-date per operator) use
+Spark's own streaming aggregation in update mode, written as a log of
+per-batch updates.
+
+Alerts that must be emitted once, when their clock hour has closed, are kept
+by a custom stateful operator: each key's counts live in state until the
+load-time watermark passes the key's closing time, then the final row is
+emitted once and the state dropped. Rows that reach the warehouse after
+their key closed are not counted.
 """
 
 from __future__ import annotations
@@ -93,14 +94,26 @@ def load_clock(stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
 
 
 def daily_route_counts(
-    star: Star, stream: DataFrame, accept_days: int = 7, rules: Rules = DEFAULT_RULES, lateness: str = "1 hour"
+    star: Star, stream: DataFrame, accept_days: int = 7, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per service day and route number: final class counts of rows loaded within
-    ``accept_days`` days after the service day (before midnight ending it)."""
-    rows = with_route(star, stream_base_departures(star, load_clock(stream, lateness), rules))
+    """Per service day and route number: class counts of rows loaded within
+    ``accept_days`` days after the service day (before the midnight ending it).
+
+    A row loaded later is filtered out by its own columns, so the counts do
+    not depend on arrival order. The aggregate runs in update mode; its state
+    holds one row per service day and route, which grows with the calendar,
+    not with the data.
+    """
+    rows = with_route(star, stream_base_departures(star, stream, rules))
     close = F.date_add("CalendarDate", accept_days + 1).cast("timestamp")
-    rows = rows.where(F.col(EVENT_TIME) < close).withColumn(CLOSE, F.unix_millis(close))
-    return closing_counts(rows, ["CalendarDate", "RouteFareboxID"], "CalendarDate date, RouteFareboxID int")
+    rows = rows.where(F.col(EVENT_TIME) < close)
+    return rows.groupBy("CalendarDate", "RouteFareboxID").agg(*class_count_aggs())
+
+
+def read_daily_route_counts(spark, table_dir: str) -> DataFrame:
+    """Current counts per service day and route from the update log."""
+    current = read_current(spark, table_dir, ["CalendarDate", "RouteFareboxID"])
+    return current.select("CalendarDate", "RouteFareboxID", *COUNT_FIELDS)
 
 
 def late_alerts(

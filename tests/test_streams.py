@@ -84,10 +84,10 @@ def test_daily_route_counts_survive_restarts(spark, sf001, arrivals, scratch):
     table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
     run_in_two_starts(
         spark, arrivals, scratch, lambda s: counters.daily_route_counts(star, s),
-        lambda rows: sinks.append_to_files(rows, table, ckpt),
+        lambda rows: sinks.update_rows(rows, table, ckpt),
     )
     _, want = expected(sf001, "stream_daily_route_counts")
-    assert_same_rows(spark_rows(spark.read.parquet(table)), want)
+    assert_same_rows(spark_rows(counters.read_daily_route_counts(spark, table)), want)
 
 
 def test_operator_month_counts_survive_restarts(spark, sf001, arrivals, scratch):
