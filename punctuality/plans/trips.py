@@ -67,7 +67,9 @@ def latest_points_in_month(
     """The latest version of each (trip, timepoint), kept when it is a measured
     in-service departure of the month."""
     start, end = month_bounds(month)
-    rows = _rows_of_keys_in_month(star, "TripKey", start, end).drop("CoordinateList")
+    rows = _rows_of_keys_in_month(star, "TripKey", start, end).select(
+        "TripKey", "TimepointOrder", "DateKey", "PatternKey", "RouteKey", V, "LoadedAt"
+    )
     latest = latest_versions(rows, ["TripKey", "TimepointOrder"])
     kept = latest.where(F.col("DateKey").isin(day_keys(star, start, end)) & F.col(V).isNotNull())
     return in_service(star, kept).withColumns(class_flags(rules))
@@ -114,7 +116,9 @@ def latest_version_route_report(
     """Route class shares of a month counting each departure once, at its latest version,
     with a pooled total row."""
     start, end = month_bounds(month)
-    rows = _rows_of_keys_in_month(star, "DepartureId", start, end).drop("CoordinateList", "TimepointGeom")
+    rows = _rows_of_keys_in_month(star, "DepartureId", start, end).select(
+        "DepartureId", "DateKey", "PatternKey", "RouteKey", V, "LoadedAt"
+    )
     latest = latest_versions(rows, ["DepartureId"])
     base = latest.where(F.col("DateKey").isin(day_keys(star, start, end)) & F.col(V).isNotNull())
     base = in_service(star, base).withColumns(class_flags(rules))
