@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.config import STRICT_DROP_RULES, ensure_checkpoint_dir, job_dir, run_dir
 from punctuality.operators import base
-from punctuality.plans import audits, coverage, exports, history, models, monthly, slices, trips
+from punctuality.plans import audits, coverage, exports, history, models, monthly, slices, steps, trips
 from punctuality.sources import loading
 from punctuality.sources.schemas import FACT_SCHEMA
 from punctuality.streaming import counters, ingest, sinks
@@ -365,3 +365,105 @@ def variance_forecast_route_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return models.route_cluster_profiles(star_at(spark, folder), k=4)
+
+
+# Single steps ----------------------------------------------------------------------
+
+
+def scan_star_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return star_at(spark, folder).fact
+
+
+def sink_csv_minimal(spark: SparkSession, folder: str) -> DataFrame:
+    rows = base.classified_departures(star_at(spark, folder), DEFAULT_MONTH)
+    return exports.csv_round_trip(rows, run_dir(spark, "sink_csv_minimal", folder), "minimal")
+
+
+def sink_csv_quoted(spark: SparkSession, folder: str) -> DataFrame:
+    rows = monthly.operator_otp(star_at(spark, folder), DEFAULT_MONTH)
+    return exports.csv_round_trip(rows, run_dir(spark, "sink_csv_quoted", folder), "quoted")
+
+
+def sink_period_stamped(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_dir(spark, "sink_period_stamped", folder)
+    return exports.export_route_reports_by_month(star_at(spark, folder), out)
+
+
+def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.days_of_month(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def filter_in_service(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.in_service_facts(star_at(spark, folder))
+
+
+def filter_measured(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.measured_facts(star_at(spark, folder))
+
+
+def filter_group_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.club_groups(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def project_exclude_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.without_geometry(star_at(spark, folder).fact)
+
+
+def project_dimension_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return star_at(spark, folder).users.select("UserKey", "LogonID", "UserReportLabel")
+
+
+def project_rename_reorder(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.club_as_shown(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def classify_departures(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.classify_all(star_at(spark, folder))
+
+
+def project_total_label(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.total_row(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def semi_join_two_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.without_geometry(steps.facts_of_months(star_at(spark, folder), DEFAULT_MONTH, months_back=1))
+
+
+def semi_join_period(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.facts_of_months(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def left_join_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.facts_with_pattern(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def inner_join_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.classified_known(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def agg_all_dates_present(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.all_dates_present(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def sort_operators(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.operators_sorted(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def sort_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.routes_sorted(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def union_routes_total(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly.routes_with_total(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def date_calendar_spine(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.calendar_spine(star_at(spark, folder), "2023-07", "2023-12")
+
+
+def string_period_label(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.period_labels(star_at(spark, folder))
+
+
+def report_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.operator_report_by_period(star_at(spark, folder), DEFAULT_MONTH)

@@ -17,9 +17,11 @@ from pyspark.sql import types as T
 
 from punctuality.config import DEFAULT_RULES, Rules
 from punctuality.functions.periods import earlier_month, month_start, period_label, report_month
+from punctuality.functions.formatting import percent_text
 from punctuality.plans import monthly
+from punctuality.plans.history import route_otp_by_month
 from punctuality.plans.coverage import date_coverage
-from punctuality.sources.csv import read_csv, write_csv
+from punctuality.sources.csv import MINIMAL, read_csv, write_csv
 from punctuality.sources.star import Star
 
 log = logging.getLogger(__name__)
@@ -137,3 +139,47 @@ def monthly_run(
         (route_file_name(m), m, written_rows(star, route_path, "minimal")),
     ]
     return star.spark.createDataFrame(files, RUN_SCHEMA), coverage
+
+
+def csv_round_trip(df: DataFrame, path: str, style: str) -> DataFrame:
+    """Write ``df`` as CSV, then read the file back with the same column types."""
+    write_csv(df, path, style=style)
+    return read_csv(df.sparkSession, path, style, schema=df.schema.toDDL())
+
+
+def export_route_reports_by_month(
+    star: Star, out_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write the route report of every month with base departures, one stamped file per month,
+    in a single job, and return one row per file: file_name, period and data_rows.
+
+    Months are partitions of one write with dynamic partition overwrite, so a
+    rerun replaces exactly the months it writes.
+    """
+    table = route_otp_by_month(star, rules)
+    shown = table.select(
+        F.concat(F.date_format("period", "yyyyMM"), F.lit(ROUTE_SUFFIX)).alias("file_name"),
+        "is_total",
+        "RouteFareboxID",
+        F.when(F.col("is_total"), F.lit("TOTAL")).otherwise(F.col("RouteFareboxID").cast("string")).alias("Route"),
+        percent_text(F.col("on_time_rate")).alias("On-Time %"),
+        percent_text(F.col("early_rate")).alias("Early %"),
+        percent_text(F.col("late_rate")).alias("Late %"),
+    )
+    ordered = shown.repartition("file_name").sortWithinPartitions(
+        "file_name", "is_total", F.asc_nulls_last("RouteFareboxID")
+    )
+    (
+        ordered.drop("is_total", "RouteFareboxID")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**MINIMAL)
+        .partitionBy("file_name")
+        .csv(out_dir)
+    )
+    written = read_csv(star.spark, out_dir, "minimal")
+    return written.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows")).select(
+        "file_name",
+        F.to_date(F.concat(F.substring("file_name", 1, 6), F.lit("01")), "yyyyMMdd").alias("period"),
+        "data_rows",
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from punctuality.config import DEFAULT_RULES, Rules
 from punctuality.functions.classify import VARIANCE, class_indicators
-from punctuality.functions.formatting import percent_text
+from punctuality.functions.formatting import map_columns, percent_text
 from punctuality.functions.periods import month_start
 from punctuality.operators.base import month_departures
 from punctuality.operators.counts import COUNTS, counts_by, ratio, resum_aggs, with_otp, with_rates
@@ -45,6 +45,7 @@ CLUB_LABELS = (
 )
 ROUTE_EXPORT_COLUMNS = ("Route", "On_Time_Pct", "Early_Pct", "Late_Pct")
 ROUTE_LABELS = ("Route", "On-Time %", "Early %", "Late %")
+SHARES = ("on_time_rate", "early_rate", "late_rate")
 ROUTE_LABELS_UPPER = ("ROUTE", "ON-TIME %", "EARLY %", "LATE %")
 
 
@@ -124,14 +125,12 @@ def routes_with_total(
 
 def route_export(star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The route report as shown: route number as text, shares as percent text, TOTAL last."""
-    table = routes_with_total(star, month, rules)
+    table = map_columns(routes_with_total(star, month, rules), SHARES, percent_text)
     return table.orderBy("is_total", F.asc_nulls_last("RouteFareboxID")).select(
         F.when(F.col("is_total"), F.lit("TOTAL"))
         .otherwise(F.col("RouteFareboxID").cast("string"))
         .alias("Route"),
-        percent_text(F.col("on_time_rate")).alias("On_Time_Pct"),
-        percent_text(F.col("early_rate")).alias("Early_Pct"),
-        percent_text(F.col("late_rate")).alias("Late_Pct"),
+        *[F.col(share).alias(name) for share, name in zip(SHARES, ROUTE_EXPORT_COLUMNS[1:])],
     )
 
 

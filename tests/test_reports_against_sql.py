@@ -18,6 +18,8 @@ ORDERED = {
     "otp_by_hour",
     "rolling_7day_system_otp",
     "timepoint_hotspots",
+    "sort_operators",
+    "sort_routes",
 }
 
 
