@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.config import STRICT_DROP_RULES, ensure_checkpoint_dir, job_dir, run_dir
 from punctuality.operators import base
-from punctuality.plans import audits, coverage, exports, history, models, monthly, slices, steps, trips
+from punctuality.plans import audits, coverage, exports, history, models, monthly, service, slices, steps, trips
 from punctuality.sources import loading
 from punctuality.sources.schemas import FACT_SCHEMA
 from punctuality.streaming import counters, ingest, sinks
@@ -467,3 +467,18 @@ def string_period_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return steps.operator_report_by_period(star_at(spark, folder), DEFAULT_MONTH)
+
+
+# Service quality -------------------------------------------------------------------
+
+
+def club_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    return service.club_near_misses(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def segment_running_time(spark: SparkSession, folder: str) -> DataFrame:
+    return service.segment_running_time(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def headway_regularity(spark: SparkSession, folder: str) -> DataFrame:
+    return service.headway_regularity(star_at(spark, folder), DEFAULT_MONTH)

@@ -68,7 +68,8 @@ def latest_points_in_month(
     in-service departure of the month."""
     start, end = month_bounds(month)
     rows = _rows_of_keys_in_month(star, "TripKey", start, end).select(
-        "TripKey", "TimepointOrder", "DateKey", "PatternKey", "RouteKey", V, "LoadedAt"
+        "TripKey", "TimepointOrder", "DateKey", "PatternKey", "RouteKey", V, "LoadedAt",
+        "ScheduledDepartTime", "TimepointGeom",
     )
     latest = latest_versions(rows, ["TripKey", "TimepointOrder"])
     kept = latest.where(F.col("DateKey").isin(day_keys(star, start, end)) & F.col(V).isNotNull())

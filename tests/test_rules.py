@@ -149,3 +149,17 @@ def test_repeated_rows_count_each_time(spark):
     row = fact(dep_id=5)
     star = make_star(spark, [row, row, row])
     assert system(star).departures == 3
+
+
+def test_club_near_misses_by_rate_and_by_volume(spark):
+    from punctuality.plans import service
+
+    users = [(1, "A", "1", "N", 1), (2, "B", "2", "N", 1), (3, "C", "3", "N", 1), (4, "D", "4", "N", 1)]
+    plan = {1: (700, 616), 2: (640, 608), 3: (500, 475), 4: (700, 660)}
+    rows = []
+    for user, (n, on_time) in plan.items():
+        rows += [fact(user=user, v=0) for _ in range(on_time)]
+        rows += [fact(user=user, v=400) for _ in range(n - on_time)]
+    star = make_star(spark, rows, users=users)
+    got = {r.UserReportLabel: (r.kind, r.departures_short) for r in service.club_near_misses(star).collect()}
+    assert got == {"A": ("rate_short", 0), "B": ("volume_short", 35)}
