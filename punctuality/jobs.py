@@ -294,7 +294,7 @@ def adherence_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "adherence_batch_load", folder)
     star = star_at(spark, folder)
     raw = loading.read_fact_files(spark, fact_files(folder))
-    return loading.batch_load(raw, star.dates, f"{root}/table", f"{root}/quarantine")
+    return loading.batch_load(raw, star.dates, f"{root}/table")
 
 
 def adherence_latest_merge(spark: SparkSession, folder: str) -> DataFrame:

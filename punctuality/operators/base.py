@@ -7,6 +7,7 @@ and whose variance was measured. Repeated and revised rows all count.
 For a bounded range the day keys are looked up first (at most one per day)
 and pushed into the fact scan as an ``IN`` list, so Parquet row groups
 without those days are skipped; an open range joins ``dim_date`` instead.
+A fact partitioned by ``ServiceMonth`` is also pruned to the range's months.
 The in-service patterns are joined as a left semi join against a
 size-checked broadcast.
 """
@@ -29,6 +30,10 @@ MAX_PUSHED_DAYS = 400
 
 DAY_COLUMNS = ("CalendarDate", "DayName", "ServiceType")
 
+# A fact stored by the batch load is partitioned by this column; a range on it
+# lets Spark skip whole months of files.
+SERVICE_MONTH = "ServiceMonth"
+
 
 def days_in(star: Star, start: dt.date | None, end: dt.date | None) -> DataFrame:
     """``dim_date`` rows with ``start <= CalendarDate < end``; open bounds allowed."""
@@ -64,6 +69,10 @@ def facts_in_days(
     bounded = start is not None and end is not None and (end - start).days <= MAX_PUSHED_DAYS
     if bounded:
         fact = fact.where(F.col("DateKey").isin(day_keys(star, start, end)))
+    if start is not None and end is not None and SERVICE_MONTH in fact.columns:
+        fact = fact.where(
+            (F.col(SERVICE_MONTH) >= F.lit(start.replace(day=1))) & (F.col(SERVICE_MONTH) < F.lit(end))
+        )
     days = days_in(star, start, end)
     if with_days:
         days = days.select("DateKey", *DAY_COLUMNS).withColumn(

@@ -1,10 +1,10 @@
 """Loading raw fact files and keeping a latest-version table.
 
-``batch_load`` reads fact files under the declared schema, quarantines rows
-that cannot be reported on and writes the rest partitioned by service month.
-Each load owns a ``load_id`` partition derived from its input files, so
-loading the same files again replaces exactly what they wrote before, while
-loads of other files accumulate.
+``batch_load`` takes fact rows read under the declared schema, quarantines
+rows that cannot be reported on and writes the rest partitioned by service
+month, in one pass over the input. Each load owns a ``load_id`` partition
+derived from its input files, so loading the same files again replaces
+exactly what they wrote before, while loads of other files accumulate.
 
 ``LatestTable`` keeps one row per departure, its latest loaded version, as a
 sequence of immutable snapshots: a merge writes snapshot ``n + 1`` from
@@ -24,6 +24,8 @@ from punctuality.operators.versions import latest_versions
 from punctuality.sources.schemas import FACT_SCHEMA
 
 REQUIRED = ("DepartureId", "ScheduledDepartTime", "LoadedAt")
+LOADED = "loaded"
+QUARANTINED = "quarantined"
 
 
 def read_fact_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -51,13 +53,15 @@ def load_id_of(raw: DataFrame) -> str:
     return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
 
 
-def batch_load(
-    raw: DataFrame, dates: DataFrame, table_dir: str, quarantine_dir: str, load_id: str | None = None
-) -> DataFrame:
-    """Validate fact rows, quarantine the bad ones and write the good ones by service month.
+def batch_load(raw: DataFrame, dates: DataFrame, table_dir: str, load_id: str | None = None) -> DataFrame:
+    """Validate fact rows and write them in one pass: loaded rows by service month,
+    quarantined rows with their reason.
 
-    Returns the good rows as stored: every fact column unchanged plus
-    ``ServiceMonth``, the first day of the month of the row's calendar day.
+    Layout: ``<table_dir>/status=loaded/ServiceMonth=.../load_id=...`` and
+    ``<table_dir>/status=quarantined/...``. Writing the same files again
+    replaces exactly the partitions of that load. Returns the loaded rows:
+    every fact column unchanged plus ``ServiceMonth``, the first day of the
+    month of the row's calendar day.
     """
     load_id = load_id or load_id_of(raw)
     days = dates.select(
@@ -67,26 +71,34 @@ def batch_load(
     )
     checked = join_dimension(raw, days, "DateKey", "left").withColumn("reason", rejection_reason())
     fact_columns = list(raw.columns)
-    overwrite = {"partitionOverwriteMode": "dynamic"}
-    good = checked.where(F.col("reason").isNull()).select(*fact_columns, "ServiceMonth", F.lit(load_id).alias("load_id"))
+    status = F.when(F.col("reason").isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
     (
-        good.repartition("ServiceMonth")
+        checked.select(
+            *fact_columns,
+            "reason",
+            status.alias("status"),
+            F.when(F.col("reason").isNull(), F.col("ServiceMonth")).alias("ServiceMonth"),
+            F.lit(load_id).alias("load_id"),
+        )
+        .repartition("status", "ServiceMonth")
         .write.mode("overwrite")
-        .options(**overwrite)
-        .partitionBy("ServiceMonth", "load_id")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("status", "ServiceMonth", "load_id")
         .parquet(table_dir)
     )
-    bad = checked.where(F.col("reason").isNotNull()).select(
-        *fact_columns, "reason", F.lit(load_id).alias("load_id")
-    )
-    bad.write.mode("overwrite").options(**overwrite).partitionBy("load_id").parquet(quarantine_dir)
     return read_loaded(raw.sparkSession, table_dir, fact_columns)
 
 
 def read_loaded(spark: SparkSession, table_dir: str, fact_columns: list[str] | None = None) -> DataFrame:
     """The loaded fact table: fact columns and ``ServiceMonth``."""
     cols = fact_columns or FACT_SCHEMA.fieldNames()
-    return spark.read.parquet(table_dir).select(*cols, "ServiceMonth")
+    stored = spark.read.parquet(f"{table_dir}/status={LOADED}")
+    return stored.select(*cols, F.col("ServiceMonth").cast("date").alias("ServiceMonth"))
+
+
+def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows that were not loaded, with their reason and load."""
+    return spark.read.parquet(f"{table_dir}/status={QUARANTINED}").drop("ServiceMonth")
 
 
 def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:

@@ -73,15 +73,18 @@ class Star:
         return self.fact.sparkSession
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> "Star":
-        """Read ``<folder>/<table>.<fmt>`` for each table of the star."""
+    def load(cls, spark: SparkSession, folder: str, fmt: str = "parquet", fact_path: str | None = None) -> "Star":
+        """Read ``<folder>/<table>.<fmt>`` for each table of the star.
+
+        ``fact_path`` reads the fact from elsewhere, for example the table a
+        batch load wrote, partitioned by service month.
+        """
+        paths = {name: f"{folder.rstrip('/')}/{name}.{fmt}" for name in S.TABLES}
+        if fact_path:
+            paths[S.FACT] = fact_path
         frames = {
-            name: conform(
-                read_table(spark, f"{folder.rstrip('/')}/{name}.{fmt}", fmt),
-                S.SCHEMAS[name],
-                name,
-            )
-            for name in S.TABLES
+            name: conform(read_table(spark, path, fmt), S.SCHEMAS[name], name)
+            for name, path in paths.items()
         }
         return cls.from_frames(frames)
 

@@ -18,12 +18,12 @@ def test_batch_load_quarantines_and_is_idempotent(spark, scratch):
     rows[4] = rows[4][:12] + (None,)
     star = make_star(spark, rows)
     raw = star.fact
-    table, quarantine = f"{scratch}/table", f"{scratch}/quarantine"
-    first = loading.batch_load(raw, star.dates, table, quarantine, load_id="one").count()
-    again = loading.batch_load(raw, star.dates, table, quarantine, load_id="one")
+    table = f"{scratch}/table"
+    first = loading.batch_load(raw, star.dates, table, load_id="one").count()
+    again = loading.batch_load(raw, star.dates, table, load_id="one")
     assert first == again.count() == 1
     assert again.collect()[0].ServiceMonth == dt.date(2023, 11, 1)
-    reasons = sorted(r.reason for r in spark.read.parquet(quarantine).collect())
+    reasons = sorted(r.reason for r in loading.read_quarantine(spark, table).collect())
     assert reasons == ["missing_required", "missing_required", "unknown_day", "unknown_day"]
 
 
@@ -31,7 +31,7 @@ def test_batch_load_of_files_matches_sql_twice(spark, sf001, scratch):
     star = Star.load(spark, sf001)
     raw = loading.read_fact_files(spark, f"{sf001}/timepoint_adherence.parquet")
     for _ in range(2):
-        got = loading.batch_load(raw, star.dates, f"{scratch}/t", f"{scratch}/q")
+        got = loading.batch_load(raw, star.dates, f"{scratch}/t")
     names, want = duck_rows(duckdb_over(sf001), reference_sql("adherence_batch_load"))
     assert got.columns == names
     assert_same_rows(spark_rows(got), want)
@@ -104,3 +104,16 @@ def test_csv_styles_round_trip_quotes_and_nulls(spark, scratch):
         '"Operator","LogonID","n"', '"Doe, ""J""","1001","5"', '"NA","NA","6"', '""," 7","7"']
     assert _text_of(f"{scratch}/minimal.csv").splitlines() == [
         "Operator,LogonID,n", '"Doe, ""J""",1001,5', ",,6", '"", 7,7']
+
+
+def test_reports_over_a_loaded_table_prune_months(spark, sf001, scratch):
+    from punctuality.plans import monthly
+
+    star = Star.load(spark, sf001)
+    raw = loading.read_fact_files(spark, f"{sf001}/timepoint_adherence.parquet")
+    loading.batch_load(raw, star.dates, f"{scratch}/t")
+    loaded = Star.load(spark, sf001, fact_path=f"{scratch}/t/status=loaded")
+    report = monthly.route_otp(loaded, "2023-11")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ServiceMonth" in plan
+    assert_same_rows(spark_rows(report), spark_rows(monthly.route_otp(star, "2023-11")))
