@@ -94,15 +94,18 @@ def export_operator_detail(
 
 
 def export_all_operator_details(
-    star: Star, month: str | dt.date, out_dir: str, rules: Rules = DEFAULT_RULES
+    star: Star, month: str | dt.date, out_dir: str, rules: Rules = DEFAULT_RULES, spread: int = 8
 ) -> DataFrame:
     """Write every operator's classified departures, one folder per LogonID.
 
     The partition column is repeated in the rows so each file stands alone.
+    Rows are spread over tasks by badge and a salt drawn from the departure,
+    so one busy operator is written by ``spread`` tasks, not one.
     """
     rows = monthly.operator_detail_all(star, month, rules)
+    salt = F.pmod(F.xxhash64("DepartureId"), F.lit(spread))
     write_csv(
-        rows.withColumn("logon", F.col("LogonID")).repartition("logon"),
+        rows.withColumn("logon", F.col("LogonID")).repartition("logon", salt),
         out_dir,
         style="minimal",
         partition_by=["logon"],

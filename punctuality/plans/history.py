@@ -203,8 +203,7 @@ def write_backfill(
     """
     table = backfill_months(star, months, rules)
     (
-        table.repartition("period")
-        .write.mode("overwrite")
+        table.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(out_dir)

@@ -59,7 +59,9 @@ def batch_load(raw: DataFrame, dates: DataFrame, table_dir: str, load_id: str |
 
     Layout: ``<table_dir>/status=loaded/ServiceMonth=.../load_id=...`` and
     ``<table_dir>/status=quarantined/...``. Writing the same files again
-    replaces exactly the partitions of that load. Returns the loaded rows:
+    replaces exactly the partitions of that load. Rows are not shuffled by
+    month: each task writes the months it holds, so a month with most of the
+    rows is still written by every task in parallel. Returns the loaded rows:
     every fact column unchanged plus ``ServiceMonth``, the first day of the
     month of the row's calendar day.
     """
@@ -80,7 +82,6 @@ def batch_load(raw: DataFrame, dates: DataFrame, table_dir: str, load_id: str |
             F.when(F.col("reason").isNull(), F.col("ServiceMonth")).alias("ServiceMonth"),
             F.lit(load_id).alias("load_id"),
         )
-        .repartition("status", "ServiceMonth")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("status", "ServiceMonth", "load_id")
