@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,31 +115,28 @@ def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 
 class LatestTable:
-    """A table keyed by DepartureId holding each departure's latest version."""
+    """A table keyed by DepartureId holding each departure's latest version.
+
+    Snapshots live in ``<path>/version=<n>``; a small log at ``<path>/_versions``
+    gains a row only after a snapshot is fully written, so readers never see
+    a partial one.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root.getFileSystem(conf), root, jvm
+    @property
+    def _log(self) -> str:
+        return f"{self.path}/_versions"
 
     def versions(self) -> list[int]:
         """Numbers of the complete snapshots, oldest first."""
-        fs, root, jvm = self._fs()
-        if not fs.exists(root):
+        try:
+            rows = self.spark.read.parquet(self._log).select("version").collect()
+        except AnalysisException:
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            ):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+        return sorted(r.version for r in rows)
 
     def _snapshot(self, version: int) -> str:
         return f"{self.path}/version={version:08d}"
@@ -156,6 +154,7 @@ class LatestTable:
         merged = merge_latest(stored, incoming.select(*FACT_SCHEMA.fieldNames()))
         if buckets:
             merged = merged.repartition(buckets, "DepartureId")
-        target = self._snapshot((versions[-1] if versions else 0) + 1)
-        merged.write.mode("errorifexists").parquet(target)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(target)
+        version = (versions[-1] if versions else 0) + 1
+        merged.write.mode("errorifexists").parquet(self._snapshot(version))
+        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(self._log)
+        return self.spark.read.schema(FACT_SCHEMA).parquet(self._snapshot(version))
