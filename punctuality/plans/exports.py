@@ -49,12 +49,13 @@ def route_file_name(month: dt.date) -> str:
 def export_club(
     star: Star, month: str | dt.date, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> tuple[DataFrame, str]:
-    """Write the club of ``month`` as a quoted CSV; returns the rows and the file path."""
+    """Write the club of ``month`` as a quoted CSV; returns the rows as read back
+    from the file, with the report's column types, and the file path."""
     m = month_start(month)
     rows = monthly.club(star, m, rules)
     path = f"{out_dir.rstrip('/')}/{club_file_name(m)}"
     write_csv(rows, path, style="quoted", labels=monthly.CLUB_LABELS, single_file=True)
-    return rows, path
+    return read_csv(star.spark, path, "quoted", schema=rows.schema.toDDL()), path
 
 
 def export_routes(
@@ -64,13 +65,14 @@ def export_routes(
     rules: Rules = DEFAULT_RULES,
     upper_case_header: bool = False,
 ) -> tuple[DataFrame, str]:
-    """Write the route report of ``month`` with its TOTAL row; returns the rows and the path."""
+    """Write the route report of ``month`` with its TOTAL row; returns the rows as read
+    back from the file and the path."""
     m = month_start(month)
     rows = monthly.route_export(star, m, rules)
     labels = monthly.ROUTE_LABELS_UPPER if upper_case_header else monthly.ROUTE_LABELS
     path = f"{out_dir.rstrip('/')}/{route_file_name(m)}"
     write_csv(rows, path, style="minimal", labels=labels, single_file=True)
-    return rows, path
+    return read_csv(star.spark, path, "minimal", schema=rows.schema.toDDL()), path
 
 
 def export_earlier_month_routes(
