@@ -15,6 +15,7 @@ snapshot. A merge never touches the snapshot it reads.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,9 +118,11 @@ def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
 class LatestTable:
     """A table keyed by DepartureId holding each departure's latest version.
 
-    Snapshots live in ``<path>/version=<n>``; a small log at ``<path>/_versions``
-    gains a row only after a snapshot is fully written, so readers never see
-    a partial one.
+    Each merge writes a snapshot to a folder of its own below ``<path>``; a
+    small log at ``<path>/_versions`` gains a row (version number and folder)
+    only after the snapshot is fully written. Readers follow the log, so they
+    never see a partial snapshot, and a merge retried after a failure writes a
+    fresh folder instead of colliding with the half-written one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -130,22 +133,22 @@ class LatestTable:
     def _log(self) -> str:
         return f"{self.path}/_versions"
 
-    def versions(self) -> list[int]:
-        """Numbers of the complete snapshots, oldest first."""
+    def _entries(self) -> dict[int, str]:
         try:
-            rows = self.spark.read.parquet(self._log).select("version").collect()
+            rows = self.spark.read.parquet(self._log).select("version", "folder").collect()
         except AnalysisException:
-            return []
-        return sorted(r.version for r in rows)
+            return {}
+        return {r.version: r.folder for r in rows}
 
-    def _snapshot(self, version: int) -> str:
-        return f"{self.path}/version={version:08d}"
+    def versions(self) -> list[int]:
+        """Numbers of the complete snapshots, oldest first."""
+        return sorted(self._entries())
 
     def current(self) -> DataFrame | None:
-        versions = self.versions()
-        if not versions:
+        entries = self._entries()
+        if not entries:
             return None
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self._snapshot(versions[-1]))
+        return self.spark.read.schema(FACT_SCHEMA).parquet(entries[max(entries)])
 
     def merge(self, incoming: DataFrame, buckets: int | None = None) -> DataFrame:
         """Merge ``incoming`` into the newest snapshot and write the next one."""
@@ -155,6 +158,8 @@ class LatestTable:
         if buckets:
             merged = merged.repartition(buckets, "DepartureId")
         version = (versions[-1] if versions else 0) + 1
-        merged.write.mode("errorifexists").parquet(self._snapshot(version))
-        self.spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(self._log)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(self._snapshot(version))
+        folder = f"{self.path}/version={version:08d}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(folder)
+        entry = self.spark.createDataFrame([(version, folder)], "version int, folder string")
+        entry.write.mode("append").parquet(self._log)
+        return self.spark.read.schema(FACT_SCHEMA).parquet(folder)
