@@ -41,7 +41,8 @@ class Rules:
 
 DEFAULT_RULES = Rules()
 
-# Rules of the data.table script: strict rate test, unknown keys dropped.
+# The stricter club: the rate must exceed the threshold, and facts of unknown
+# operators or routes are dropped.
 STRICT_DROP_RULES = Rules(rate_inclusive=False, unmatched="drop")
 
 # Dimension sides are broadcast only when they hold at most this many rows.

@@ -42,10 +42,13 @@ def extract_months(
     fact_table: str = "timepoint_adherence",
     date_table: str = "dim_date",
     properties: dict | None = None,
+    quote: str = '"',
 ) -> DataFrame:
     """Fact rows of ``month`` and the ``months_back`` months before it, without geometry.
 
-    Rows with a null DateKey never match a day and are not read.
+    Rows with a null DateKey never match a day and are not read. ``quote``
+    wraps the key column in the per-day predicates (ANSI double quotes by
+    default, a backtick for MySQL).
     """
     end = add_months(month_start(month), 1)
     start = add_months(month_start(month), -months_back)
@@ -53,12 +56,9 @@ def extract_months(
     columns = [c for c in FACT_SCHEMA.fieldNames() if c not in GEOMETRY_COLUMNS]
     if not keys:
         return spark.createDataFrame([], FACT_SCHEMA).select(*columns)
-    props = {"driver": "", **(properties or {})}
-    if not props["driver"]:
-        props.pop("driver")
-    props["preferTimestampNTZ"] = "true"
+    props = {**(properties or {}), "preferTimestampNTZ": "true"}
     fact = spark.read.jdbc(
-        url, fact_table, predicates=[f"DateKey = {k}" for k in keys], properties=props
+        url, fact_table, predicates=[f"{quote}DateKey{quote} = {int(k)}" for k in keys], properties=props
     )
     return fact.select(
         *[F.col(c).cast(FACT_SCHEMA[c].dataType).alias(c) for c in columns]

@@ -1,4 +1,7 @@
-"""Small stars built row by row for hand-checked cases."""
+"""Small stars built row by row for hand-checked cases.
+
+Operator names, badges, routes and patterns here are made up for the tests.
+"""
 
 from __future__ import annotations
 

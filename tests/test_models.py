@@ -1,5 +1,7 @@
 """Models and estimates checked against brute force, held-out data or exact answers."""
 
+# Operator names and badges in these cases are made up for the tests.
+
 import datetime as dt
 
 import duckdb

@@ -1,5 +1,7 @@
 """Hand-checked cases: class boundaries, filters, thresholds, rounding, ordering, empty input."""
 
+# Operator names and badges in these cases are made up for the tests.
+
 import datetime as dt
 
 from pyspark.sql import functions as F
