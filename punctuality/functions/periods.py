@@ -57,11 +57,6 @@ def period_label(day: dt.date) -> str:
 # Column versions -----------------------------------------------------------
 
 
-def month_of(col: Column | str) -> Column:
-    """First day of the month of a date column."""
-    return F.trunc(F.col(col) if isinstance(col, str) else col, "month")
-
-
 def month_floor_after_offset(as_of: Column, days: int) -> Column:
     """First day of the month that contains ``as_of - days``."""
     return F.trunc(F.date_sub(as_of, days), "month")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from punctuality.config import DEFAULT_RULES, Rules
 from punctuality.functions.classify import VARIANCE, class_indicators
 from punctuality.functions.formatting import map_columns, percent_text
-from punctuality.functions.periods import month_start
 from punctuality.operators.base import month_departures
 from punctuality.operators.counts import COUNTS, counts_by, ratio, resum_aggs, with_otp, with_rates
 from punctuality.operators.identity import by_operator, by_route, keep_known
@@ -199,6 +198,3 @@ def operator_detail_all(
         *[expr.alias(name) for name, expr in class_indicators(rules).items()],
     )
 
-
-def first_day(month: Month) -> dt.date:
-    return month_start(month)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from punctuality.config import DEFAULT_RULES, Rules
 from punctuality.functions.periods import month_bounds
 from punctuality.operators.base import base_departures, facts_in_days, month_departures
-from punctuality.operators.counts import COUNTS, counts_by, ratio, regroup, resum_aggs, with_otp, with_rates
+from punctuality.operators.counts import counts_by, ratio, regroup, resum_aggs, with_otp, with_rates
 from punctuality.operators.identity import OPERATOR, by_operator, by_route
 from punctuality.operators.joins import join_dimension
 from punctuality.operators.quantiles import rank_quantiles
