@@ -481,3 +481,7 @@ def segment_running_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def headway_regularity(spark: SparkSession, folder: str) -> DataFrame:
     return service.headway_regularity(star_at(spark, folder), DEFAULT_MONTH)
+
+
+def terminal_departure_otp(spark: SparkSession, folder: str) -> DataFrame:
+    return service.terminal_departure_otp(star_at(spark, folder), DEFAULT_MONTH)

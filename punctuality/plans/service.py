@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctuality.config import DEFAULT_RULES, Rules
-from punctuality.operators.counts import ratio
+from punctuality.operators.counts import counts_by, ratio, with_rates
+from punctuality.operators.identity import by_route
 from punctuality.operators.joins import join_dimension
 from punctuality.plans.monthly import operator_otp
 from punctuality.plans.trips import latest_points_in_month
@@ -125,3 +126,22 @@ def headway_regularity(
             F.count_if(F.col("actual_gap") < F.lit(bunched_fraction) * F.col("scheduled_gap")), F.count(F.lit(1))
         ).alias("bunched_share"),
     )
+
+
+def terminal_departure_otp(star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Punctuality of trip starts: the first timepoint of each trip, per route number.
+
+    Uses each (trip, timepoint)'s latest version; a trip whose first
+    timepoint is unmeasured or out of service is not counted.
+    """
+    starts = latest_points_in_month(star, month, rules).where(F.col("TimepointOrder") == 1)
+    per_route = by_route(star, counts_by(starts, ["RouteKey"]), [], rules.unmatched)
+    return with_rates(per_route).select(
+        "RouteFareboxID",
+        F.col("departures").alias("starts"),
+        "on_time",
+        "early",
+        "late",
+        "on_time_rate",
+        "late_rate",
+    )
