@@ -144,7 +144,7 @@ def route_otp_restatement(
     start, end = month_bounds(month)
     due = dt.datetime.combine(add_months(start, 1) + dt.timedelta(days=due_day - 1), dt.time())
     rows = base_departures(star, start, end, rules, with_days=False)
-    early = F.col("LoadedAt") < F.lit(due).cast("timestamp_ntz")
+    early = F.col("LoadedAt") < F.lit(due.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     per_key = rows.groupBy("RouteKey").agg(
         F.count(F.lit(1)).alias("departures_all"),
         F.count_if("is_on_time").alias("on_time_all"),
