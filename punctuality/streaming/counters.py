@@ -35,13 +35,16 @@ CLOSE = "_close_ms"
 def _closing_counter(keys: Sequence[str]):
     """The state function: add a batch's rows to a key's counts; emit them when it closes."""
 
+    def final(key: tuple, departures: int, on_time: int, early: int, late: int) -> pd.DataFrame:
+        row = dict(zip(keys, key))
+        row.update(departures=departures, on_time=on_time, early=early, late=late)
+        return pd.DataFrame([row])
+
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             departures, on_time, early, late, _ = state.get
             state.remove()
-            row = dict(zip(keys, key))
-            row.update(departures=departures, on_time=on_time, early=early, late=late)
-            yield pd.DataFrame([row])
+            yield final(key, departures, on_time, early, late)
             return
         departures, on_time, early, late, close = state.get if state.exists else (0, 0, 0, 0, 0)
         watermark = state.getCurrentWatermarkMs()
@@ -54,9 +57,16 @@ def _closing_counter(keys: Sequence[str]):
             early += int(pdf["is_early"].sum())
             late += int(pdf["is_late"].sum())
             close = int(pdf[CLOSE].iloc[0])
-        if departures:
-            state.update((departures, on_time, early, late, close))
-            state.setTimeoutTimestamp(close)
+        if not departures:
+            return
+        if close <= watermark:
+            # Only late rows arrived for a key whose close time has already
+            # passed: its counts are final, so emit them now.
+            state.remove()
+            yield final(key, departures, on_time, early, late)
+            return
+        state.update((departures, on_time, early, late, close))
+        state.setTimeoutTimestamp(close)
 
     return update
 

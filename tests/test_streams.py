@@ -37,10 +37,13 @@ def arrivals(sf001, tmp_path_factory):
 
 
 def deliver(files, inbox, upto):
-    for f in files[:upto]:
+    """Copy the first ``upto`` files in, with increasing modification times so the
+    stream sees them in load order."""
+    for i, f in enumerate(files[:upto]):
         target = os.path.join(inbox, os.path.basename(f))
         if not os.path.exists(target):
             shutil.copy(f, target)
+            os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def run_in_two_starts(spark, arrivals, scratch, build, start_stream):
