@@ -13,17 +13,23 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from punctuality import jobs
 
 
 def available() -> dict:
-    return {
-        name: fn
-        for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and list(inspect.signature(fn).parameters) == ["spark", "folder"]
-    }
+    """The jobs: functions of ``punctuality.jobs`` taking (spark, folder) and returning a DataFrame."""
+    found = {}
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        signature = inspect.signature(fn)
+        if (
+            fn.__module__ == jobs.__name__
+            and list(signature.parameters) == ["spark", "folder"]
+            and signature.return_annotation in ("DataFrame", DataFrame)
+        ):
+            found[name] = fn
+    return found
 
 
 def main(argv: list[str] | None = None) -> None:
