@@ -5,13 +5,17 @@ micro-batch visible exactly once, also across restarts. Tables of current
 values (update mode) are kept as a log of per-batch updates: micro-batch
 ``n`` writes the rows it changed to ``batch_id=n``, a replay of the batch
 after a failure rewrites the same folder, and a reader takes the newest
-value of every key.
+value of every key. A long-running stream's log is compacted from time to
+time: the current values are written once, and readers then take the
+newest compaction plus only the batches after it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,11 +79,61 @@ def update_rows(
     return writer.start()
 
 
+def _latest_compaction(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    try:
+        rows = spark.read.parquet(f"{table_dir}/_compactions").collect()
+    except AnalysisException:
+        return None
+    if not rows:
+        return None
+    best = max(rows, key=lambda r: r.upto)
+    return best.upto, best.folder
+
+
+def _batches_after(spark: SparkSession, table_dir: str, upto: int) -> DataFrame | None:
+    try:
+        log = spark.read.parquet(table_dir)
+    except AnalysisException:
+        return None
+    return log.where(F.col("batch_id") > upto)
+
+
 def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The newest value of every key in an update log."""
-    log = spark.read.parquet(table_dir)
+    """The newest value of every key in an update log.
+
+    Reads the newest compaction, if any, and only the batches after it.
+    """
+    compaction = _latest_compaction(spark, table_dir)
+    upto = compaction[0] if compaction else -1
+    parts = []
+    if compaction:
+        parts.append(spark.read.parquet(compaction[1]).withColumn("batch_id", F.lit(upto)))
+    later = _batches_after(spark, table_dir, upto)
+    if later is not None:
+        parts.append(later)
+    if not parts:
+        raise FileNotFoundError(f"no update log at {table_dir}")
+    log = parts[0]
+    for part in parts[1:]:
+        log = log.unionByName(part.select(*log.columns))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("_v")
     )
     return latest.select(*keys, "_v.*")
+
+
+def compact_update_log(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> int:
+    """Write the current value of every key once, so later reads skip older batches.
+
+    The compaction goes to a folder of its own below ``_compacted`` and is
+    recorded in ``_compactions`` only after it is complete; batch folders are
+    left in place. Returns the last batch id the compaction covers.
+    """
+    upto = spark.read.parquet(table_dir).agg(F.max("batch_id")).collect()[0][0]
+    current = read_current(spark, table_dir, keys)
+    folder = f"{table_dir}/_compacted/upto={upto}-{uuid.uuid4().hex[:8]}"
+    current.write.mode("errorifexists").parquet(folder)
+    entry = spark.createDataFrame([(int(upto), folder)], "upto long, folder string")
+    entry.write.mode("append").parquet(f"{table_dir}/_compactions")
+    return int(upto)

@@ -46,13 +46,15 @@ def deliver(files, inbox, upto):
             os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-def run_in_two_starts(spark, arrivals, scratch, build, start_stream):
+def run_in_two_starts(spark, arrivals, scratch, build, start_stream, between=None):
     inbox = os.path.join(scratch, "inbox")
     os.makedirs(inbox)
     for upto in (2, PARTS, PARTS):
         deliver(arrivals, inbox, upto)
         stream = fact_stream(spark, inbox, max_files_per_trigger=1)
         sinks.run_to_end(start_stream(build(stream)))
+        if between:
+            between()
 
 
 def expected(folder, name):
@@ -99,6 +101,7 @@ def test_operator_month_counts_survive_restarts(spark, sf001, arrivals, scratch)
     run_in_two_starts(
         spark, arrivals, scratch, lambda s: counters.operator_month_counts(star, s),
         lambda rows: sinks.update_rows(rows, table, ckpt),
+        between=lambda: sinks.compact_update_log(spark, table, ["month_ts", "UserReportLabel", "LogonID"]),
     )
     _, want = expected(sf001, "stream_operator_month_counts")
     assert_same_rows(spark_rows(counters.read_month_counts(spark, table)), want)
