@@ -51,11 +51,16 @@ def append_to_files(
     return writer.start(table_dir)
 
 
-def update_log_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that files each batch's updated rows under its id."""
+def update_log_writer(
+    table_dir: str, keys: Sequence[str] = (), compact_every: int | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that files each batch's updated rows under its id,
+    and compacts the log after every ``compact_every``-th batch when keys are given."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        if compact_every and keys and batch_id > 0 and batch_id % compact_every == 0:
+            compact_update_log(batch.sparkSession, table_dir, keys)
 
     return write
 
@@ -66,11 +71,14 @@ def update_rows(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    keys: Sequence[str] = (),
+    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Start writing an update-mode aggregate as a log of per-batch updates."""
+    """Start writing an update-mode aggregate as a log of per-batch updates,
+    compacted every ``compact_every`` batches when the key columns are given."""
     writer = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(update_log_writer(table_dir))
+        .foreachBatch(update_log_writer(table_dir, keys, compact_every))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

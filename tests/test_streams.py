@@ -87,10 +87,12 @@ def test_dedup_survives_restarts(spark, sf001, arrivals, scratch):
 def test_daily_route_counts_survive_restarts(spark, sf001, arrivals, scratch):
     star = Star.load(spark, sf001)
     table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
+    keys = ["CalendarDate", "RouteFareboxID"]
     run_in_two_starts(
         spark, arrivals, scratch, lambda s: counters.daily_route_counts(star, s),
-        lambda rows: sinks.update_rows(rows, table, ckpt),
+        lambda rows: sinks.update_rows(rows, table, ckpt, keys=keys, compact_every=2),
     )
+    assert os.path.isdir(f"{table}/_compactions")
     _, want = expected(sf001, "stream_daily_route_counts")
     assert_same_rows(spark_rows(counters.read_daily_route_counts(spark, table)), want)
 
