@@ -22,10 +22,14 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     unchanged. Casting a column of another numeric or temporal type is allowed,
     a missing column is an error.
     """
-    present = {f.name: f.dataType for f in df.schema.fields}
+    fields = df.schema.fields
+    present = {f.name: f.dataType for f in fields}
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise SchemaError(f"{table} lacks columns {missing}")
+    leading = [(f.name, f.dataType) for f in fields[: len(schema.fields)]]
+    if leading == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     declared = []
     for f in schema.fields:
         col = F.col(f"`{f.name}`")
