@@ -49,6 +49,16 @@ def earlier_month(as_of: str | dt.date) -> dt.date:
     return add_months(day, -2)
 
 
+def offset_range(as_of: str | dt.date, start_days: int, end_days: int) -> tuple[dt.date, dt.date]:
+    """``[start, end)`` from day offsets: the first days of the months containing
+    ``as_of - start_days`` and ``as_of - end_days``. Empty when end is not after start."""
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
+    return (
+        month_start(day - dt.timedelta(days=start_days)),
+        month_start(day - dt.timedelta(days=end_days)),
+    )
+
+
 def period_label(day: dt.date) -> str:
     """'yyyyMM' text of a month, as used in report file names."""
     return f"{day.year:04d}{day.month:02d}"

@@ -114,11 +114,21 @@ def base_departures(
     return rows.withColumns(class_flags(rules))
 
 
+def period_bounds(period: str | dt.date | tuple[dt.date, dt.date]) -> tuple[dt.date, dt.date]:
+    """``[start, end)`` of a period given as a calendar month or as an explicit day range."""
+    if isinstance(period, tuple):
+        return period
+    return month_bounds(period)
+
+
 def month_departures(
-    star: Star, month: str | dt.date, rules: Rules = DEFAULT_RULES, with_days: bool = True
+    star: Star,
+    month: str | dt.date | tuple[dt.date, dt.date],
+    rules: Rules = DEFAULT_RULES,
+    with_days: bool = True,
 ) -> DataFrame:
-    """Base departures of one calendar month."""
-    start, end = month_bounds(month)
+    """Base departures of one calendar month, or of an explicit ``(start, end)`` day range."""
+    start, end = period_bounds(month)
     return base_departures(star, start, end, rules, with_days=with_days)
 
 

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from punctuality.config import DEFAULT_RULES, Rules
-from punctuality.functions.periods import earlier_month, month_start, period_label, report_month
+from punctuality.functions.periods import (
+    add_months,
+    earlier_month,
+    month_start,
+    offset_range,
+    period_label,
+    report_month,
+)
 from punctuality.functions.formatting import percent_text
 from punctuality.plans import monthly
 from punctuality.plans.history import route_otp_by_month
@@ -47,12 +54,12 @@ def route_file_name(month: dt.date) -> str:
 
 
 def export_club(
-    star: Star, month: str | dt.date, out_dir: str, rules: Rules = DEFAULT_RULES
+    star: Star, month: monthly.Month, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> tuple[DataFrame, str]:
     """Write the club of ``month`` as a quoted CSV; returns the rows as read back
     from the file, with the report's column types, and the file path."""
-    m = month_start(month)
-    rows = monthly.club(star, m, rules)
+    m = month_start(month[0] if isinstance(month, tuple) else month)
+    rows = monthly.club(star, month if isinstance(month, tuple) else m, rules)
     path = f"{out_dir.rstrip('/')}/{club_file_name(m)}"
     write_csv(rows, path, style="quoted", labels=monthly.CLUB_LABELS, single_file=True)
     return read_csv(star.spark, path, "quoted", schema=rows.schema.toDDL()), path
@@ -60,15 +67,15 @@ def export_club(
 
 def export_routes(
     star: Star,
-    month: str | dt.date,
+    month: monthly.Month,
     out_dir: str,
     rules: Rules = DEFAULT_RULES,
     upper_case_header: bool = False,
 ) -> tuple[DataFrame, str]:
     """Write the route report of ``month`` with its TOTAL row; returns the rows as read
     back from the file and the path."""
-    m = month_start(month)
-    rows = monthly.route_export(star, m, rules)
+    m = month_start(month[0] if isinstance(month, tuple) else month)
+    rows = monthly.route_export(star, month if isinstance(month, tuple) else m, rules)
     labels = monthly.ROUTE_LABELS_UPPER if upper_case_header else monthly.ROUTE_LABELS
     path = f"{out_dir.rstrip('/')}/{route_file_name(m)}"
     write_csv(rows, path, style="minimal", labels=labels, single_file=True)
@@ -121,24 +128,39 @@ def written_rows(star: Star, path: str, style: str) -> int:
 
 
 def monthly_run(
-    star: Star, as_of: str | dt.date, out_dir: str, rules: Rules = DEFAULT_RULES
+    star: Star,
+    as_of: str | dt.date,
+    out_dir: str,
+    rules: Rules = DEFAULT_RULES,
+    offsets: tuple[int, int] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The whole monthly run for a run date.
 
     Picks the calendar month before ``as_of``'s month, checks that every day
     of it has data (a gap is logged, never raised), writes the club and
     route files, and returns one row per written file together with the
-    coverage row of the month.
+    coverage rows.
+
+    ``offsets=(s, e)`` picks the period by day offsets instead: from the
+    month containing ``as_of - s`` days up to the month containing
+    ``as_of - e`` days, which can be empty or longer than a month. Files are
+    stamped with the period's first month.
     """
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    m = report_month(as_of)
-    coverage = date_coverage(star, m, m)
+    if offsets is None:
+        m = report_month(as_of)
+        period = m
+        coverage = date_coverage(star, m, m)
+    else:
+        start, end = offset_range(as_of, offsets[0], offsets[1])
+        m, period = start, (start, end)
+        coverage = date_coverage(star, start, max(start, add_months(end, -1)))
     for row in coverage.collect():
         if not row.complete:
             log.warning("%s: %d of %d days have data; missing %s", row.month,
                         row.days_with_data, row.days, row.missing_days)
-    _, club_path = export_club(star, m, out_dir, rules)
-    _, route_path = export_routes(star, m, out_dir, rules)
+    _, club_path = export_club(star, period, out_dir, rules)
+    _, route_path = export_routes(star, period, out_dir, rules)
     files = [
         (club_file_name(m), m, written_rows(star, club_path, "quoted")),
         (route_file_name(m), m, written_rows(star, route_path, "minimal")),

@@ -22,7 +22,9 @@ from punctuality.operators.joins import join_dimension
 from punctuality.sources.schemas import GEOMETRY_COLUMNS
 from punctuality.sources.star import Star
 
-Month = str | dt.date
+# A report period: a calendar month ('2023-11' or a date in it), or an explicit
+# half-open day range (start, end) such as the day-offset rules produce.
+Month = str | dt.date | tuple[dt.date, dt.date]
 
 CLUB_COLUMNS = (
     "Operator",

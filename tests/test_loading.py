@@ -117,3 +117,24 @@ def test_reports_over_a_loaded_table_prune_months(spark, sf001, scratch):
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ServiceMonth" in plan
     assert_same_rows(spark_rows(report), spark_rows(monthly.route_otp(star, "2023-11")))
+
+
+def test_monthly_run_by_day_offsets_can_span_two_months_or_none(spark, scratch):
+    from punctuality.plans import monthly
+    from tests.star_builder import calendar
+
+    days = calendar(dt.date(2022, 12, 1), dt.date(2023, 5, 1))
+    rows = [fact(day=dt.date(2023, 1, 15)), fact(day=dt.date(2023, 2, 15)), fact(day=dt.date(2023, 3, 2))]
+    star = make_star(spark, rows, dates=days)
+    both = monthly.system_otp(star, (dt.date(2023, 1, 1), dt.date(2023, 3, 1))).collect()[0]
+    assert both.departures == 2
+    out = f"{scratch}/runs"
+    files, _ = exports.monthly_run(star, "2023-03-01", out, offsets=(30, 0))
+    assert {r.file_name: r.data_rows for r in files.collect()} == {
+        "202301_Ninety_Percent_Club.csv": 0, "202301_Route_OTP.csv": 2}
+    files, _ = exports.monthly_run(star, "2023-03-31", out, offsets=(30, 0))
+    assert {r.file_name: r.data_rows for r in files.collect()} == {
+        "202303_Ninety_Percent_Club.csv": 0, "202303_Route_OTP.csv": 1}
+    assert [tuple(r) for r in read_csv(spark, f"{out}/202303_Route_OTP.csv").collect()] == [("TOTAL", None, None, None)]
+    files, _ = exports.monthly_run(star, "2023-03-05", out)
+    assert {r.file_name: r.data_rows for r in files.collect()}["202302_Route_OTP.csv"] == 2
