@@ -150,6 +150,13 @@ class LatestTable:
             return None
         return self.spark.read.schema(FACT_SCHEMA).parquet(entries[max(entries)])
 
+    def snapshot(self, version: int) -> DataFrame:
+        """The table as it stood after merge number ``version``."""
+        entries = self._entries()
+        if version not in entries:
+            raise KeyError(f"no complete snapshot {version}; have {sorted(entries)}")
+        return self.spark.read.schema(FACT_SCHEMA).parquet(entries[version])
+
     def merge(self, incoming: DataFrame, buckets: int | None = None) -> DataFrame:
         """Merge ``incoming`` into the newest snapshot and write the next one."""
         versions = self.versions()

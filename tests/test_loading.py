@@ -44,6 +44,8 @@ def test_merge_in_any_order_with_repeats_equals_one_merge(spark, sf001, scratch)
     for i in (2, 0, 2, 1, 0):
         merged = table.merge(batches[i])
     assert table.versions() == [1, 2, 3, 4, 5]
+    assert table.snapshot(1).count() == batches[2].select("DepartureId").distinct().count()
+    assert table.snapshot(3).count() == table.snapshot(2).count()
     _, want = duck_rows(duckdb_over(sf001), reference_sql("adherence_latest_merge"))
     assert_same_rows(spark_rows(merged), want)
 
