@@ -120,3 +120,19 @@ def test_late_alerts_survive_restarts(spark, sf001, arrivals, scratch):
     _, want = duck_rows(duckdb_over(sf001), sql)
     assert len(want) > 0
     assert_same_rows(spark_rows(spark.read.parquet(table)), want)
+
+
+def test_start_all_runs_every_stream_to_its_table(spark, sf001, arrivals, scratch):
+    from punctuality.streaming import runner
+
+    star = Star.load(spark, sf001)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    deliver(arrivals, inbox, PARTS)
+    started = runner.start_all(star, inbox, f"{scratch}/streams", available_now=True)
+    for query in started.values():
+        sinks.run_to_end(query)
+    _, want = expected(sf001, "stream_daily_route_counts")
+    got = counters.read_daily_route_counts(spark, f"{scratch}/streams/daily_route_counts/table")
+    assert_same_rows(spark_rows(got), want)
+    assert spark.read.parquet(f"{scratch}/streams/ingest/table").count() == len(expected(sf001, "adherence_stream_ingest")[1])
