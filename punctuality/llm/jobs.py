@@ -7,10 +7,53 @@ and the other tables, and returns one operator's result for the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from punctuality.llm.decontamination import contained_items
+from punctuality.llm.labels import in_fold, labelled_texts
 from punctuality.llm.licenses import scan_licenses
 from punctuality.llm.mixing import mix_sources
+from punctuality.llm.pages import extract_pages
+from punctuality.llm.quality import fit_quality, score_quality
 from punctuality.llm.tables import load
+from punctuality.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+
+#: Labelled documents of each label that a classifier is fitted on, at most.
+QUALITY_ROWS, TOXICITY_ROWS = 6000, 4000
+#: Documents from this probability on count as toxic.
+TOXIC_FROM = 0.3
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality for every document; a third of the documents is held out from fitting."""
+    documents, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
+    held_out = in_fold("doc_id", 3, 1)
+    model = fit_quality(labelled_texts(documents, labels.where(~held_out), "quality", QUALITY_ROWS))
+    scored = score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def fitted_toxicity(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The toxicity model, from the labelled documents that aren't held out."""
+    documents, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
+    return fit_toxicity(labelled_texts(documents, labels.where(~in_fold("doc_id", 4, 2)), "toxic", TOXICITY_ROWS))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of toxicity for every document; a quarter of the documents is held out from fitting."""
+    scored = score_toxicity(load(spark, folder, "documents").select("doc_id", "text"), fitted_toxicity(spark, folder))
+    toxic = (F.col("toxicity") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), F.col("toxicity").alias("score"), toxic.alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(load(spark, folder, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return contained_items(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
