@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from punctuality.llm.decontamination import contained_items
 from punctuality.llm.labels import in_fold, labelled_texts
+from punctuality.llm.language_model import score_texts
 from punctuality.llm.licenses import scan_licenses
 from punctuality.llm.mixing import mix_sources
+from punctuality.llm.near_duplicates import near_duplicates
+from punctuality.llm.neighbours import nearest_vectors
 from punctuality.llm.pages import extract_pages
 from punctuality.llm.quality import fit_quality, score_quality
+from punctuality.llm.repeated_passages import remove_repeats
 from punctuality.llm.tables import load
 from punctuality.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -65,3 +69,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and signatures of every document."""
     return scan_licenses(load(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that stand elsewhere too."""
+    cut = remove_repeats(load(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles; the smallest doc_id of each is kept."""
+    found = near_duplicates(load(spark, folder, "documents"), words=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = load(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document; a seventh of the documents is held out from learning."""
+    held_out = in_fold("doc_id", 7, 2)
+    scored = score_texts(load(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from punctuality.llm.tables import widened
+
 #: Common words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "the a an and or of to in is was are be been for with that this it as on at by from not have has he she they we you i his her their"
@@ -154,4 +156,4 @@ def extract_pages(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()), lengths], ["page_id", "url", "text", "n_chars"])
 
     ids = pages.select("page_id", "url")
-    return pages.select("page_id", "url", "html").mapInArrow(extracted, ids.schema.add("text", "string").add("n_chars", "long"))
+    return pages.select("page_id", "url", "html").mapInArrow(extracted, widened(ids, "text string, n_chars long"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from punctuality.config import run_dir
 
@@ -26,6 +27,11 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def widened(df: DataFrame, columns: str) -> T.StructType:
+    """The schema of ``df`` with further columns, given as DDL."""
+    return T.StructType([*df.schema.fields, *T.StructType.fromDDL(columns).fields])
+
+
 def count_runs(text: Column, inside: str, outside: str) -> Column:
     """How many runs of characters of class ``inside`` a text has; null counts as empty.
 
