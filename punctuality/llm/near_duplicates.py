@@ -137,7 +137,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     grouped = families.join(blocks, "component").select(F.col("node").alias("set_key"), pairs.alias("groups"))
     chosen = kept(grouped.join(sets.drop("bands"), "set_key").select("set_key", "groups", "first"), "family-members")
     texts = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("first"), "text")
-    members = texts.join(chosen, "first").dropDuplicates(["set_key"]).select(F.explode("groups").alias("group"), "set_key", "text")
+    # Families grow with the documents, so their side is never broadcast, not even while it is small.
+    members = texts.join(chosen.hint("merge"), "first").dropDuplicates(["set_key"]).select(F.explode("groups").alias("group"), "set_key", "text")
     found = components(_links(members, words, percent)).withColumnRenamed("node", "set_key")
 
     placed = sets.drop("bands").join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
