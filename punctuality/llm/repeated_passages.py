@@ -16,13 +16,16 @@ every text many times over, so the work is narrowed first:
    forwards, which both orders tell.
 
 A core with very many different surroundings would outgrow a task. Its strings
-are hashed and counted one by one instead, with the same result.
+are halved by how far before the core they start. Those of one half have more
+bytes in common than the core, which divides the crowd; halves go on being
+divided until every group is small.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,7 @@ from punctuality.llm.tables import kept, widened
 from punctuality.llm.words import mixed
 
 CORE = 128
-#: Surroundings that are sorted together, about, and different ones of a core that may be.
+#: Surroundings that are sorted together, about, and different ones with the same common part that may be.
 TOGETHER, CROWD = 4096, 20_000
 
 
@@ -81,14 +84,17 @@ def _anchored(documents: DataFrame, length: int) -> DataFrame:
     return rows.mapInArrow(found, widened(rows.drop("text"), "place long, core long, around long, around2 long"))
 
 
-def repeated_starts(surroundings: list[bytes], cores: list[int], length: int) -> Iterator[tuple[int, int, int]]:
-    """(number, first, last): runs of places, from the core's on backwards, where a string starts that others have too."""
+def repeated_starts(surroundings: list[bytes], cores: list[int], length: int, low: int, high: int) -> Iterator[tuple[int, int, int]]:
+    """(number, first, last): runs of distances before the core at which a string starts that others have too.
+
+    Distances from ``low`` to ``high`` are looked at.
+    """
     onward = [text[core:] for text, core in zip(surroundings, cores, strict=True)]
     backward = [text[:core][::-1] for text, core in zip(surroundings, cores, strict=True)]
     orders = [(order := sort_suffixes(suffixes), shared_prefixes(suffixes, order)) for suffixes in (onward, backward)]
-    n, back = len(surroundings), length - CORE
-    repeated = np.zeros((n, back + 2), np.int8)
-    for d in range(back + 1):
+    n = len(surroundings)
+    repeated = np.zeros((n, high + 2), np.int8)
+    for d in range(low, high + 1):
         same = np.empty((2, n), np.int64)
         for numbers, (order, shared), needed in zip(same, orders, (length - d, d), strict=True):
             numbers[order] = np.cumsum(shared < needed)
@@ -103,7 +109,7 @@ def _cut_out(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """``core, doc_id, text_key, place, begins, around``: the surroundings of the wanted anchors, as bytes."""
     keys = ["doc_id", "text_key"]
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
-    by_text = wanted.groupBy(*keys).agg(F.collect_list(F.struct("place", "core", "group")).alias("anchors"))
+    by_text = wanted.groupBy(*keys).agg(F.collect_list(F.struct("place", "core")).alias("anchors"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,22 +119,53 @@ def _cut_out(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 for anchor in own.as_py():
                     begin = max(0, anchor["place"] + CORE - length)
                     rows.append(row)
-                    out.append((anchor["place"], anchor["core"], anchor["group"], begin, text[begin : anchor["place"] + length]))
-            columns = list(zip(*out, strict=True)) or [[]] * 5
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                    out.append((anchor["place"], anchor["core"], begin, text[begin : anchor["place"] + length]))
+            columns = list(zip(*out, strict=True)) or [[]] * 4
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             arrays = [pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True)]
             ids = [batch[key].take(pa.array(rows, pa.int64())) for key in keys]
-            yield pa.RecordBatch.from_arrays([*ids, *arrays], [*keys, "place", "core", "group", "begins", "around"])
+            yield pa.RecordBatch.from_arrays([*ids, *arrays], [*keys, "place", "core", "begins", "around"])
 
     # Rows repeated as a whole have equal texts, of which one is enough.
     joined = texts.join(by_text, keys)
-    return joined.mapInArrow(cut, widened(texts.drop("text"), "place long, core long, `group` long, begins long, around binary")).dropDuplicates([*keys, "place"])
+    return joined.mapInArrow(cut, widened(texts.drop("text"), "place long, core long, begins long, around binary")).dropDuplicates([*keys, "place"])
+
+
+def _divided(edges: DataFrame, length: int, crowd: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Surroundings with ranges of distances to look at, such that few share a common part; and spans found on the way.
+
+    The strings that start ``low`` to ``high`` bytes before a core have ``part``
+    in common, and together they make up ``all``. Where that is the same at two
+    places, all these strings are repeated, and one place goes on for the rest.
+    """
+    ids, ready, spans = ["doc_id", "text_key", "place", "begins", "around"], [], []
+    ranges = edges.select(*ids, F.lit(0).alias("low"), F.lit(length - CORE).alias("high"), F.col("core").alias("part"))
+    while True:
+        crowded = kept(ranges.groupBy("low", "part").count().where(F.col("count") > crowd).drop("count"), "crowded")
+        if crowded.isEmpty():
+            return [*ready, ranges], spans
+        ready.append(ranges.join(crowded, ["low", "part"], "left_anti"))
+        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+        halves = F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))
+        halved = ranges.join(crowded, ["low", "part"], "left_semi").select(*ids, F.explode(halves).alias("half")).select(*ids, "half.*")
+        core = (F.col("place") - F.col("begins")).cast("int")
+        before = F.least(core, F.col("high"))
+        whole = F.substring("around", core - before + 1, before + length - F.col("low"))
+        part = F.substring("around", core - F.col("low") + 1, length - F.col("high") + F.col("low"))
+        halved = halved.where((core >= F.col("low")) & (F.length(whole) >= length)).withColumns(
+            {"part": F.xxhash64(part), "all": F.md5(whole), "first": F.col("place") - before, "end": F.col("place") + length - F.col("low")}
+        )
+        halved = kept(halved, "halved")
+        repeated = kept(halved.groupBy("low", "all").count().where("count > 1").drop("count"), "repeated-halves")
+        spans.append(halved.join(repeated, ["low", "all"]).select("doc_id", "text_key", "first", "end"))
+        ranges = kept(halved.dropDuplicates(["low", "all"]).select(*ids, "low", "high", "part"), "ranges")
 
 
 def repeated_spans(documents: DataFrame, length: int = 400, together: int = TOGETHER, crowd: int = CROWD) -> DataFrame:
     """``doc_id, text_key, spans``: the byte ranges (first, end) of each text that strings standing elsewhere cover.
 
-    Texts without any are left out. The ranges of a text can overlap.
+    Texts without any are left out. The ranges of a text can overlap, and the
+    last can go beyond its end.
     """
     found = kept(_anchored(documents, length), "anchors")
     same = ["core", "around", "around2"]
@@ -136,34 +173,28 @@ def repeated_spans(documents: DataFrame, length: int = 400, together: int = TOGE
         found.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "place")).alias("one")), "surroundings"
     )
     cores = kept(around.groupBy("core").agg(F.count("*").alias("different")).where("different > 1"), "cores")
-    edges = kept(around.join(cores, "core").select("core", "different", "n", "one.*"), "edges")
-    # A core's surroundings are sorted in one group; several cores share a group.
-    groups = max(1, -(-edges.where(F.col("different") <= crowd).count() // together))
-    group = F.when(F.col("different") <= crowd, F.pmod("core", F.lit(groups)))
-    cut = kept(_cut_out(documents, edges.withColumn("group", group), length), "edge-bytes")
+    edges = kept(_cut_out(documents, around.join(cores, "core").select("core", "one.*"), length), "edges")
 
-    def compared(table: pa.Table) -> pa.Table:
+    def compared(key: tuple, table: pa.Table) -> pa.Table:
         texts, places, begins = table["around"].to_pylist(), table["place"].to_numpy(), table["begins"].to_numpy()
-        runs = np.array(list(repeated_starts(texts, (places - begins).tolist(), length)), np.int64).reshape(-1, 3)
-        rows, at = runs[:, 0], places[runs[:, 0]]
-        spans = pa.array(at - runs[:, 2]), pa.array(at - runs[:, 1] + length)
-        return pa.table({"doc_id": table["doc_id"].take(pa.array(rows)), "text_key": table["text_key"].take(pa.array(rows)), "first": spans[0], "end": spans[1]})
+        low, high = (value.as_py() for value in key[:2])
+        runs = np.array(list(repeated_starts(texts, (places - begins).tolist(), length, low, high)), np.int64).reshape(-1, 3)
+        rows, at = pa.array(runs[:, 0]), places[runs[:, 0]]
+        spans = {"first": pa.array(at - runs[:, 2]), "end": pa.array(at - runs[:, 1] + length)}
+        return pa.table({"doc_id": table["doc_id"].take(rows), "text_key": table["text_key"].take(rows), **spans})
 
     ids = documents.select("doc_id").withColumn("text_key", F.lit(0).cast("long"))
-    sorted_ones = cut.where(F.col("group").isNotNull()).groupBy("group").applyInArrow(compared, widened(ids, "first long, end long"))
-
-    starts = F.sequence(F.lit(0), F.length("around") - length)
-    strings = cut.where(F.col("group").isNull() & (F.length("around") >= length)).select(
-        "doc_id", "text_key", "core", "begins", F.explode(F.transform(starts, lambda i: F.struct(i.alias("i"), F.md5(F.substring("around", i + 1, F.lit(length))).alias("string")))).alias("s"), (F.col("place") - F.col("begins")).alias("back")
-    )
-    strings = strings.select("doc_id", "text_key", (F.col("begins") + F.col("s.i")).alias("first"), F.struct("core", F.col("back") - F.col("s.i"), "s.string").alias("string"))
-    common = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    counted = strings.join(common, "string").select("doc_id", "text_key", "first", (F.col("first") + length).alias("end"))
-
-    whole = found.join(kept(around.where("n > 1").select(*same), "repeated-surroundings"), same).select(
-        "doc_id", "text_key", F.greatest(F.lit(0), F.col("place") + CORE - length).alias("first"), (F.col("place") + length).alias("end")
-    )
-    spans = whole.unionByName(sorted_ones).unionByName(counted)
+    ready, spans = _divided(edges, length, crowd)
+    ready = reduce(DataFrame.unionByName, ready)
+    # What has the same part is sorted in one group; several parts share a group.
+    groups = max(1, -(-ready.count() // together))
+    grouped = ready.groupBy("low", "high", F.pmod("part", F.lit(groups)).alias("group"))
+    spans.append(grouped.applyInArrow(compared, widened(ids, "first long, end long")))
+
+    repeated = kept(around.where("n > 1").select(*same), "repeated-surroundings")
+    first = F.greatest(F.lit(0), F.col("place") + CORE - length).alias("first")
+    spans.append(found.join(repeated, same).select("doc_id", "text_key", first, (F.col("place") + length).alias("end")))
+    spans = reduce(DataFrame.unionByName, spans)
     return spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
 
