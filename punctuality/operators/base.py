@@ -45,23 +45,15 @@ def days_in(star: Star, start: dt.date | None, end: dt.date | None) -> DataFrame
     return days
 
 
-_day_keys: dict[tuple, list[int]] = {}
-
-
 def day_keys(star: Star, start: dt.date, end: dt.date) -> list[int]:
     """The DateKeys of the days in ``[start, end)``; one per day, so the list is bounded.
 
-    The lookup runs once per application, calendar files and range.
+    A star looks up each range once. A star loaded later reads the calendar anew.
     """
-    files = tuple(sorted(star.dates.inputFiles()))
-    memo = (star.spark.sparkContext.applicationId, files, start, end)
-    if not files or memo not in _day_keys:
-        rows = days_in(star, start, end).select("DateKey").collect()
-        keys = sorted(r.DateKey for r in rows)
-        if not files:
-            return keys
-        _day_keys[memo] = keys
-    return _day_keys[memo]
+    memo = ("day keys", start, end)
+    if memo not in star.looked_up:
+        star.looked_up[memo] = sorted(r.DateKey for r in days_in(star, start, end).select("DateKey").collect())
+    return star.looked_up[memo]
 
 
 def facts_in_days(

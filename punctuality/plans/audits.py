@@ -140,7 +140,10 @@ def late_load_audit(star: Star, due_day: int = 5) -> DataFrame:
 def route_otp_restatement(
     star: Star, month: str | dt.date = "2023-11", due_day: int = 5, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Route on-time rates as known at the report's due time beside the rates now."""
+    """Route on-time rates as known at the report's due time beside the rates now.
+
+    The early columns are null for a route that had no rows by then.
+    """
     start, end = month_bounds(month)
     due = dt.datetime.combine(add_months(start, 1) + dt.timedelta(days=due_day - 1), dt.time())
     rows = base_departures(star, start, end, rules, with_days=False)
@@ -155,7 +158,7 @@ def route_otp_restatement(
     per_route = by_route(star, per_key, [], rules.unmatched, cols)
     return per_route.select(
         "RouteFareboxID",
-        "departures_due",
+        F.nullif("departures_due", F.lit(0)).alias("departures_due"),
         ratio("on_time_due", "departures_due").alias("otp_due"),
         "departures_all",
         ratio("on_time_all", "departures_all").alias("otp_all"),

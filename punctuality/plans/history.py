@@ -179,11 +179,11 @@ def depot_otp_by_month(star: Star, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def backfill_months(
     star: Star, months: Iterable[str] | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Operator counts per service month, for all months or only the given ones."""
+    """Operator counts per service month, for all months or only the given ones; a repeated month counts once."""
     if months is None:
         rows = all_departures(star, rules)
     else:
-        parts = [base_departures(star, *month_bounds(m), rules) for m in months]
+        parts = [base_departures(star, *month_bounds(m), rules) for m in dict.fromkeys(months)]
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)

@@ -13,7 +13,7 @@ g AS (
          count(*) AS departures_all, count(*) FILTER (WHERE is_on_time) AS on_time_all
   FROM base b LEFT JOIN dim_route r ON b.RouteKey = r.RouteKey GROUP BY 1
 )
-SELECT RouteFareboxID, departures_due, on_time_due::DOUBLE / nullif(departures_due, 0) AS otp_due,
+SELECT RouteFareboxID, nullif(departures_due, 0) AS departures_due, on_time_due::DOUBLE / nullif(departures_due, 0) AS otp_due,
        departures_all, on_time_all::DOUBLE / departures_all AS otp_all,
        on_time_all::DOUBLE / departures_all - on_time_due::DOUBLE / nullif(departures_due, 0) AS delta
 FROM g

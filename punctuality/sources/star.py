@@ -43,22 +43,8 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return df.select(*declared, *extra)
 
 
-_file_schemas: dict[tuple[str, str], T.StructType] = {}
-
-
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table's files, inferring their schema only once per application.
-
-    Later reads of the same path in the same application reuse the schema
-    found the first time, which skips a footer read per file.
-    """
-    key = (spark.sparkContext.applicationId, f"{fmt}:{path}")
-    known = _file_schemas.get(key)
-    if known is not None:
-        return spark.read.schema(known).format(fmt).load(path)
-    df = spark.read.format(fmt).load(path)
-    _file_schemas[key] = df.schema
-    return df
+    return spark.read.format(fmt).load(path)
 
 
 @dataclass
@@ -70,7 +56,7 @@ class Star:
     patterns: DataFrame
     users: DataFrame
     routes: DataFrame
-    _small: dict = field(default_factory=dict, repr=False, compare=False)
+    looked_up: dict = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -114,7 +100,7 @@ class Star:
 
     def with_fact(self, fact: DataFrame) -> "Star":
         """The same dimensions over another fact, for example a deduplicated one."""
-        return Star(fact, self.dates, self.patterns, self.users, self.routes, self._small)
+        return Star(fact, self.dates, self.patterns, self.users, self.routes, self.looked_up)
 
 
 def load_star(spark: SparkSession, folder: str) -> Star:
