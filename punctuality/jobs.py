@@ -316,9 +316,9 @@ def adherence_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedup_departures(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "stream_dedup_departures", folder)
-    rows = ingest.dedup_versions(stream_sources.fact_stream(spark, fact_files(folder)))
-    sinks.run_to_end(sinks.append_to_files(rows, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.schema(FACT_SCHEMA).parquet(f"{root}/table")
+    stream = stream_sources.fact_stream(spark, fact_files(folder))
+    sinks.run_to_end(ingest.store_versions(stream, f"{root}/table", f"{root}/checkpoint"))
+    return ingest.read_versions(spark, f"{root}/table")
 
 
 def stream_daily_route_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,9 +332,9 @@ def stream_daily_route_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_alerts(spark: SparkSession, folder: str) -> DataFrame:
     root = run_dir(spark, "stream_late_alerts", folder)
     star = star_at(spark, folder)
-    alerts = counters.late_alerts(star, stream_sources.fact_stream(spark, fact_files(folder)))
-    sinks.run_to_end(sinks.append_to_files(alerts, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    stream = stream_sources.fact_stream(spark, fact_files(folder))
+    sinks.run_to_end(counters.start_late_alerts(star, stream, root))
+    return counters.read_late_alerts(spark, root)
 
 
 def stream_operator_month_counts(spark: SparkSession, folder: str) -> DataFrame:

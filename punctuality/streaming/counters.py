@@ -1,182 +1,137 @@
 """Streaming counters of departure classes.
 
-Running totals (per service day and route, month-to-date per operator) use
-Spark's own streaming aggregation in update mode, written as a log of
-per-batch updates.
-
-Alerts that must be emitted once, when their clock hour has closed, are kept
-by a custom stateful operator: each key's counts live in state until the
-load-time watermark passes the key's closing time, then the final row is
-emitted once and the state dropped. Rows that reach the warehouse after
-their key closed are not counted.
+Running totals (per service day and route, month-to-date per operator, per
+route and hour) use Spark's own streaming aggregation in update mode, written
+as a log of per-batch updates. Which rows count depends on their own columns
+alone, never on the order in which files arrive, so no watermark is set. State
+holds one row per key; keys grow with the calendar, not with the departures.
+
+Late-running alerts are taken from the counts per route and hour: each one is
+emitted once, when its hour has closed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from punctuality.config import DEFAULT_RULES, Rules
 from punctuality.functions.classify import VARIANCE, class_flags
 from punctuality.operators.counts import class_count_aggs
 from punctuality.operators.joins import sized
 from punctuality.sources.star import Star
-from punctuality.streaming.sinks import read_current
-from punctuality.streaming.sources import EVENT_TIME, stream_base_departures, with_operator, with_route
+from punctuality.sources.stored import read_stored
+from punctuality.streaming.sinks import read_current, start_batches, update_log_writer
+from punctuality.streaming.sources import stream_base_departures, with_operator, with_route
 
 COUNT_FIELDS = ("departures", "on_time", "early", "late")
-CLOSE = "_close_ms"
-
-
-def _closing_counter(keys: Sequence[str]):
-    """The state function: add a batch's rows to a key's counts; emit them when it closes."""
-
-    def final(key: tuple, departures: int, on_time: int, early: int, late: int) -> pd.DataFrame:
-        row = dict(zip(keys, key))
-        row.update(departures=departures, on_time=on_time, early=early, late=late)
-        return pd.DataFrame([row])
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            departures, on_time, early, late, _ = state.get
-            state.remove()
-            yield final(key, departures, on_time, early, late)
-            return
-        departures, on_time, early, late, close = state.get if state.exists else (0, 0, 0, 0, 0)
-        watermark = state.getCurrentWatermarkMs()
-        for pdf in batches:
-            pdf = pdf[pdf[CLOSE] > watermark]
-            if pdf.empty:
-                continue
-            departures += len(pdf)
-            on_time += int(pdf["is_on_time"].sum())
-            early += int(pdf["is_early"].sum())
-            late += int(pdf["is_late"].sum())
-            close = int(pdf[CLOSE].iloc[0])
-        if not departures:
-            return
-        if close <= watermark:
-            # Only late rows arrived for a key whose close time has already
-            # passed: its counts are final, so emit them now.
-            state.remove()
-            yield final(key, departures, on_time, early, late)
-            return
-        state.update((departures, on_time, early, late, close))
-        state.setTimeoutTimestamp(close)
-
-    return update
-
-
-def closing_counts(rows: DataFrame, keys: Sequence[str], key_ddl: str) -> DataFrame:
-    """Final class counts per ``keys``, emitted once each key's ``_close_ms`` has passed.
-
-    ``rows`` carries the key columns, the class flags and ``_close_ms``
-    (epoch milliseconds, equal for all rows of a key), and descends from a
-    stream with a load-time watermark (see :func:`load_clock`).
-    """
-    out_schema = f"{key_ddl}, departures long, on_time long, early long, late long"
-    state_schema = "departures long, on_time long, early long, late long, close long"
-    slim = rows.select(*keys, "is_on_time", "is_early", "is_late", CLOSE, EVENT_TIME)
-    return (
-        slim.groupBy(*keys)
-        .applyInPandasWithState(
-            _closing_counter(list(keys)),
-            out_schema,
-            state_schema,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-
-
-def load_clock(stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """The stream with a watermark on load time, taken over every arriving row.
-
-    ``lateness`` is how far out of load order a row may arrive. The watermark
-    is set before any filter so that rows which are not counted still move
-    the clock forward.
-    """
-    return stream.withWatermark(EVENT_TIME, lateness)
+DAY_ROUTE_KEYS = ["CalendarDate", "RouteFareboxID"]
+MONTH_GROUP_KEYS = ["month", "UserReportLabel", "LogonID"]
+ROUTE_HOUR_KEYS = ["RouteFareboxID", "window_start"]
+ALERT_SCHEMA = "RouteFareboxID int, window_start timestamp_ntz, departures long, late long, late_rate double"
 
 
 def daily_route_counts(
     star: Star, stream: DataFrame, accept_days: int = 7, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per service day and route number: class counts of rows loaded within
-    ``accept_days`` days after the service day (before the midnight ending it).
-
-    A row loaded later is filtered out by its own columns, so the counts do
-    not depend on arrival order. The aggregate runs in update mode; its state
-    holds one row per service day and route, which grows with the calendar,
-    not with the data.
-    """
+    ``accept_days`` days after the service day (before the midnight ending it)."""
     rows = with_route(star, stream_base_departures(star, stream, rules))
-    close = F.date_add("CalendarDate", accept_days + 1).cast("timestamp")
-    rows = rows.where(F.col(EVENT_TIME) < close)
-    return rows.groupBy("CalendarDate", "RouteFareboxID").agg(*class_count_aggs())
+    close = F.date_add("CalendarDate", accept_days + 1).cast("timestamp_ntz")
+    return rows.where(F.col("LoadedAt") < close).groupBy(*DAY_ROUTE_KEYS).agg(*class_count_aggs())
 
 
-def read_daily_route_counts(spark, table_dir: str) -> DataFrame:
+def read_daily_route_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current counts per service day and route from the update log."""
-    current = read_current(spark, table_dir, ["CalendarDate", "RouteFareboxID"])
-    return current.select("CalendarDate", "RouteFareboxID", *COUNT_FIELDS)
+    return read_current(spark, table_dir, DAY_ROUTE_KEYS).select(*DAY_ROUTE_KEYS, *COUNT_FIELDS)
 
 
-def late_alerts(
-    star: Star,
-    stream: DataFrame,
-    close_after: str = "2 days",
-    min_departures: int = 20,
-    min_late_rate: float = 0.3,
-    rules: Rules = DEFAULT_RULES,
-    lateness: str = "1 hour",
+def operator_month_counts(star: Star, stream: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Month-to-date class counts per operator group, updated as rows arrive."""
+    rows = with_operator(star, stream_base_departures(star, stream, rules))
+    return rows.withColumnRenamed("period", "month").groupBy(*MONTH_GROUP_KEYS).agg(*class_count_aggs())
+
+
+def read_month_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current month-to-date counts per operator group from the update log."""
+    return read_current(spark, table_dir, MONTH_GROUP_KEYS).select(*MONTH_GROUP_KEYS, *COUNT_FIELDS)
+
+
+def _closing(close_after: str) -> Column:
+    return F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {close_after}")
+
+
+def route_hour_counts(
+    star: Star, stream: DataFrame, close_after: str = "2 days", rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Route-hours with at least ``min_departures`` counted departures of which at
-    least ``min_late_rate`` ran late, emitted once the hour has closed.
+    """Per route number and scheduled clock hour: class counts of rows loaded before the
+    hour's end plus ``close_after``, and ``last_loaded``, the newest load among them.
 
-    Rows count when loaded before the end of their scheduled hour plus
-    ``close_after``; the deadhead filter applies but, unlike the reports, no
-    calendar-day filter.
+    The deadhead filter applies but, unlike the reports, no calendar-day filter.
     """
     patterns = star.patterns.where(F.col("DeadheadInd") == 0).select("PatternKey")
-    rows = load_clock(stream, lateness).where(F.col(VARIANCE).isNotNull()).join(sized(patterns), "PatternKey", "left_semi")
-    rows = with_route(star, rows.withColumns(class_flags(rules)))
-    window_start = F.date_trunc("hour", F.col("ScheduledDepartTime")).cast("timestamp_ntz")
-    close = (F.date_trunc("hour", F.col("ScheduledDepartTime")).cast("timestamp")
-             + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {close_after}"))
-    rows = rows.withColumn("window_start", window_start).where(F.col(EVENT_TIME) < close)
-    rows = rows.withColumn(CLOSE, F.unix_millis(close))
-    counts = closing_counts(rows, ["RouteFareboxID", "window_start"], "RouteFareboxID int, window_start timestamp_ntz")
+    rows = stream.where(F.col(VARIANCE).isNotNull()).join(sized(patterns), "PatternKey", "left_semi")
+    at = F.col("ScheduledDepartTime")
+    # Built from its parts, since date_trunc would pass through the session's time zone.
+    hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))
+    rows = with_route(star, rows.withColumns(class_flags(rules)).withColumn("window_start", hour))
+    rows = rows.where(F.col("LoadedAt") < _closing(close_after))
+    return rows.groupBy(*ROUTE_HOUR_KEYS).agg(*class_count_aggs(), F.max("LoadedAt").alias("last_loaded"))
+
+
+def late_alerts(counts: DataFrame, min_departures: int = 20, min_late_rate: float = 0.3) -> DataFrame:
+    """Route-hours with at least ``min_departures`` departures of which at least
+    ``min_late_rate`` ran late."""
     rate = F.col("late") / F.col("departures")
     return counts.where((F.col("departures") >= min_departures) & (rate >= min_late_rate)).select(
-        "RouteFareboxID", "window_start", "departures", "late", rate.alias("late_rate")
+        *ROUTE_HOUR_KEYS, "departures", "late", rate.alias("late_rate")
     )
 
 
-def operator_month_counts(
-    star: Star, stream: DataFrame, keep_months_for: str = "92 days", rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Month-to-date class counts per operator group, updated as rows arrive.
-
-    State for a month is dropped once the newest service month seen is
-    ``keep_months_for`` past it.
+def start_late_alerts(
+    star: Star,
+    stream: DataFrame,
+    root: str,
+    close_after: str = "2 days",
+    min_departures: int = 20,
+    min_late_rate: float = 0.3,
+    rules: Rules = DEFAULT_RULES,
+    compact_every: int | None = None,
+    **trigger,
+) -> StreamingQuery:
+    """Start counting route-hours into ``<root>/table`` and emitting alerts to ``<root>/emitted``.
+
+    An hour has closed once a counted row was loaded ``close_after`` its end or
+    later. Its alert is then emitted once, with the counts of that moment. Rows
+    that were loaded in time but delivered later still reach the counts, which
+    :func:`read_late_alerts` reads.
     """
-    rows = with_operator(star, stream_base_departures(star, stream, rules))
-    rows = rows.withColumn("month_ts", F.col("period").cast("timestamp"))
-    return (
-        rows.withWatermark("month_ts", keep_months_for)
-        .groupBy("month_ts", "UserReportLabel", "LogonID")
-        .agg(*class_count_aggs())
-    )
+    update = update_log_writer(f"{root}/table", ROUTE_HOUR_KEYS, compact_every)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        update(batch, batch_id)
+        spark = batch.sparkSession
+        counts = read_current(spark, f"{root}/table", ROUTE_HOUR_KEYS)
+        clock = counts.agg(F.max("last_loaded")).first()[0]
+        closed = late_alerts(counts.where(_closing(close_after) <= F.lit(clock)), min_departures, min_late_rate)
+        earlier = read_stored(spark, f"{root}/emitted", f"{ALERT_SCHEMA}, batch_id long")
+        earlier = earlier.where(F.col("batch_id") < batch_id).select(*ROUTE_HOUR_KEYS)
+        same = [closed[c].eqNullSafe(earlier[c]) for c in ROUTE_HOUR_KEYS]
+        fresh = closed.join(earlier, same, "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{root}/emitted/batch_id={batch_id}")
+
+    counts = route_hour_counts(star, stream, close_after, rules)
+    return start_batches(counts, write, f"{root}/checkpoint", "update", **trigger)
+
+
+def read_late_alerts(
+    spark: SparkSession, root: str, min_departures: int = 20, min_late_rate: float = 0.3
+) -> DataFrame:
+    """The alerts by all rows delivered so far, hours that have not closed yet included."""
+    return late_alerts(read_current(spark, f"{root}/table", ROUTE_HOUR_KEYS), min_departures, min_late_rate)
 
 
-def read_month_counts(spark, table_dir: str) -> DataFrame:
-    """Current month-to-date counts per operator group from the update log."""
-    current = read_current(spark, table_dir, ["month_ts", "UserReportLabel", "LogonID"])
-    return current.select(
-        F.to_date("month_ts").alias("month"), "UserReportLabel", "LogonID", *COUNT_FIELDS
-    )
+def read_emitted_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts as they were emitted, one for each closed hour."""
+    return read_stored(spark, f"{root}/emitted", ALERT_SCHEMA)

@@ -14,9 +14,6 @@ from punctuality.sources.star import Star
 from punctuality.streaming import counters, ingest, sinks
 from punctuality.streaming.sources import fact_stream
 
-DAY_ROUTE_KEYS = ["CalendarDate", "RouteFareboxID"]
-MONTH_GROUP_KEYS = ["month_ts", "UserReportLabel", "LogonID"]
-
 
 def start_all(
     star: Star,
@@ -34,25 +31,26 @@ def start_all(
     def source():
         return fact_stream(spark, landing, max_files_per_trigger)
 
-    def files(name, rows, partition_by=()):
-        return sinks.append_to_files(
-            rows, f"{root}/{name}/table", f"{root}/{name}/checkpoint", partition_by,
-            available_now=available_now, processing_time=processing_time,
-        )
+    trigger = {"available_now": available_now, "processing_time": processing_time}
 
     def updates(name, rows, keys):
         return sinks.update_rows(
-            rows, f"{root}/{name}/table", f"{root}/{name}/checkpoint",
-            available_now=available_now, processing_time=processing_time,
-            keys=keys, compact_every=compact_every,
+            rows, f"{root}/{name}/table", f"{root}/{name}/checkpoint", keys=keys, compact_every=compact_every, **trigger
         )
 
     return {
-        "ingest": files("ingest", ingest.with_service_month(star, source()), ["ServiceMonth"]),
-        "dedup": files("dedup", ingest.dedup_versions(source())),
-        "daily_route_counts": updates("daily_route_counts", counters.daily_route_counts(star, source()), DAY_ROUTE_KEYS),
+        "ingest": sinks.append_to_files(
+            ingest.with_service_month(star, source()),
+            f"{root}/ingest/table", f"{root}/ingest/checkpoint", ["ServiceMonth"], **trigger,
+        ),
+        "dedup": ingest.store_versions(source(), f"{root}/dedup/table", f"{root}/dedup/checkpoint", **trigger),
+        "daily_route_counts": updates(
+            "daily_route_counts", counters.daily_route_counts(star, source()), counters.DAY_ROUTE_KEYS
+        ),
         "operator_month_counts": updates(
-            "operator_month_counts", counters.operator_month_counts(star, source()), MONTH_GROUP_KEYS
+            "operator_month_counts", counters.operator_month_counts(star, source()), counters.MONTH_GROUP_KEYS
+        ),
+        "late_alerts": counters.start_late_alerts(
+            star, source(), f"{root}/late_alerts", compact_every=compact_every, **trigger
         ),
-        "late_alerts": files("late_alerts", counters.late_alerts(star, source())),
     }

@@ -65,6 +65,22 @@ def update_log_writer(
     return write
 
 
+def start_batches(
+    rows: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint_dir: str,
+    output_mode: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start handing each micro-batch and its id to ``write``, which must be safe to repeat."""
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=processing_time or "1 minute"
+    )
+    return writer.start()
+
+
 def update_rows(
     rows: DataFrame,
     table_dir: str,
@@ -76,15 +92,8 @@ def update_rows(
 ) -> StreamingQuery:
     """Start writing an update-mode aggregate as a log of per-batch updates,
     compacted every ``compact_every`` batches when the key columns are given."""
-    writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(update_log_writer(table_dir, keys, compact_every))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "1 minute"
-    )
-    return writer.start()
+    write = update_log_writer(table_dir, keys, compact_every)
+    return start_batches(rows, write, checkpoint_dir, "update", available_now, processing_time)
 
 
 def _latest_compaction(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:

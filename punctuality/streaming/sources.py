@@ -1,8 +1,8 @@
 """Fact files read as a stream, and the stream's base departures.
 
-Event time is ``LoadedAt``, the moment a row reached the warehouse, cast
-to a session-zone timestamp because watermarks need one. Dimensions are
-static DataFrames joined to every micro-batch.
+``LoadedAt``, the moment a row reached the warehouse, is a wall-clock time
+without zone and is compared as such. Dimensions are static DataFrames joined
+to every micro-batch.
 """
 
 from __future__ import annotations
@@ -16,15 +16,13 @@ from punctuality.operators.joins import join_dimension, sized
 from punctuality.sources.schemas import FACT_SCHEMA
 from punctuality.sources.star import Star
 
-EVENT_TIME = "loaded_ts"
-
 
 def fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of fact rows from Parquet files under ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(FACT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).withColumn(EVENT_TIME, F.col("LoadedAt").cast("timestamp"))
+    return reader.parquet(path)
 
 
 def stream_base_departures(star: Star, stream: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

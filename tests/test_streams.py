@@ -15,23 +15,17 @@ from tests.compare import assert_same_rows, duck_rows, duckdb_over, spark_rows
 PARTS = 4
 
 
-@pytest.fixture(scope="module")
-def arrivals(sf001, tmp_path_factory):
-    """The fact split into files in load order, as a warehouse would deliver it."""
+@pytest.fixture(scope="module", params=["load order", "any order"])
+def arrivals(request, sf001, tmp_path_factory):
+    """The fact split into files, in load order or so that each file spans all load times."""
     folder = tmp_path_factory.mktemp("arrivals")
     con = duckdb.connect()
-    src = f"{sf001}/timepoint_adherence.parquet"
-    cuts = con.execute(
-        f"SELECT quantile_disc(LoadedAt, [0.25, 0.5, 0.75]) FROM read_parquet('{src}')"
-    ).fetchone()[0]
-    bounds = ["TIMESTAMP '1900-01-01'"] + [f"TIMESTAMP '{c}'" for c in cuts] + ["TIMESTAMP '2999-01-01'"]
+    src = f"read_parquet('{sf001}/timepoint_adherence.parquet')"
+    part = "ntile(4) OVER (ORDER BY LoadedAt) - 1" if request.param == "load order" else "coalesce(DepartureId, 0) % 4"
     files = []
     for i in range(PARTS):
         path = folder / f"part-{i}.parquet"
-        con.execute(
-            f"COPY (SELECT * FROM read_parquet('{src}') WHERE LoadedAt >= {bounds[i]} AND LoadedAt < {bounds[i + 1]}) "
-            f"TO '{path}' (FORMAT parquet)"
-        )
+        con.execute(f"COPY (SELECT * EXCLUDE part FROM (SELECT *, {part} AS part FROM {src}) WHERE part = {i}) TO '{path}' (FORMAT parquet)")
         files.append(str(path))
     return files
 
@@ -77,11 +71,11 @@ def test_ingest_survives_restarts(spark, sf001, arrivals, scratch):
 def test_dedup_survives_restarts(spark, sf001, arrivals, scratch):
     table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
     run_in_two_starts(
-        spark, arrivals, scratch, ingest.dedup_versions,
-        lambda rows: sinks.append_to_files(rows, table, ckpt),
+        spark, arrivals, scratch, lambda s: s,
+        lambda rows: ingest.store_versions(rows, table, ckpt),
     )
     _, want = expected(sf001, "stream_dedup_departures")
-    assert_same_rows(spark_rows(spark.read.parquet(table)), want)
+    assert_same_rows(spark_rows(ingest.read_versions(spark, table)), want)
 
 
 def test_daily_route_counts_survive_restarts(spark, sf001, arrivals, scratch):
@@ -103,7 +97,7 @@ def test_operator_month_counts_survive_restarts(spark, sf001, arrivals, scratch)
     run_in_two_starts(
         spark, arrivals, scratch, lambda s: counters.operator_month_counts(star, s),
         lambda rows: sinks.update_rows(rows, table, ckpt),
-        between=lambda: sinks.compact_update_log(spark, table, ["month_ts", "UserReportLabel", "LogonID"]),
+        between=lambda: sinks.compact_update_log(spark, table, counters.MONTH_GROUP_KEYS),
     )
     _, want = expected(sf001, "stream_operator_month_counts")
     assert_same_rows(spark_rows(counters.read_month_counts(spark, table)), want)
@@ -111,15 +105,16 @@ def test_operator_month_counts_survive_restarts(spark, sf001, arrivals, scratch)
 
 def test_late_alerts_survive_restarts(spark, sf001, arrivals, scratch):
     star = Star.load(spark, sf001)
-    table, ckpt = f"{scratch}/table", f"{scratch}/ckpt"
     run_in_two_starts(
-        spark, arrivals, scratch, lambda s: counters.late_alerts(star, s, min_departures=3, min_late_rate=0.3),
-        lambda rows: sinks.append_to_files(rows, table, ckpt),
+        spark, arrivals, scratch, lambda s: s,
+        lambda rows: counters.start_late_alerts(star, rows, f"{scratch}/alerts", min_departures=3, compact_every=2),
     )
     sql = reference_sql("stream_late_alerts").replace("departures >= 20", "departures >= 3")
     _, want = duck_rows(duckdb_over(sf001), sql)
     assert len(want) > 0
-    assert_same_rows(spark_rows(spark.read.parquet(table)), want)
+    assert_same_rows(spark_rows(counters.read_late_alerts(spark, f"{scratch}/alerts", min_departures=3)), want)
+    emitted = [(r.RouteFareboxID, r.window_start) for r in counters.read_emitted_alerts(spark, f"{scratch}/alerts").collect()]
+    assert len(emitted) == len(set(emitted)) > 0
 
 
 def test_start_all_runs_every_stream_to_its_table(spark, sf001, arrivals, scratch):
