@@ -1,8 +1,10 @@
 """Ready-to-run jobs over a folder holding the star's Parquet files.
 
 Each function takes a SparkSession and the folder, loads the star and runs
-one report with its default parameters. Jobs that write files put them in
-a folder of their own below the shared ``spark.checkpoint.dir``.
+one report. Where a report has a period, ``month`` or the run date ``as_of``
+picks it. Jobs that write put their files ``into`` the folder given, where
+loads, merges and streams go on from what an earlier run left; without one
+they use a folder below the shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from punctuality.config import STRICT_DROP_RULES, job_dir, run_dir
 from punctuality.operators import base
 from punctuality.plans import audits, coverage, exports, history, models, monthly, service, slices, steps, trips
 from punctuality.sources import loading
-from punctuality.sources.schemas import FACT_SCHEMA
 from punctuality.sources.star import Star
 from punctuality.streaming import counters, ingest, sinks
 from punctuality.streaming import sources as stream_sources
@@ -29,64 +30,76 @@ def star_at(spark: SparkSession, folder: str) -> Star:
 # Monthly reports -------------------------------------------------------------
 
 
-def classified_departures(spark: SparkSession, folder: str) -> DataFrame:
-    return base.classified_departures(star_at(spark, folder), DEFAULT_MONTH)
+def classified_departures(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return base.classified_departures(star_at(spark, folder), month)
 
 
-def report_operator_otp(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly.operator_otp(star_at(spark, folder), DEFAULT_MONTH)
+def report_operator_otp(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return monthly.operator_otp(star_at(spark, folder), month)
 
 
-def report_route_otp(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly.route_otp(star_at(spark, folder), DEFAULT_MONTH)
+def report_route_otp(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return monthly.route_otp(star_at(spark, folder), month)
 
 
-def report_system_otp(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly.system_otp(star_at(spark, folder), DEFAULT_MONTH)
+def report_system_otp(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return monthly.system_otp(star_at(spark, folder), month)
 
 
-def route_report_with_total(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly.route_export(star_at(spark, folder), DEFAULT_MONTH)
+def route_report_with_total(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return monthly.route_export(star_at(spark, folder), month)
 
 
-def ninety_percent_club_strict_drop(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly.club(star_at(spark, folder), DEFAULT_MONTH, STRICT_DROP_RULES)
+def ninety_percent_club_strict_drop(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return monthly.club(star_at(spark, folder), month, STRICT_DROP_RULES)
 
 
 # Files -------------------------------------------------------------------------
 
 
-def ninety_percent_club_export(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "ninety_percent_club_export", folder)
-    rows, _ = exports.export_club(star_at(spark, folder), DEFAULT_MONTH, out)
+def ninety_percent_club_export(
+    spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, into: str | None = None
+) -> DataFrame:
+    out = into or job_dir(spark, "ninety_percent_club_export", folder)
+    rows, _ = exports.export_club(star_at(spark, folder), month, out)
     return rows
 
 
-def route_otp_export(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "route_otp_export", folder)
-    rows, _ = exports.export_routes(star_at(spark, folder), DEFAULT_MONTH, out)
+def route_otp_export(
+    spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, into: str | None = None
+) -> DataFrame:
+    out = into or job_dir(spark, "route_otp_export", folder)
+    rows, _ = exports.export_routes(star_at(spark, folder), month, out)
     return rows
 
 
-def earlier_month_route_report(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "earlier_month_route_report", folder)
-    rows, _ = exports.export_earlier_month_routes(star_at(spark, folder), DEFAULT_AS_OF, out)
+def earlier_month_route_report(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, into: str | None = None
+) -> DataFrame:
+    out = into or job_dir(spark, "earlier_month_route_report", folder)
+    rows, _ = exports.export_earlier_month_routes(star_at(spark, folder), as_of, out)
     return rows
 
 
-def operator_drilldown_export(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "operator_drilldown_export", folder)
-    return exports.export_operator_detail(star_at(spark, folder), DEFAULT_MONTH, out + "/detail.csv")
+def operator_drilldown_export(
+    spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, into: str | None = None
+) -> DataFrame:
+    out = into or job_dir(spark, "operator_drilldown_export", folder)
+    return exports.export_operator_detail(star_at(spark, folder), month, out + "/detail.csv")
 
 
-def operator_detail_all_operators(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "operator_detail_all_operators", folder)
-    return exports.export_all_operator_details(star_at(spark, folder), DEFAULT_MONTH, out)
+def operator_detail_all_operators(
+    spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, into: str | None = None
+) -> DataFrame:
+    out = into or job_dir(spark, "operator_detail_all_operators", folder)
+    return exports.export_all_operator_details(star_at(spark, folder), month, out)
 
 
-def monthly_otp_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "monthly_otp_report_run", folder)
-    files, _ = exports.monthly_run(star_at(spark, folder), DEFAULT_AS_OF, out)
+def monthly_otp_report_run(
+    spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, into: str | None = None
+) -> DataFrame:
+    out = into or job_dir(spark, "monthly_otp_report_run", folder)
+    files, _ = exports.monthly_run(star_at(spark, folder), as_of, out)
     return files
 
 
@@ -144,8 +157,8 @@ def depot_otp_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return history.depot_otp_by_month(star_at(spark, folder))
 
 
-def report_backfill_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "report_backfill_by_month", folder)
+def report_backfill_by_month(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    out = into or job_dir(spark, "report_backfill_by_month", folder)
     return history.write_backfill(star_at(spark, folder), out)
 
 
@@ -164,60 +177,60 @@ def missing_measurement_rate(spark: SparkSession, folder: str) -> DataFrame:
 # One month, other cuts -------------------------------------------------------------
 
 
-def club_threshold_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.club_threshold_grid(star_at(spark, folder), DEFAULT_MONTH)
+def club_threshold_grid(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.club_threshold_grid(star_at(spark, folder), month)
 
 
-def operator_otp_by_logon(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.operator_otp_by_logon(star_at(spark, folder), DEFAULT_MONTH)
+def operator_otp_by_logon(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.operator_otp_by_logon(star_at(spark, folder), month)
 
 
-def operator_route_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.operator_route_matrix(star_at(spark, folder), DEFAULT_MONTH)
+def operator_route_matrix(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.operator_route_matrix(star_at(spark, folder), month)
 
 
-def otp_route_service_type_cube(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.otp_route_service_type_cube(star_at(spark, folder), DEFAULT_MONTH)
+def otp_route_service_type_cube(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.otp_route_service_type_cube(star_at(spark, folder), month)
 
 
-def otp_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.otp_by_hour(star_at(spark, folder), DEFAULT_MONTH)
+def otp_by_hour(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.otp_by_hour(star_at(spark, folder), month)
 
 
 def otp_weekday_hour_grid(spark: SparkSession, folder: str) -> DataFrame:
     return slices.otp_weekday_hour_grid(star_at(spark, folder))
 
 
-def otp_by_timepoint_order(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.otp_by_timepoint_order(star_at(spark, folder), DEFAULT_MONTH)
+def otp_by_timepoint_order(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.otp_by_timepoint_order(star_at(spark, folder), month)
 
 
-def route_direction_otp(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.route_direction_otp(star_at(spark, folder), DEFAULT_MONTH)
+def route_direction_otp(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.route_direction_otp(star_at(spark, folder), month)
 
 
 def rolling_7day_system_otp(spark: SparkSession, folder: str) -> DataFrame:
     return slices.rolling_7day_system_otp(star_at(spark, folder), "2023-07-01", "2024-01-01")
 
 
-def variance_histogram_by_route(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.variance_histogram_by_route(star_at(spark, folder), DEFAULT_MONTH)
+def variance_histogram_by_route(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.variance_histogram_by_route(star_at(spark, folder), month)
 
 
-def exact_variance_quantiles_by_route(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.exact_variance_quantiles_by_route(star_at(spark, folder), DEFAULT_MONTH)
+def exact_variance_quantiles_by_route(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.exact_variance_quantiles_by_route(star_at(spark, folder), month)
 
 
-def timepoint_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.timepoint_hotspots(star_at(spark, folder), DEFAULT_MONTH)
+def timepoint_hotspots(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.timepoint_hotspots(star_at(spark, folder), month)
 
 
-def deadhead_share_by_route(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.deadhead_share_by_route(star_at(spark, folder), DEFAULT_MONTH)
+def deadhead_share_by_route(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.deadhead_share_by_route(star_at(spark, folder), month)
 
 
-def extreme_variance_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return slices.extreme_variance_outliers(star_at(spark, folder), DEFAULT_MONTH)
+def extreme_variance_outliers(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return slices.extreme_variance_outliers(star_at(spark, folder), month)
 
 
 # Audits --------------------------------------------------------------------------
@@ -239,8 +252,8 @@ def late_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.late_load_audit(star_at(spark, folder), due_day=5)
 
 
-def route_otp_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.route_otp_restatement(star_at(spark, folder), DEFAULT_MONTH, due_day=5)
+def route_otp_restatement(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return audits.route_otp_restatement(star_at(spark, folder), month, due_day=5)
 
 
 def operator_identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,16 +283,16 @@ def trip_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return trips.trip_completeness(star_at(spark, folder))
 
 
-def delay_change_along_trip(spark: SparkSession, folder: str) -> DataFrame:
-    return trips.delay_change_along_trip(star_at(spark, folder), DEFAULT_MONTH)
+def delay_change_along_trip(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return trips.delay_change_along_trip(star_at(spark, folder), month)
 
 
-def trip_end_to_end_delay(spark: SparkSession, folder: str) -> DataFrame:
-    return trips.trip_end_to_end_delay(star_at(spark, folder), DEFAULT_MONTH)
+def trip_end_to_end_delay(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return trips.trip_end_to_end_delay(star_at(spark, folder), month)
 
 
-def latest_version_route_report(spark: SparkSession, folder: str) -> DataFrame:
-    return trips.latest_version_route_report(star_at(spark, folder), DEFAULT_MONTH)
+def latest_version_route_report(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return trips.latest_version_route_report(star_at(spark, folder), month)
 
 
 # Loading and merging ---------------------------------------------------------------
@@ -290,15 +303,14 @@ def fact_files(folder: str) -> str:
     return f"{folder.rstrip('/')}/timepoint_adherence*.parquet"
 
 
-def adherence_batch_load(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_dir(spark, "adherence_batch_load", folder)
+def adherence_batch_load(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    root = into or run_dir(spark, "adherence_batch_load", folder)
     star = star_at(spark, folder)
-    raw = loading.read_fact_files(spark, fact_files(folder))
-    return loading.batch_load(raw, star.dates, f"{root}/table")
+    return loading.batch_load(spark, fact_files(folder), star.dates, f"{root}/table")
 
 
-def adherence_latest_merge(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_dir(spark, "adherence_latest_merge", folder)
+def adherence_latest_merge(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    root = into or run_dir(spark, "adherence_latest_merge", folder)
     table = loading.LatestTable(spark, f"{root}/table")
     return table.merge(loading.read_fact_files(spark, fact_files(folder)))
 
@@ -306,39 +318,39 @@ def adherence_latest_merge(spark: SparkSession, folder: str) -> DataFrame:
 # Streams ---------------------------------------------------------------------------
 
 
-def adherence_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_dir(spark, "adherence_stream_ingest", folder)
+def adherence_stream_ingest(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    root = into or run_dir(spark, "adherence_stream_ingest", folder)
     star = star_at(spark, folder)
     rows = ingest.with_service_month(star, stream_sources.fact_stream(spark, fact_files(folder)))
     sinks.run_to_end(sinks.append_to_files(rows, f"{root}/table", f"{root}/checkpoint", ["ServiceMonth"]))
     return ingest.read_ingested(spark, f"{root}/table")
 
 
-def stream_dedup_departures(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_dir(spark, "stream_dedup_departures", folder)
+def stream_dedup_departures(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    root = into or run_dir(spark, "stream_dedup_departures", folder)
     stream = stream_sources.fact_stream(spark, fact_files(folder))
     sinks.run_to_end(ingest.store_versions(stream, f"{root}/table", f"{root}/checkpoint"))
     return ingest.read_versions(spark, f"{root}/table")
 
 
-def stream_daily_route_counts(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_dir(spark, "stream_daily_route_counts", folder)
+def stream_daily_route_counts(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    root = into or run_dir(spark, "stream_daily_route_counts", folder)
     star = star_at(spark, folder)
     counts = counters.daily_route_counts(star, stream_sources.fact_stream(spark, fact_files(folder)))
     sinks.run_to_end(sinks.update_rows(counts, f"{root}/table", f"{root}/checkpoint"))
     return counters.read_daily_route_counts(spark, f"{root}/table")
 
 
-def stream_late_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_dir(spark, "stream_late_alerts", folder)
+def stream_late_alerts(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    root = into or run_dir(spark, "stream_late_alerts", folder)
     star = star_at(spark, folder)
     stream = stream_sources.fact_stream(spark, fact_files(folder))
     sinks.run_to_end(counters.start_late_alerts(star, stream, root))
     return counters.read_late_alerts(spark, root)
 
 
-def stream_operator_month_counts(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_dir(spark, "stream_operator_month_counts", folder)
+def stream_operator_month_counts(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    root = into or run_dir(spark, "stream_operator_month_counts", folder)
     star = star_at(spark, folder)
     counts = counters.operator_month_counts(star, stream_sources.fact_stream(spark, fact_files(folder)))
     sinks.run_to_end(sinks.update_rows(counts, f"{root}/table", f"{root}/checkpoint"))
@@ -348,8 +360,8 @@ def stream_operator_month_counts(spark: SparkSession, folder: str) -> DataFrame:
 # Models ----------------------------------------------------------------------------
 
 
-def operator_effect_adjusted_otp(spark: SparkSession, folder: str) -> DataFrame:
-    return models.operator_effect_adjusted_otp(star_at(spark, folder), DEFAULT_MONTH)
+def operator_effect_adjusted_otp(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return models.operator_effect_adjusted_otp(star_at(spark, folder), month)
 
 
 def late_departure_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,23 +385,25 @@ def scan_star_tables(spark: SparkSession, folder: str) -> DataFrame:
     return star_at(spark, folder).fact
 
 
-def sink_csv_minimal(spark: SparkSession, folder: str) -> DataFrame:
-    rows = base.classified_departures(star_at(spark, folder), DEFAULT_MONTH)
-    return exports.csv_round_trip(rows, run_dir(spark, "sink_csv_minimal", folder), "minimal")
+def sink_csv_minimal(
+    spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, into: str | None = None
+) -> DataFrame:
+    rows = base.classified_departures(star_at(spark, folder), month)
+    return exports.csv_round_trip(rows, into or run_dir(spark, "sink_csv_minimal", folder), "minimal")
 
 
-def sink_csv_quoted(spark: SparkSession, folder: str) -> DataFrame:
-    rows = monthly.operator_otp(star_at(spark, folder), DEFAULT_MONTH)
-    return exports.csv_round_trip(rows, run_dir(spark, "sink_csv_quoted", folder), "quoted")
+def sink_csv_quoted(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH, into: str | None = None) -> DataFrame:
+    rows = monthly.operator_otp(star_at(spark, folder), month)
+    return exports.csv_round_trip(rows, into or run_dir(spark, "sink_csv_quoted", folder), "quoted")
 
 
-def sink_period_stamped(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "sink_period_stamped", folder)
+def sink_period_stamped(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    out = into or job_dir(spark, "sink_period_stamped", folder)
     return exports.export_route_reports_by_month(star_at(spark, folder), out)
 
 
-def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.days_of_month(star_at(spark, folder), DEFAULT_MONTH)
+def filter_date_range(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.days_of_month(star_at(spark, folder), month)
 
 
 def filter_in_service(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,8 +414,8 @@ def filter_measured(spark: SparkSession, folder: str) -> DataFrame:
     return steps.measured_facts(star_at(spark, folder))
 
 
-def filter_group_thresholds(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.club_groups(star_at(spark, folder), DEFAULT_MONTH)
+def filter_group_thresholds(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.club_groups(star_at(spark, folder), month)
 
 
 def project_exclude_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,48 +426,48 @@ def project_dimension_columns(spark: SparkSession, folder: str) -> DataFrame:
     return star_at(spark, folder).users.select("UserKey", "LogonID", "UserReportLabel")
 
 
-def project_rename_reorder(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.club_as_shown(star_at(spark, folder), DEFAULT_MONTH)
+def project_rename_reorder(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.club_as_shown(star_at(spark, folder), month)
 
 
 def classify_departures(spark: SparkSession, folder: str) -> DataFrame:
     return steps.classify_all(star_at(spark, folder))
 
 
-def project_total_label(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.total_row(star_at(spark, folder), DEFAULT_MONTH)
+def project_total_label(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.total_row(star_at(spark, folder), month)
 
 
-def semi_join_two_periods(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.without_geometry(steps.facts_of_months(star_at(spark, folder), DEFAULT_MONTH, months_back=1))
+def semi_join_two_periods(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.without_geometry(steps.facts_of_months(star_at(spark, folder), month, months_back=1))
 
 
-def semi_join_period(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.facts_of_months(star_at(spark, folder), DEFAULT_MONTH)
+def semi_join_period(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.facts_of_months(star_at(spark, folder), month)
 
 
-def left_join_pattern(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.facts_with_pattern(star_at(spark, folder), DEFAULT_MONTH)
+def left_join_pattern(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.facts_with_pattern(star_at(spark, folder), month)
 
 
-def inner_join_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.classified_known(star_at(spark, folder), DEFAULT_MONTH)
+def inner_join_dimensions(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.classified_known(star_at(spark, folder), month)
 
 
-def agg_all_dates_present(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.all_dates_present(star_at(spark, folder), DEFAULT_MONTH)
+def agg_all_dates_present(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.all_dates_present(star_at(spark, folder), month)
 
 
-def sort_operators(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.operators_sorted(star_at(spark, folder), DEFAULT_MONTH)
+def sort_operators(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.operators_sorted(star_at(spark, folder), month)
 
 
-def sort_routes(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.routes_sorted(star_at(spark, folder), DEFAULT_MONTH)
+def sort_routes(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.routes_sorted(star_at(spark, folder), month)
 
 
-def union_routes_total(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly.routes_with_total(star_at(spark, folder), DEFAULT_MONTH)
+def union_routes_total(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return monthly.routes_with_total(star_at(spark, folder), month)
 
 
 def date_calendar_spine(spark: SparkSession, folder: str) -> DataFrame:
@@ -464,24 +478,24 @@ def string_period_label(spark: SparkSession, folder: str) -> DataFrame:
     return steps.period_labels(star_at(spark, folder))
 
 
-def report_by_period(spark: SparkSession, folder: str) -> DataFrame:
-    return steps.operator_report_by_period(star_at(spark, folder), DEFAULT_MONTH)
+def report_by_period(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return steps.operator_report_by_period(star_at(spark, folder), month)
 
 
 # Service quality -------------------------------------------------------------------
 
 
-def club_near_misses(spark: SparkSession, folder: str) -> DataFrame:
-    return service.club_near_misses(star_at(spark, folder), DEFAULT_MONTH)
+def club_near_misses(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return service.club_near_misses(star_at(spark, folder), month)
 
 
-def segment_running_time(spark: SparkSession, folder: str) -> DataFrame:
-    return service.segment_running_time(star_at(spark, folder), DEFAULT_MONTH)
+def segment_running_time(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return service.segment_running_time(star_at(spark, folder), month)
 
 
-def headway_regularity(spark: SparkSession, folder: str) -> DataFrame:
-    return service.headway_regularity(star_at(spark, folder), DEFAULT_MONTH)
+def headway_regularity(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return service.headway_regularity(star_at(spark, folder), month)
 
 
-def terminal_departure_otp(spark: SparkSession, folder: str) -> DataFrame:
-    return service.terminal_departure_otp(star_at(spark, folder), DEFAULT_MONTH)
+def terminal_departure_otp(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return service.terminal_departure_otp(star_at(spark, folder), month)

@@ -56,13 +56,12 @@ def route_file_name(month: dt.date) -> str:
 def export_club(
     star: Star, month: monthly.Month, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> tuple[DataFrame, str]:
-    """Write the club of ``month`` as a quoted CSV; returns the rows as read back
-    from the file, with the report's column types, and the file path."""
+    """Write the club of ``month`` as a quoted CSV; returns the report's rows and the file path."""
     m = month_start(month[0] if isinstance(month, tuple) else month)
     rows = monthly.club(star, month if isinstance(month, tuple) else m, rules)
     path = f"{out_dir.rstrip('/')}/{club_file_name(m)}"
     write_csv(rows, path, style="quoted", labels=monthly.CLUB_LABELS, single_file=True)
-    return read_csv(star.spark, path, "quoted", schema=rows.schema.toDDL()), path
+    return rows, path
 
 
 def export_routes(
@@ -103,22 +102,15 @@ def export_operator_detail(
 
 
 def export_all_operator_details(
-    star: Star, month: str | dt.date, out_dir: str, rules: Rules = DEFAULT_RULES, spread: int = 8
+    star: Star, month: str | dt.date, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write every operator's classified departures, one folder per LogonID.
 
-    The partition column is repeated in the rows so each file stands alone.
-    Rows are spread over tasks by badge and a salt drawn from the departure,
-    so one busy operator is written by ``spread`` tasks, not one.
+    Rows are gathered by badge before the write, and adaptive execution splits
+    a busy badge by its size, so no task writes all rows of a large one.
     """
     rows = monthly.operator_detail_all(star, month, rules)
-    salt = F.pmod(F.xxhash64("DepartureId"), F.lit(spread))
-    write_csv(
-        rows.withColumn("logon", F.col("LogonID")).repartition("logon", salt),
-        out_dir,
-        style="minimal",
-        partition_by=["logon"],
-    )
+    write_csv(rows.hint("rebalance", "LogonID"), out_dir, style="minimal", partition_by=["LogonID"])
     return rows
 
 
@@ -169,9 +161,13 @@ def monthly_run(
 
 
 def csv_round_trip(df: DataFrame, path: str, style: str) -> DataFrame:
-    """Write ``df`` as CSV, then read the file back with the same column types."""
+    """Write ``df`` as CSV; returns the file read back with the same column types.
+
+    A quoted file does not come back whole (see :func:`read_csv`), so for that
+    style the rows themselves are returned.
+    """
     write_csv(df, path, style=style)
-    return read_csv(df.sparkSession, path, style, schema=df.schema.toDDL())
+    return df if style == "quoted" else read_csv(df.sparkSession, path, style, schema=df.schema.toDDL())
 
 
 def export_route_reports_by_month(
@@ -180,8 +176,8 @@ def export_route_reports_by_month(
     """Write the route report of every month with base departures, one stamped file per month,
     in a single job, and return one row per file: file_name, period and data_rows.
 
-    Months are partitions of one write with dynamic partition overwrite, so a
-    rerun replaces exactly the months it writes.
+    A rerun replaces all files in ``out_dir``, so a month that has lost its
+    departures loses its file.
     """
     table = route_otp_by_month(star, rules)
     shown = table.select(
@@ -199,12 +195,12 @@ def export_route_reports_by_month(
     (
         ordered.drop("is_total", "RouteFareboxID")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .options(**MINIMAL)
         .partitionBy("file_name")
         .csv(out_dir)
     )
-    written = read_csv(star.spark, out_dir, "minimal")
+    written = read_csv(star.spark, out_dir, "minimal", schema=ordered.drop("is_total", "RouteFareboxID").schema.toDDL())
     return written.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_rows")).select(
         "file_name",
         F.to_date(F.concat(F.substring("file_name", 1, 6), F.lit("01")), "yyyyMMdd").alias("period"),

@@ -21,6 +21,7 @@ from punctuality.operators.identity import OPERATOR, by_operator, by_route
 from punctuality.operators.joins import join_dimension
 from punctuality.plans.monthly import meets_club
 from punctuality.sources.star import Star
+from punctuality.sources.stored import read_stored
 
 GROUP = list(OPERATOR)
 
@@ -196,20 +197,21 @@ def backfill_months(
 def write_backfill(
     star: Star, out_dir: str, months: Iterable[str] | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write operator counts one folder per month; a rerun replaces only its months.
+    """Write operator counts one folder per month and return the whole table.
 
-    Dynamic partition overwrite replaces exactly the ``period`` folders the
-    run produces and leaves the others as they were.
+    Without ``months`` the table is replaced. Otherwise each month given is
+    replaced, also when it has no departures any more, and the others stay.
     """
-    table = backfill_months(star, months, rules)
-    (
-        table.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period")
-        .parquet(out_dir)
-    )
-    stored = star.spark.read.parquet(out_dir)
-    return stored.select("period", *GROUP, *COUNTS, "otp")
+    if months is None:
+        table = backfill_months(star, None, rules)
+        writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("period").parquet(out_dir)
+    else:
+        for first in dict.fromkeys(month_bounds(m)[0] for m in months):
+            table = backfill_months(star, [first], rules)
+            table.drop("period").write.mode("overwrite").parquet(f"{out_dir}/period={first}")
+    schema = f"period date, UserReportLabel string, LogonID string, {', '.join(f'{c} long' for c in COUNTS)}, otp double"
+    return read_stored(star.spark, out_dir, schema).select("period", *GROUP, *COUNTS, "otp")
 
 
 def approx_variance_quantiles_by_route(

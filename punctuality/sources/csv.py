@@ -1,7 +1,7 @@
 """CSV report files.
 
-Two styles exist. The quoted style puts every value in double quotes and
-writes null as ``NA``; the minimal style quotes only where a value needs
+Two styles exist. The quoted style puts text in double quotes, leaves numbers
+plain and writes null as a bare ``NA``; the minimal style quotes only where a value needs
 it and writes null as an empty field. Both double embedded quotes. Spark
 writes a folder per file; aggregated reports are written as one part file
 inside it, row-level exports in parallel.
@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 # Values are written exactly: Spark's writer would otherwise trim surrounding blanks.
 EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-QUOTED = {"header": "true", "quoteAll": "true", "escape": '"', "nullValue": "NA", **EXACT}
+QUOTED = {"header": "true", "escape": '"', "nullValue": "NA", **EXACT}
 MINIMAL = {"header": "true", "escape": '"', "nullValue": "", **EXACT}
 
 
@@ -23,6 +25,26 @@ def _labelled(df: DataFrame, labels: Sequence[str] | None) -> DataFrame:
     return df.toDF(*labels) if labels else df
 
 
+def _in_one_task(df: DataFrame) -> DataFrame:
+    """``df`` in one partition and in its present order, which ``coalesce`` alone would not promise."""
+    ordered = df.withColumn("_position", F.monotonically_increasing_id())
+    return ordered.repartition(1).sortWithinPartitions("_position").drop("_position")
+
+
+def _quoted_lines(df: DataFrame) -> DataFrame:
+    """The header and each row as one line of text: text quoted, numbers plain, null a bare NA."""
+
+    def shown(field: StructField) -> Column:
+        value = F.col(f"`{field.name}`").cast("string")
+        if isinstance(field.dataType, StringType):
+            value = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(value, F.lit("NA"))
+
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in df.columns)
+    lines = df.select(F.concat_ws(",", *map(shown, df.schema)).alias("value"))
+    return df.sparkSession.createDataFrame([(header,)], "value string").unionAll(lines)
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -34,13 +56,16 @@ def write_csv(
     """Write ``df`` as CSV at ``path``, replacing what an earlier run wrote there.
 
     ``labels`` renames the columns for the header. ``single_file`` writes one
-    part file and keeps the row order; use it only for aggregated reports.
+    part file and keeps the row order; use it only for aggregated reports. The
+    quoted style is made for those and always writes one file.
     """
-    options = QUOTED if style == "quoted" else MINIMAL
     out = _labelled(df, labels)
+    if style == "quoted":
+        _in_one_task(_quoted_lines(out)).write.mode("overwrite").text(path)
+        return
     if single_file:
-        out = out.coalesce(1)
-    writer = out.write.mode("overwrite").options(**options)
+        out = _in_one_task(out)
+    writer = out.write.mode("overwrite").options(**MINIMAL)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -51,11 +76,10 @@ def read_csv(
 ) -> DataFrame:
     """Read a file written by :func:`write_csv` back, as text unless a schema is given.
 
-    In the minimal style Spark reads an empty quoted value as null, so empty
-    text and null are not told apart on the way back.
+    Spark's reader does not see whether a value was quoted. In the minimal style
+    empty text comes back as null, and in the quoted style so does the text NA.
     """
-    options = dict(QUOTED if style == "quoted" else MINIMAL)
-    options.pop("quoteAll", None)
+    options = QUOTED if style == "quoted" else MINIMAL
     reader = spark.read.options(multiLine="true", **options)
     if schema:
         reader = reader.schema(schema)

@@ -1,10 +1,8 @@
 """Loading raw fact files and keeping a latest-version table.
 
-``batch_load`` takes fact rows read under the declared schema, quarantines
-rows that cannot be reported on and writes the rest partitioned by service
-month, in one pass over the input. Each load owns a ``load_id`` partition
-derived from its input files, so loading the same files again replaces
-exactly what they wrote before, while loads of other files accumulate.
+``batch_load`` reads the fact files that a folder has gained since the last
+load under the declared schema, quarantines rows that cannot be reported on
+and writes the rest partitioned by service month.
 
 ``LatestTable`` keeps one row per departure, its latest loaded version, as a
 sequence of immutable snapshots: a merge writes snapshot ``n + 1`` from
@@ -14,20 +12,36 @@ snapshot. A merge never touches the snapshot it reads.
 
 from __future__ import annotations
 
-import hashlib
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from punctuality.operators.joins import join_dimension
 from punctuality.operators.versions import latest_versions
 from punctuality.sources.schemas import FACT_SCHEMA
+from punctuality.sources.stored import read_stored
 
 REQUIRED = ("DepartureId", "ScheduledDepartTime", "LoadedAt")
 LOADED = "loaded"
 QUARANTINED = "quarantined"
+FILE_KEY = ("file_path", "file_size", "file_modification_time")
+RECORD_SCHEMA = (
+    "file_path string, file_size long, file_modification_time timestamp, load_id string, loaded_at long"
+)
+TABLE_SCHEMA = T.StructType(
+    [
+        *FACT_SCHEMA.fields,
+        T.StructField("source_file", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("ServiceMonth", T.DateType()),
+        T.StructField("load_id", T.StringType()),
+    ]
+)
 
 
 def read_fact_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -49,59 +63,86 @@ def rejection_reason() -> Column:
     )
 
 
-def load_id_of(raw: DataFrame) -> str:
-    """A stable identifier of a set of input files."""
-    files = sorted(raw.inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path``: where to read each one, and the three values that tell its content apart."""
+    return spark.read.format("binaryFile").load(path).select("path", *(f"_metadata.{c}" for c in FILE_KEY))
 
 
-def batch_load(raw: DataFrame, dates: DataFrame, table_dir: str, load_id: str | None = None) -> DataFrame:
-    """Validate fact rows and write them in one pass: loaded rows by service month,
-    quarantined rows with their reason.
+def _recorded(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_stored(spark, f"{table_dir}/_loads", RECORD_SCHEMA)
 
-    Layout: ``<table_dir>/status=loaded/ServiceMonth=.../load_id=...`` and
-    ``<table_dir>/status=quarantined/...``. Writing the same files again
-    replaces exactly the partitions of that load. Rows are not shuffled by
-    month: each task writes the months it holds, so a month with most of the
-    rows is still written by every task in parallel. Returns the loaded rows:
-    every fact column unchanged plus ``ServiceMonth``, the first day of the
-    month of the row's calendar day.
+
+def batch_load(spark: SparkSession, path: str, dates: DataFrame, table_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Load the fact files at ``path`` that the table does not hold yet.
+
+    A file is known by its path, size and modification time. One that changed
+    under the same name is loaded again and takes the place of its earlier
+    rows; one that has left the folder keeps its rows. Returns the table's
+    loaded rows: every fact column unchanged plus ``ServiceMonth``, the first
+    day of the month of the row's calendar day.
+
+    Layout: ``<table_dir>/status=.../ServiceMonth=.../load_id=...``, written in
+    one pass. Rows are not shuffled by month: each task writes the months it
+    holds, so a month with most of the rows is still written in parallel. The
+    load's files are recorded last, and readers skip loads without a record,
+    so a load that failed half-way leaves nothing to see and can be repeated.
     """
-    load_id = load_id or load_id_of(raw)
+    files = list_files(spark, path).join(_recorded(spark, table_dir), list(FILE_KEY), "left_anti")
+    # One short row per file, as many as a scan of the folder lists anyway.
+    new = files.collect()
+    if new:
+        load_id = uuid.uuid4().hex
+        raw = spark.read.schema(FACT_SCHEMA).format(fmt).load([f.path for f in new])
+        _write_checked(raw.select("*", F.col("_metadata.file_path").alias("source_file")), dates, table_dir, load_id)
+        at = time.time_ns()
+        record = spark.createDataFrame([(*(f[c] for c in FILE_KEY), load_id, at) for f in new], RECORD_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{table_dir}/_loads")
+    return read_loaded(spark, table_dir)
+
+
+def _write_checked(raw: DataFrame, dates: DataFrame, table_dir: str, load_id: str) -> None:
+    """Write rows that pass the checks by service month, the others with their reason."""
     days = dates.select(
         "DateKey",
         F.trunc("CalendarDate", "month").alias("ServiceMonth"),
         F.lit(True).alias("_known_day"),
     )
     checked = join_dimension(raw, days, "DateKey", "left").withColumn("reason", rejection_reason())
-    fact_columns = list(raw.columns)
     status = F.when(F.col("reason").isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
     (
         checked.select(
-            *fact_columns,
+            *raw.columns,
             "reason",
             status.alias("status"),
             F.when(F.col("reason").isNull(), F.col("ServiceMonth")).alias("ServiceMonth"),
             F.lit(load_id).alias("load_id"),
         )
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy("status", "ServiceMonth", "load_id")
         .parquet(table_dir)
     )
-    return read_loaded(raw.sparkSession, table_dir, fact_columns)
 
 
-def read_loaded(spark: SparkSession, table_dir: str, fact_columns: list[str] | None = None) -> DataFrame:
+def _visible(spark: SparkSession, table_dir: str, status: str) -> DataFrame:
+    """Rows of recorded loads, without those of files that a later load replaced."""
+    record = _recorded(spark, table_dir)
+    loads = [r.load_id for r in record.select("load_id").distinct().collect()]
+    rows = read_stored(spark, table_dir, TABLE_SCHEMA)
+    rows = rows.where((F.col("status") == status) & F.col("load_id").isin(loads))
+    newest = Window.partitionBy("file_path").orderBy(F.desc("loaded_at"))
+    replaced = record.withColumn("n", F.row_number().over(newest)).where("n > 1")
+    replaced = replaced.select(F.col("file_path").alias("source_file"), "load_id")
+    return rows if replaced.isEmpty() else rows.join(replaced, ["source_file", "load_id"], "left_anti")
+
+
+def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
     """The loaded fact table: fact columns and ``ServiceMonth``."""
-    cols = fact_columns or FACT_SCHEMA.fieldNames()
-    stored = spark.read.parquet(f"{table_dir}/status={LOADED}")
-    return stored.select(*cols, F.col("ServiceMonth").cast("date").alias("ServiceMonth"))
+    return _visible(spark, table_dir, LOADED).select(*FACT_SCHEMA.fieldNames(), "ServiceMonth")
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rows that were not loaded, with their reason and load."""
-    return spark.read.parquet(f"{table_dir}/status={QUARANTINED}").drop("ServiceMonth")
+    """Rows that were not loaded, with their reason, file and load."""
+    return _visible(spark, table_dir, QUARANTINED).select(*FACT_SCHEMA.fieldNames(), "reason", "source_file", "load_id")
 
 
 def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:

@@ -2,9 +2,14 @@
 
 import datetime as dt
 import os
+import re
+import shutil
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from punctuality.config import Rules
 from punctuality.plans import exports, history, reference_sql
 from punctuality.sources import loading
 from punctuality.sources.csv import read_csv, write_csv
@@ -17,10 +22,11 @@ def test_batch_load_quarantines_and_is_idempotent(spark, scratch):
     rows = [fact(), fact(dep_id=None), fact(date_key=-1), fact(date_key=None), fact(loaded=None)]
     rows[4] = rows[4][:12] + (None,)
     star = make_star(spark, rows)
-    raw = star.fact
+    star.fact.write.parquet(f"{scratch}/raw")
     table = f"{scratch}/table"
-    first = loading.batch_load(raw, star.dates, table, load_id="one").count()
-    again = loading.batch_load(raw, star.dates, table, load_id="one")
+    assert loading.read_loaded(spark, table).count() == loading.read_quarantine(spark, table).count() == 0
+    first = loading.batch_load(spark, f"{scratch}/raw", star.dates, table).count()
+    again = loading.batch_load(spark, f"{scratch}/raw", star.dates, table)
     assert first == again.count() == 1
     assert again.collect()[0].ServiceMonth == dt.date(2023, 11, 1)
     reasons = sorted(r.reason for r in loading.read_quarantine(spark, table).collect())
@@ -29,14 +35,50 @@ def test_batch_load_quarantines_and_is_idempotent(spark, scratch):
 
 def test_batch_load_of_files_matches_sql_twice(spark, sf001, scratch):
     star = Star.load(spark, sf001)
-    raw = loading.read_fact_files(spark, f"{sf001}/timepoint_adherence.parquet")
     for _ in range(2):
-        got = loading.batch_load(raw, star.dates, f"{scratch}/t")
+        got = loading.batch_load(spark, f"{sf001}/timepoint_adherence.parquet", star.dates, f"{scratch}/t")
     names, want = duck_rows(duckdb_over(sf001), reference_sql("adherence_batch_load"))
     assert got.columns == names
     assert_same_rows(spark_rows(got), want)
 
 
+def test_a_growing_folder_is_loaded_file_by_file(spark, scratch, monkeypatch):
+    star, table, raw = make_star(spark, [fact()]), f"{scratch}/table", f"{scratch}/raw"
+    os.makedirs(raw)
+
+    def deliver(name, ids):
+        """Put a file of departures with these ids in the folder, in place of one of the same name."""
+        rows = spark.createDataFrame([fact(dep_id=i) for i in ids], star.fact.schema)
+        written = tempfile.mkdtemp(dir=scratch)
+        rows.coalesce(1).write.mode("append").parquet(written)
+        part = next(f for f in os.listdir(written) if f.endswith(".parquet"))
+        shutil.copy(f"{written}/{part}", f"{raw}/{name}")
+
+    def load():
+        return sorted(r.DepartureId for r in loading.batch_load(spark, raw, star.dates, table).collect())
+
+    deliver("a b.parquet", [1, 2])
+    assert load() == load() == [1, 2]
+    deliver("c.parquet", [3])
+    assert load() == [1, 2, 3]
+    deliver("a b.parquet", [1, 4, 5])
+    assert load() == load() == [1, 3, 4, 5]
+
+    deliver("d.parquet", [6])
+    written = loading._write_checked
+
+    def fail_after_writing(*args):
+        written(*args)
+        raise OSError("made up: the run ends before its record is written")
+
+    monkeypatch.setattr(loading, "_write_checked", fail_after_writing)
+    with pytest.raises(OSError):
+        load()
+    assert loading.read_loaded(spark, table).count() == 4
+    monkeypatch.setattr(loading, "_write_checked", written)
+    assert load() == [1, 3, 4, 5, 6]
+
+
 def test_merge_in_any_order_with_repeats_equals_one_merge(spark, sf001, scratch):
     fact_rows = loading.read_fact_files(spark, f"{sf001}/timepoint_adherence.parquet")
     batches = [fact_rows.where(F.pmod(F.col("DepartureId") + F.hour("LoadedAt"), F.lit(3)) == i) for i in range(3)]
@@ -70,6 +112,35 @@ def test_backfill_rerun_replaces_only_its_months(spark, sf001, scratch):
     assert sum(v for k, v in after.items() if k[0] == nov) < sum(v for k, v in before.items() if k[0] == nov)
 
 
+def test_emptied_months_are_replaced_too(spark, scratch):
+    october, november = fact(day=dt.date(2023, 10, 3)), fact()
+    both, only_october, nothing = (make_star(spark, rows) for rows in ([october, november], [october], []))
+    out = f"{scratch}/backfill"
+
+    def months(star, chosen=None):
+        return sorted((r.period.month, r.departures) for r in history.write_backfill(star, out, chosen).collect())
+
+    assert months(both) == [(10, 1), (11, 1)]
+    assert months(only_october, ["2023-11", "2023-11"]) == [(10, 1)]
+    assert months(both, ["2023-11", "2023-11"]) == [(10, 1), (11, 1)]
+    assert months(only_october) == [(10, 1)]
+    assert months(nothing) == []
+
+    stamped = f"{scratch}/stamped"
+    assert exports.export_route_reports_by_month(both, stamped).count() == 2
+    assert [r.file_name for r in exports.export_route_reports_by_month(only_october, stamped).collect()] == [
+        "202310_Route_OTP.csv"]
+    assert exports.export_route_reports_by_month(nothing, stamped).count() == 0
+
+
+def test_club_tells_the_label_na_from_no_operator(spark, scratch):
+    # Made-up operator whose label and badge are the text NA, beside departures of no known operator.
+    star = make_star(spark, [fact(user=1), fact(user=None), fact(user=None)], users=[(1, "NA", "NA", "North", 1)])
+    rows, path = exports.export_club(star, "2023-11", scratch, Rules(min_departures=1))
+    assert [tuple(r)[:3] for r in rows.collect()] == [("NA", "NA", 1), (None, None, 2)]
+    assert _text_of(path).splitlines()[1:] == ['"NA","NA",1,1,0,0,"100%"', 'NA,NA,2,2,0,0,"100%"']
+
+
 def test_monthly_run_writes_two_stamped_files_and_reruns_in_place(spark, sf001, scratch):
     star = Star.load(spark, sf001)
     out = f"{scratch}/reports"
@@ -87,7 +158,7 @@ def test_monthly_run_writes_two_stamped_files_and_reruns_in_place(spark, sf001,
 
 
 def _text_of(folder):
-    part = next(f for f in sorted(os.listdir(folder)) if f.endswith(".csv"))
+    part = next(f for f in sorted(os.listdir(folder)) if f.startswith("part-"))
     return open(os.path.join(folder, part)).read()
 
 
@@ -103,7 +174,7 @@ def test_csv_styles_round_trip_quotes_and_nulls(spark, scratch):
     minimal = [tuple(r) for r in read_csv(spark, f"{scratch}/minimal.csv", "minimal", schema).collect()]
     assert minimal == [rows[0], rows[1], (None, " 7", 7)]
     assert _text_of(f"{scratch}/quoted.csv").splitlines() == [
-        '"Operator","LogonID","n"', '"Doe, ""J""","1001","5"', '"NA","NA","6"', '""," 7","7"']
+        '"Operator","LogonID","n"', '"Doe, ""J""","1001",5', 'NA,NA,6', '""," 7",7']
     assert _text_of(f"{scratch}/minimal.csv").splitlines() == [
         "Operator,LogonID,n", '"Doe, ""J""",1001,5', ",,6", '"", 7,7']
 
@@ -112,12 +183,12 @@ def test_reports_over_a_loaded_table_prune_months(spark, sf001, scratch):
     from punctuality.plans import monthly
 
     star = Star.load(spark, sf001)
-    raw = loading.read_fact_files(spark, f"{sf001}/timepoint_adherence.parquet")
-    loading.batch_load(raw, star.dates, f"{scratch}/t")
-    loaded = Star.load(spark, sf001, fact_path=f"{scratch}/t/status=loaded")
+    loaded = star.with_fact(
+        loading.batch_load(spark, f"{sf001}/timepoint_adherence.parquet", star.dates, f"{scratch}/t")
+    )
     report = monthly.route_otp(loaded, "2023-11")
     plan = report._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(ServiceMonth" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*isnotnull\(ServiceMonth", plan), plan
     assert_same_rows(spark_rows(report), spark_rows(monthly.route_otp(star, "2023-11")))
 
 
