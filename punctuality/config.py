@@ -45,9 +45,6 @@ DEFAULT_RULES = Rules()
 # operators or routes are dropped.
 STRICT_DROP_RULES = Rules(rate_inclusive=False, unmatched="drop")
 
-# Dimension sides are broadcast only when they hold at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.

@@ -8,8 +8,7 @@ For a bounded range the day keys are looked up first (at most one per day)
 and pushed into the fact scan as an ``IN`` list, so Parquet row groups
 without those days are skipped; an open range joins ``dim_date`` instead.
 A fact partitioned by ``ServiceMonth`` is also pruned to the range's months.
-The in-service patterns are joined as a left semi join against a
-size-checked broadcast.
+The in-service patterns are joined as a left semi join.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from punctuality.config import DEFAULT_RULES, Rules
 from punctuality.functions.classify import VARIANCE, class_flags
 from punctuality.functions.periods import month_bounds
-from punctuality.operators.joins import join_dimension, sized
+from punctuality.operators.joins import join_dimension
 from punctuality.sources.star import Star
 
 # Ranges of up to this many days push their day keys into the scan.
@@ -80,13 +79,13 @@ def facts_in_days(
         return join_dimension(fact, days, "DateKey", "inner")
     if bounded:
         return fact
-    return fact.join(sized(days.select("DateKey")), "DateKey", "left_semi")
+    return join_dimension(fact, days.select("DateKey"), "DateKey", "left_semi")
 
 
 def in_service(star: Star, rows: DataFrame) -> DataFrame:
     """Rows whose PatternKey names a pattern with ``DeadheadInd = 0``."""
     patterns = star.patterns.where(F.col("DeadheadInd") == 0).select("PatternKey")
-    return rows.join(sized(patterns), "PatternKey", "left_semi")
+    return join_dimension(rows, patterns, "PatternKey", "left_semi")
 
 
 def base_departures(

@@ -1,46 +1,18 @@
 """Joins of fact-side rows to dimensions.
 
-A dimension is broadcast only after a check that it holds at most
-``BROADCAST_MAX_ROWS`` rows; a larger one is joined by a shuffle join that
-adaptive query execution may still turn into a broadcast at run time.
+No side is forced to be broadcast. Spark does so where a dimension's size in
+bytes is below ``spark.sql.autoBroadcastJoinThreshold``, by the size of its
+files or, with adaptive execution, by what was measured at run time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from punctuality.config import BROADCAST_MAX_ROWS
 
-_checked: dict[int, bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check stays cheap for
-    a large side, and its answer is remembered per logical plan.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
-
-
-def sized(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when its size allows one."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
-
-def join_dimension(
-    left: DataFrame,
-    dim: DataFrame,
-    on: str | list[str],
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Equi-join ``left`` to a dimension, broadcasting it when it is small enough."""
-    return left.join(sized(dim, max_rows), on, how)
+def join_dimension(left: DataFrame, dim: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
+    """Equi-join ``left`` to a dimension."""
+    return left.join(dim, on, how)
 
 
 def unmatched_how(unmatched: str) -> str:

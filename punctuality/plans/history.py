@@ -86,35 +86,21 @@ def club_membership_streaks(star: Star, rules: Rules = DEFAULT_RULES) -> DataFra
     ).drop("island")
 
 
-def _same_group(left: DataFrame, right: DataFrame) -> Column:
-    return left["UserReportLabel"].eqNullSafe(right["UserReportLabel"]) & left["LogonID"].eqNullSafe(
-        right["LogonID"]
-    )
-
-
 def club_changes(star: Star, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Groups that joined or left the club against the previous calendar month.
 
     Only months with base departures are reported; a group absent from a
     month is not in its club, so the first month with data only has joins.
     """
-    history = club_history(star, rules)
-    months = history.select("period").distinct()
-    members = history.where("in_club").select("period", *GROUP)
-    current = members.alias("cur")
-    previous = members.select(
-        F.add_months("period", 1).alias("period"), *GROUP
-    ).alias("prev")
-    cond = (F.col("cur.period") == F.col("prev.period")) & _same_group(current, previous)
-    joined = current.join(previous, cond, "left_anti").select(
-        "period", *GROUP, F.lit("joined").alias("change")
-    )
-    left = (
-        previous.join(current, cond, "left_anti")
-        .join(months, "period", "left_semi")
-        .select("period", *GROUP, F.lit("left").alias("change"))
-    )
-    return joined.unionByName(left)
+    # Each group's month tells of that month and, as "before", of the next one.
+    of, no = F.col("in_club"), F.lit(False)
+    here = F.struct("period", of.alias("now"), no.alias("before"), F.lit(True).alias("counted"))
+    later = F.struct(F.add_months("period", 1).alias("period"), no.alias("now"), of.alias("before"), no.alias("counted"))
+    told = club_history(star, rules).select(*GROUP, F.explode(F.array(here, later)).alias("m")).select(*GROUP, "m.*")
+    flags = told.groupBy("period", *GROUP).agg(*[F.bool_or(c).alias(c) for c in ("now", "before", "counted")])
+    flags = flags.withColumn("has_data", F.bool_or("counted").over(Window.partitionBy("period")))
+    change = F.when(F.col("now"), F.lit("joined")).otherwise(F.lit("left"))
+    return flags.where("has_data AND now != before").select("period", *GROUP, change.alias("change"))
 
 
 def operator_rank_in_month(
@@ -152,20 +138,10 @@ def worst_routes_top_k(
 def operator_monthly_trend(star: Star, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each group's monthly on-time rate beside its rate in the calendar month before."""
     months = operator_months(star, rules).select("period", *GROUP, "departures", "otp")
-    current = months.alias("cur")
-    previous = months.select(
-        F.add_months("period", 1).alias("period"), *GROUP, F.col("otp").alias("prev_otp")
-    ).alias("prev")
-    cond = (F.col("cur.period") == F.col("prev.period")) & _same_group(current, previous)
-    return current.join(previous, cond, "left").select(
-        F.col("cur.period").alias("period"),
-        F.col("cur.UserReportLabel").alias("UserReportLabel"),
-        F.col("cur.LogonID").alias("LogonID"),
-        F.col("cur.departures").alias("departures"),
-        F.col("cur.otp").alias("otp"),
-        F.col("prev_otp"),
-        (F.col("cur.otp") - F.col("prev_otp")).alias("change"),
-    )
+    order = Window.partitionBy(*GROUP).orderBy("period")
+    adjacent = F.lag("period").over(order) == F.add_months("period", -1)
+    months = months.withColumn("prev_otp", F.when(adjacent, F.lag("otp").over(order)))
+    return months.withColumn("change", F.col("otp") - F.col("prev_otp"))
 
 
 def depot_otp_by_month(star: Star, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,14 +12,17 @@ emitted once, when its hour has closed.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from punctuality.config import DEFAULT_RULES, Rules
 from punctuality.functions.classify import VARIANCE, class_flags
-from punctuality.operators.counts import class_count_aggs
-from punctuality.operators.joins import sized
+from punctuality.operators.counts import class_count_aggs, with_otp
+from punctuality.operators.joins import join_dimension
 from punctuality.sources.star import Star
 from punctuality.sources.stored import read_stored
 from punctuality.streaming.sinks import read_current, start_batches, update_log_writer
@@ -47,9 +50,16 @@ def read_daily_route_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_current(spark, table_dir, DAY_ROUTE_KEYS).select(*DAY_ROUTE_KEYS, *COUNT_FIELDS)
 
 
-def operator_month_counts(star: Star, stream: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Month-to-date class counts per operator group, updated as rows arrive."""
+def operator_month_counts(
+    star: Star, stream: DataFrame, rules: Rules = DEFAULT_RULES, through: dt.date | None = None
+) -> DataFrame:
+    """Month-to-date class counts per operator group, updated as rows arrive.
+
+    With ``through``, only service days of its month up to that day count.
+    """
     rows = with_operator(star, stream_base_departures(star, stream, rules))
+    if through is not None:
+        rows = rows.where(F.col("CalendarDate").between(F.lit(through.replace(day=1)), F.lit(through)))
     return rows.withColumnRenamed("period", "month").groupBy(*MONTH_GROUP_KEYS).agg(*class_count_aggs())
 
 
@@ -58,6 +68,22 @@ def read_month_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_current(spark, table_dir, MONTH_GROUP_KEYS).select(*MONTH_GROUP_KEYS, *COUNT_FIELDS)
 
 
+def read_club_projection(
+    spark: SparkSession, table_dir: str, through: dt.date, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Who is on track for the club, from the counts up to the day ``through``.
+
+    Departures are carried on evenly to the month's end; the on-time rate is
+    taken to hold.
+    """
+    days = calendar.monthrange(through.year, through.month)[1]
+    enough = F.col("projected_departures") >= rules.min_departures
+    good = F.col("otp") >= rules.min_rate if rules.rate_inclusive else F.col("otp") > rules.min_rate
+    counts = with_otp(read_month_counts(spark, table_dir).drop("early", "late"))
+    counts = counts.withColumn("projected_departures", F.col("departures") * days / through.day)
+    return counts.withColumn("projected_otp", F.col("otp")).withColumn("on_track", enough & good)
+
+
 def _closing(close_after: str) -> Column:
     return F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {close_after}")
 
@@ -71,7 +97,7 @@ def route_hour_counts(
     The deadhead filter applies but, unlike the reports, no calendar-day filter.
     """
     patterns = star.patterns.where(F.col("DeadheadInd") == 0).select("PatternKey")
-    rows = stream.where(F.col(VARIANCE).isNotNull()).join(sized(patterns), "PatternKey", "left_semi")
+    rows = join_dimension(stream.where(F.col(VARIANCE).isNotNull()), patterns, "PatternKey", "left_semi")
     at = F.col("ScheduledDepartTime")
     # Built from its parts, since date_trunc would pass through the session's time zone.
     hour = F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from punctuality.config import DEFAULT_RULES, Rules
 from punctuality.functions.classify import VARIANCE, class_flags
-from punctuality.operators.joins import join_dimension, sized
+from punctuality.operators.joins import join_dimension
 from punctuality.sources.schemas import FACT_SCHEMA
 from punctuality.sources.star import Star
 
@@ -32,7 +32,7 @@ def stream_base_departures(star: Star, stream: DataFrame, rules: Rules = DEFAULT
     )
     rows = join_dimension(stream.where(F.col(VARIANCE).isNotNull()), days, "DateKey", "inner")
     patterns = star.patterns.where(F.col("DeadheadInd") == 0).select("PatternKey")
-    rows = rows.join(sized(patterns), "PatternKey", "left_semi")
+    rows = join_dimension(rows, patterns, "PatternKey", "left_semi")
     return rows.withColumns(class_flags(rules))
 
 
