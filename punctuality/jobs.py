@@ -9,11 +9,13 @@ they use a folder below the shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.config import STRICT_DROP_RULES, job_dir, run_dir
 from punctuality.operators import base
-from punctuality.plans import audits, coverage, exports, history, models, monthly, service, slices, steps, trips
+from punctuality.plans import audits, coverage, exports, history, models, monthly, planning, service, slices, steps, trips
 from punctuality.sources import loading
 from punctuality.sources.star import Star
 from punctuality.streaming import counters, ingest, sinks
@@ -276,6 +278,14 @@ def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return audits.daily_volume_anomalies(star_at(spark, folder), "2023-07-01", "2024-01-01")
 
 
+def operator_double_logon(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.operator_double_logon(star_at(spark, folder))
+
+
+def timepoint_location_check(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.timepoint_location_check(star_at(spark, folder))
+
+
 # Trips and versions ---------------------------------------------------------------
 
 
@@ -357,6 +367,17 @@ def stream_operator_month_counts(spark: SparkSession, folder: str, into: str | N
     return counters.read_month_counts(spark, f"{root}/table")
 
 
+def club_month_to_date_projection(
+    spark: SparkSession, folder: str, through: str = "2023-11-15", into: str | None = None
+) -> DataFrame:
+    root = into or run_dir(spark, "club_month_to_date_projection", folder)
+    day = dt.date.fromisoformat(through)
+    stream = stream_sources.fact_stream(spark, fact_files(folder))
+    counts = counters.operator_month_counts(star_at(spark, folder), stream, through=day)
+    sinks.run_to_end(sinks.update_rows(counts, f"{root}/table", f"{root}/checkpoint"))
+    return counters.read_club_projection(spark, f"{root}/table", day)
+
+
 # Models ----------------------------------------------------------------------------
 
 
@@ -482,6 +503,25 @@ def report_by_period(spark: SparkSession, folder: str, month: str = DEFAULT_MONT
     return steps.operator_report_by_period(star_at(spark, folder), month)
 
 
+# Planning --------------------------------------------------------------------------
+
+
+def otp_change_decomposition(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return planning.otp_change_decomposition(star_at(spark, folder), month)
+
+
+def service_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.service_change_impact(star_at(spark, folder))
+
+
+def schedule_retiming_advice(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.schedule_retiming_advice(star_at(spark, folder))
+
+
+def delay_carryover_between_trips(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.delay_carryover_between_trips(star_at(spark, folder))
+
+
 # Service quality -------------------------------------------------------------------
 
 

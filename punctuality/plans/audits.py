@@ -17,11 +17,13 @@ from punctuality.operators.base import base_departures, days_in
 from punctuality.operators.counts import ratio, regroup
 from punctuality.operators.identity import by_route
 from punctuality.operators.joins import join_dimension
+from punctuality.operators.versions import latest_versions
 from punctuality.plans.coverage import rows_per_day_key
 from punctuality.sources.star import Star
 
 V = "DepartTimeVarianceSecs"
 KEY_DIMENSIONS = ("DateKey", "PatternKey", "RouteKey", "UserKey")
+EARTH_RADIUS_M = 6_371_000
 
 
 def report_periods(star: Star) -> DataFrame:
@@ -191,6 +193,73 @@ def operator_identity_conflicts(star: Star) -> DataFrame:
     )
 
 
+def operator_double_logon(star: Star) -> DataFrame:
+    """Pairs of trips that are credited to one badge at overlapping times.
+
+    A trip spans its first to its last scheduled departure. Spans are filed
+    under every clock hour they touch, and a pair is looked for only in the
+    hour in which its overlap begins, so trips of other hours never meet.
+    """
+    per_key = star.fact.groupBy("UserKey", "TripKey").agg(
+        F.min("ScheduledDepartTime").alias("first_at"), F.max("ScheduledDepartTime").alias("last_at")
+    )
+    users = star.users.select("UserKey", trimmed_badge().alias("logon")).where(F.col("logon") != "")
+    spans = join_dimension(per_key, users, "UserKey", "inner").groupBy("logon", "TripKey")
+    spans = spans.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")).where("first_at < last_at")
+
+    def clock_hour(at: str) -> Column:
+        return F.unix_date(F.to_date(at)) * 24 + F.hour(at)
+
+    filed = spans.withColumn("hour", F.explode(F.sequence(clock_hour("first_at"), clock_hour("last_at"))))
+    one, other = filed.alias("one"), filed.alias("other")
+    begin = F.greatest("one.first_at", "other.first_at")
+    end = F.least("one.last_at", "other.last_at")
+    return (
+        one.join(other, (F.col("one.logon") == F.col("other.logon")) & (F.col("one.hour") == F.col("other.hour")) & (F.col("one.TripKey") < F.col("other.TripKey")))
+        .select(
+            F.col("one.logon").alias("logon"),
+            F.col("one.TripKey").alias("trip_1"),
+            F.col("other.TripKey").alias("trip_2"),
+            begin.alias("overlap_start"),
+            end.alias("overlap_end"),
+            F.col("one.hour").alias("hour"),
+        )
+        .where((F.col("overlap_start") < F.col("overlap_end")) & (F.col("hour") == clock_hour("overlap_start")))
+        .drop("hour")
+    )
+
+
+def timepoint_location_check(star: Star) -> DataFrame:
+    """How far each timepoint's stated location lies from the mean of the recorded vehicle positions.
+
+    Every departure counts once, at its latest version. Its positions are
+    added up before the shuffle, which so moves no coordinate lists. Pieces of
+    a list that aren't two decimal numbers are ignored.
+    """
+    number = r"[+-]?(?:\d+\.?\d*|\.\d+)"
+    pieces = F.filter(F.split("CoordinateList", ","), lambda p: p.rlike(rf"^\s*{number}\s+{number}\s*$"))
+    pairs = F.transform(pieces, lambda p: F.split(F.regexp_replace(p, r"^\s+|\s+$", ""), r"\s+"))
+
+    def total(i: int) -> Column:
+        return F.aggregate("pairs", F.lit(0.0), lambda sum_, pair: sum_ + pair[i].cast("double"))
+
+    read = star.fact.select("DepartureId", "LoadedAt", "TimepointGeom", pairs.alias("pairs")).select(
+        "DepartureId", "LoadedAt", "TimepointGeom", F.size("pairs").alias("n"), total(0).alias("lon"), total(1).alias("lat")
+    )
+    point = rf"^POINT \(({number}) ({number})\)$"
+    latest = latest_versions(read, ["DepartureId"]).where((F.col("n") > 0) & F.col("TimepointGeom").rlike(point))
+    means = latest.groupBy("TimepointGeom").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.sum("n").alias("positions"),
+        (F.sum("lon") / F.sum("n")).alias("mean_lon"),
+        (F.sum("lat") / F.sum("n")).alias("mean_lat"),
+    )
+    lon, lat = (F.regexp_extract("TimepointGeom", point, i).cast("double") for i in (1, 2))
+    half_lat, half_lon = F.radians(F.col("mean_lat") - lat) / 2, F.radians(F.col("mean_lon") - lon) / 2
+    chord = F.pow(F.sin(half_lat), 2) + F.cos(F.radians(lat)) * F.cos(F.radians("mean_lat")) * F.pow(F.sin(half_lon), 2)
+    return means.withColumn("offset_m", 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(chord))))
+
+
 def route_key_versions(star: Star) -> DataFrame:
     """Routes with several route records and each record's fact rows per month."""
     numbers = (

@@ -21,6 +21,8 @@ ORDERED = {
     "sort_operators",
     "sort_routes",
 }
+# A distance in metres magnifies the last digit of the mean positions in degrees.
+TOLERANCE = {"timepoint_location_check": 1e-7}
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
@@ -34,4 +36,4 @@ def test_report_matches_sql(spark, folder, report):
     df = job(spark, folder)
     names, want = duck_rows(duckdb_over(folder), reference_sql(report))
     assert df.columns == names
-    assert_same_rows(spark_rows(df), want, ordered=report in ORDERED)
+    assert_same_rows(spark_rows(df), want, ordered=report in ORDERED, tol=TOLERANCE.get(report, 1e-9))
