@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,12 +32,22 @@ BLOCK_TAGS = frozenset(
     " h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
 #: Parts that hold no article text, whatever they say.
-OUTSIDE_TAGS = frozenset("aside button dialog fieldset footer form head header menu nav select".split())
-OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|legal|masthead|menu|modal|nav|navbar|navigation"
-    r"|newsletter|notice|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+OUTSIDE_TAGS = frozenset("aside button dialog fieldset footer head header menu nav select".split())
+#: Elements that hold the article itself, whatever their names say.
+HOLDERS = frozenset("html body main article form".split())
+#: A class or id names a side part if it has one of the first words and, besides them, only words of the second list:
+#: "site-footer" does, "has-sidebar" and "category-legal" say something about the article.
+SIDE = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|legal|masthead|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)"
 )
+BESIDE = (
+    r"(?:site|page|main|global|header|sub|top|bottom|left|right|primary|secondary|mobile|desktop|container|wrapper|wrap|inner|outer|box|block|area|section|bar|slot|unit"
+    r"|lists?|items?|links?|icons?|buttons?|posts?|articles?|stories|content|text|title|message|overlay|signup|form|media|thread|respond|[0-9x]+)"
+)
+#: "right-sidebar" can also name a page that has its sidebar there.
+LAYOUT = r"(?:(?:left|right)[_-]sidebar|sidebar[_-](?:left|right))"
+OUTSIDE_NAMES = re.compile(rf"(?<!\S)(?!{LAYOUT}(?!\S))(?:{BESIDE}[_-]+)*{SIDE}(?:[_-]+(?:{SIDE}|{BESIDE}))*(?!\S)", re.I)
 #: Elements whose content is no markup, and those that never have an end tag.
 HIDDEN = "script|style|noscript|template|textarea|iframe|svg|title"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -55,21 +66,27 @@ class Block:
     linked: int
     outside: bool
     part: int  # the innermost article or main element, 0 outside any
+    form: int  # the form that it lies in, 0 outside any
 
 
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page that have text, in page order."""
+    """The blocks of a page that have text, in page order.
+
+    A form is a side part, unless it holds most of the page's other text or an
+    article: then it is wrapped around the page.
+    """
     found: list[Block] = []
-    open_tags: list[tuple[str, bool, int]] = []  # name, outside, part
+    open_tags: list[tuple[str, bool, int, int]] = []  # name, outside, part, form
     text: list[str] = []
-    linked = parts = links = 0
+    linked = parts = links = forms = 0
+    around: set[int] = set()
 
     def flush() -> None:
         nonlocal linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            _, outside, part = open_tags[-1] if open_tags else ("", False, 0)
-            found.append(Block(joined, linked, outside, part))
+            _, outside, part, form = open_tags[-1] if open_tags else ("", False, 0, 0)
+            found.append(Block(joined, linked, outside, part, form))
         text.clear()
         linked = 0
 
@@ -94,15 +111,26 @@ def blocks(page: str) -> list[Block]:
         elif name in BLOCK_TAGS and name not in VOID:
             if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                 open_tags.pop()
-            _, outside, part = open_tags[-1] if open_tags else ("", False, 0)
+            _, outside, part, form = open_tags[-1] if open_tags else ("", False, 0, 0)
             named = " ".join(filter(None, (value for m in NAMES.finditer(piece[4]) for value in m.groups())))
             in_article = part and name == "header"  # an article's own header has its title
-            outside = outside or name in OUTSIDE_TAGS and not in_article or bool(named and OUTSIDE_NAMES.search(named))
+            outside = outside or name in OUTSIDE_TAGS and not in_article or name not in HOLDERS and bool(named and OUTSIDE_NAMES.search(named))
             if name == "main" or name == "article" and not outside:
                 parts += 1
                 part = parts
-            open_tags.append((name, outside, part))
+                around.add(form)
+            if name == "form" and not form:
+                forms += 1
+                form = forms
+            open_tags.append((name, outside, part, form))
     flush()
+    if forms:
+        sizes = Counter()
+        for block in found:
+            sizes[block.form] += 0 if block.outside else len(block.text)
+        for block in found:
+            inside = block.form and block.form not in around and 2 * sizes[block.form] <= sizes.total()
+            block.outside = block.outside or bool(inside)
     return found
 
 
