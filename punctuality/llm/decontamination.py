@@ -1,9 +1,11 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
 1. **Templates.** Numbers, names and units become typed placeholders. A name is
-   a capitalised word inside a sentence, a unit a known one after a number.
+   a capitalised word, but for words such as "The" or "How" that often begin a
+   sentence; a unit is a known one after a number.
 2. **Windows.** Every five words of a template are hashed; the windows of all
-   documents are joined to those of the benchmark.
+   documents are joined to those of the benchmark. A shorter item is one window,
+   which is looked for among all windows of its length.
 3. **Slots.** Windows at the same distance from their item belong to one
    occurrence. There, one value of the item must stand for one value of the
    document: "3 apples and 3 pears" is found as "5 apples and 5 pears", not as
@@ -14,7 +16,7 @@ An item counts as contained when such occurrences hold ``share`` of its windows.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,12 @@ UNITS = (
     "mm|cm|m|km|in|inch|inches|ft|feet|foot|yards?|miles?|mg|g|kg|grams?|tons?|lbs?|pounds?|oz|ounces?|ml|l|lit(?:er|re)s?|gallons?"
     "|seconds?|minutes?|hours?|days?|weeks?|months?|years?|mph|kmh|percent|dollars?|euros?|cents?|degrees?|watts?|volts?|joules?"
 )
+#: Capitalised words that are no names.
+NO_NAMES = (
+    "A|About|After|All|Also|Although|An|And|Any|Are|As|At|Because|Before|Both|But|By|Can|Could|Did|Do|Does|During|Each|Every|Find|For|From|Given|Had|Has|Have"
+    "|He|Her|Here|His|How|However|I|If|In|Is|It|Its|Let|Many|More|Most|My|No|Not|Now|Of|On|Once|One|Or|Our|She|Should|Since|So|Some|Such|Than|That|The|Their"
+    "|Then|There|These|They|This|Those|To|Under|Until|Was|We|Were|What|When|Where|Which|While|Who|Whose|Why|Will|With|Would|You|Your"
+)
 #: What lies between words, but for a single blank.
 GAPS = r" ?[\x00\x04-\x1F\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F][\x00\x04-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*| {2,}"
 
@@ -37,24 +45,49 @@ def _marked(text: Column) -> Column:
     steps = [
         (rf"([0-9]) ?({UNITS})(?![\p{{L}}0-9])", f"$1 {UNIT}$2"),
         (r"[0-9]+", f" {NUMBER}$0 "),
-        (r"\p{Lu}(?<=[\p{Ll},;:] .)\p{L}*", f"{NAME}$0"),
+        (rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{NO_NAMES})(?!\p{{L}}))\p{{L}}+", f"{NAME}$0"),
         (GAPS, " "),
     ]
     clean = F.when(used, F.regexp_replace(text, "[\x01-\x03]", " ")).otherwise(text)
     return F.trim(F.lower(reduce(lambda t, step: F.regexp_replace(t, *map(F.lit, step)), steps, clean)))
 
 
-def _windows(table: DataFrame, keys: list[str], words: int) -> DataFrame:
-    """``keys, place, values, window``: every ``words`` words, and the hash of their template.
+def _windows(marked: DataFrame, words: int, bare: bool = True) -> DataFrame:
+    """The columns but ``marked``, and ``place, values, window``: every ``words`` words, and the hash of their template.
 
-    A text with fewer words is one window.
+    Without ``bare``, windows that have only numbers, names and units keep these.
     """
     # Each match takes one word and looks ahead for the window that starts there; the last words have none.
-    ahead = rf"[^ ]++(?: [^ ]++){{{words - 1}}}|^[^ ]++(?: [^ ]++){{0,{max(0, words - 2)}}}$"
-    every = F.regexp_extract_all(_marked(F.col("text")), F.lit(rf"(?:(?=({ahead}))|)[^ ]++ ?"), F.lit(1))
-    found = table.select(*keys, F.posexplode(every).alias("place", "values")).where(F.col("values") != "")
-    template = F.when(F.col("values").rlike("[\x01-\x03]"), F.regexp_replace("values", "([\x01-\x03])[^ ]+", "$1"))
-    return found.withColumn("window", F.xxhash64(F.coalesce(template, F.col("values"))))
+    ahead = rf"[^ ]++(?: [^ ]++){{{words - 1}}}"
+    every = F.regexp_extract_all("marked", F.lit(rf"(?:(?=({ahead}))|)[^ ]++ ?"), F.lit(1))
+    keys = [name for name in marked.columns if name != "marked"]
+    found = marked.select(*keys, F.posexplode(every).alias("place", "values")).where(F.col("values") != "")
+    return found.withColumn("window", _template(F.col("values"), bare))
+
+
+def _template(values: Column, bare: bool) -> Column:
+    typed = values.rlike("[\x01-\x03]" if bare else "[\x01-\x03].* [^\x01-\x03]|^[^\x01-\x03].*[\x01-\x03]")
+    return F.xxhash64(F.coalesce(F.when(typed, F.regexp_replace(values, "([\x01-\x03])[^ ]+", "$1")), values))
+
+
+def _also_replaced(pattern: Column, value: Column) -> Column:
+    return F.array(value, F.regexp_replace(value, pattern, F.lit("$1")))
+
+
+def _item_windows(marked: DataFrame, words: int, bare: bool = True) -> DataFrame:
+    """``item_id, item_place, counted, item_values, window``: an item's windows, with each of its names also as a plain word.
+
+    A word that begins a sentence in one text can stand in lower case in
+    another. All readings of a window count as one, by ``counted``.
+    """
+    readings = F.array("values")
+    for i in range(words):
+        named = F.lit(rf"^((?:[^ ]+ ){{{i}}}){NAME}")
+        both = F.transform(readings, partial(_also_replaced, named))
+        readings = F.array_distinct(F.flatten(both))
+    columns = ["item_id", F.col("place").alias("item_place"), F.col("window").alias("counted"), F.explode(readings).alias("item_values")]
+    found = _windows(marked, words, bare).select(*columns)
+    return found.withColumn("window", _template(F.col("item_values"), bare))
 
 
 def contained_items(
@@ -71,17 +104,22 @@ def contained_items(
     was found; clean documents have no row. ``same_values`` tells a verbatim
     copy from one with other numbers, names or units. ``text_key`` tells apart
     rows that share a doc_id. Null and empty texts hold nothing. An item with
-    fewer than ``words`` words is found only as a whole document. Columns other
-    than doc_id, item_id and text are not read.
+    fewer than ``words`` words is found wherever they stand in a row; if it has
+    only numbers, names and units, then only with its own. Columns other than
+    doc_id, item_id and text are not read.
 
     The benchmark's windows are sent to all executors if there are at most
     ``broadcast_rows``, else both sides are shuffled by window.
     """
-    items = _windows(benchmark.select("item_id", "text").distinct(), ["item_id"], words)
-    items = kept(items.select("item_id", F.col("place").alias("item_place"), "window", F.col("values").alias("item_values")), "benchmark")
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
+    marked = benchmark.select("item_id", _marked(F.col("text")).alias("marked")).where("marked != ''").distinct()
+    length = F.size(F.split("marked", " "))
+    short = sorted(row[0] for row in marked.where(length < words).select(length).distinct().collect())
+    items = reduce(DataFrame.unionByName, [_item_windows(marked.where(length == n), n, bare=False) for n in short], _item_windows(marked, words))
+    items = kept(items, "benchmark")
+    sizes = items.groupBy("item_id").agg(F.countDistinct("counted").alias("windows"))
     text_key = F.xxhash64("text").alias("text_key")
-    texts = _windows(documents.select("doc_id", text_key, "text"), ["doc_id", "text_key"], words)
+    texts = documents.select("doc_id", text_key, _marked(F.col("text")).alias("marked"))
+    texts = reduce(DataFrame.unionByName, [_windows(texts, n, bare=False) for n in short], _windows(texts, words))
     hits = texts.join(F.broadcast(items) if items.count() <= broadcast_rows else items, "window")
 
     # The templates are equal, so both sides have their marks in the same places.
@@ -91,7 +129,7 @@ def contained_items(
     found = (
         hits.withColumn("pairs", pairs)
         .groupBy(*occurrence)
-        .agg(F.collect_set("window").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+        .agg(F.collect_set("counted").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
         .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.of"))))
         .withColumn("same", ~F.exists("pairs", lambda p: p["of"] != p["now"]))
     )
