@@ -3,7 +3,8 @@
 1. **Targets.** Weights share the wished number of words between the sources.
    No source gives more than ``most`` times what it has; what it can't give
    goes to the others by weight.
-2. **Quotas.** Documents are dealt into shards. In each shard the wished words
+2. **Quotas.** Documents are dealt into shards, those of a small source into
+   few, so that each holds many blocks of it. In each shard the wished words
    are cut into equal blocks, and the blocks go to the sources one by one, each
    to the source with the highest quotient votes / (2 * blocks so far + 1).
 3. **Selection.** A source's documents in a shard stand in a seeded order, as
@@ -26,6 +27,10 @@ from pyspark.sql import functions as F
 from punctuality.llm.tables import count_words, kept
 
 
+#: Blocks that a source should get in each of its shards, so that rounding to whole blocks hardly matters.
+MANY_BLOCKS = 100
+
+
 def source_targets(sources: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """Add ``target`` to rows of (source, source_size).
 
@@ -115,15 +120,23 @@ def mix_sources(
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, most).withColumnRenamed("source", "of")
     shards = F.greatest(F.lit(1), F.ceil(F.col("all_words") / shard_words)).cast("long")
+    # As many shards as have many blocks of the source, but no more of its words in one than a shard has.
+    enough = F.greatest(F.floor(F.col("target") / (block_words * MANY_BLOCKS)), F.ceil(F.col("source_size") / shard_words), F.lit(1))
+    own_shards = F.least(shards, enough).cast("long")
     dealt = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "text_key"))
-        .withColumn("shard", F.pmod(F.xxhash64("order"), shards))
-        .select("doc_id", "source", "text_key", "size", "source_size", "target", "order", "shard")
-    )
-    votes = dealt.groupBy("shard", "source").agg(
-        F.coalesce(F.try_divide(F.sum("size") * F.first("target"), F.first("source_size")), F.lit(0.0)).alias("votes")
+        .withColumn("own_shards", own_shards)
+        .withColumn("turn", F.pmod(F.xxhash64("order"), F.col("own_shards")))
+        .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "source") % shards + F.col("turn"), shards))
+        .select("doc_id", "source", "text_key", "size", "source_size", "target", "order", "shard", "own_shards", "turn")
     )
+    # A large source of which little is wanted gets whole blocks in some of its shards, as its even share of each would round to nothing.
+    even = F.first("target") / F.first("own_shards") / block_words
+    in_turn = block_words * (F.floor((F.first("turn") + 1) * even + 1e-9) - F.floor(F.first("turn") * even + 1e-9))
+    by_size = F.try_divide(F.sum("size") * F.first("target"), F.first("source_size"))
+    thin = (F.first("own_shards") > 1) & (even < MANY_BLOCKS / 2)
+    votes = dealt.groupBy("shard", "source").agg(F.coalesce(F.when(thin, in_turn.cast("double")).otherwise(by_size), F.lit(0.0)).alias("votes"))
     quotas = apportion(votes, block_words).select(F.col("shard").alias("in_shard"), F.col("source").alias("of"), "blocks")
 
     row = Window.partitionBy("shard", "source")
