@@ -78,6 +78,46 @@ PLAIN = [
     ("reserved", "reserved", "(?:all|some) rights reserved"),
 ]
 
+#: What can stand between a name and its version, as in "GPLv2", "GPL v2" and "GPL 2".
+NUMBERED = "(?: version| v|v)? ?"
+#: A license named in an SPDX header, also after others: "MIT OR Apache-2.0".
+SPDX = "(?:(?<=spdx license identifier )|(?<=spdx license identifier [0-9a-z ]{1,60} (?:or|and) ))"
+#: Short names: label, keyword, words, and whether they name a license wherever they stand.
+#: The others, such as "MIT" or "EPL 2-0", do so only in an SPDX header or after a granting phrase.
+SHORT = [
+    ("mit", "mit", "mit(?: 0)?", False),
+    ("isc", "isc", "isc", False),
+    ("zlib", "zlib", "zlib", False),
+    ("unlicense", "unlicense", "(?:the )?unlicense", True),
+    ("bsd", "bsd", "(?:bsd [1-4] clause(?: clear| patent)?|[2-4] clause bsd)", True),
+    ("bsd", "bsd", "(?:0|new |simplified |modified )?bsd", False),
+    ("apache-2.0", "apache", f"apache{NUMBERED}2 0", True),
+    ("apache-2.0", "apache", f"apache{NUMBERED}2", False),
+    ("apache-1.1", "apache", "apache 1 1", False),
+    ("apache-1.0", "apache", "apache 1 0", False),
+    ("mpl-2.0", "mpl", f"mpl{NUMBERED}2(?: 0)?", True),
+    ("mpl-1.1", "mpl", f"mpl{NUMBERED}1 1", True),
+    ("mpl-1.0", "mpl", f"mpl{NUMBERED}1 0", True),
+    ("epl-2.0", "epl", f"epl{NUMBERED}2 0", False),
+    ("epl-1.0", "epl", f"epl{NUMBERED}1 0", False),
+    ("eupl-1.2", "eupl", f"eupl{NUMBERED}1 2", True),
+    ("eupl-1.1", "eupl", f"eupl{NUMBERED}1 1", True),
+    ("gfdl-1.3", "gfdl", f"gfdl{NUMBERED}1 3", True),
+    ("gfdl-1.2", "gfdl", f"gfdl{NUMBERED}1 2", True),
+    ("artistic-2.0", "artistic", "artistic 2 0", True),
+    ("artistic-1.0", "artistic", "artistic 1 0", False),
+    ("bsl-1.0", "bsl", "bsl 1 0", True),
+    ("busl-1.1", "busl", "busl 1 1", True),
+    ("osl-3.0", "osl", f"osl{NUMBERED}3 0", False),
+    ("afl-3.0", "afl", f"afl{NUMBERED}3 0", False),
+    ("zpl-2.1", "zpl", "zpl 2 1", True),
+    ("lppl-1.3", "lppl", "lppl 1 3c?", True),
+    ("odbl-1.0", "odbl", f"odbl{NUMBERED}1 0", True),
+    ("ofl-1.1", "ofl", f"ofl{NUMBERED}1 1", True),
+]
+#: Keywords that stand in many common words, so a text must have them as words of their own.
+ALONE = ["cc", "mit", "isc", "mpl", "epl", "bsl", "busl", "osl", "afl", "zpl", "ofl"]
+
 
 class Rule(NamedTuple):
     label: str
@@ -87,12 +127,12 @@ class Rule(NamedTuple):
 
 
 def signature_rules() -> list[Rule]:
-    """All rules: each family's versions, granted and named, then bare names and notices."""
+    """All rules: each family's versions, granted and named, then short names, bare names and notices."""
     rules = []
     for label, keyword, name, versions in FAMILIES:
         for version in versions:
             numbered = f"{label}-{version.replace(' ', '.')}"
-            pattern = f"{name}(?: version| v)? {version}"
+            pattern = f"{name}{NUMBERED}{version}"
             rules.append(Rule(numbered, GRANTED, keyword, f"{GRANT} {pattern}"))
             rules.append(Rule(numbered, VERSIONED, keyword, pattern))
         rules.append(Rule(label, NAMED, keyword, name))
@@ -104,6 +144,10 @@ def signature_rules() -> list[Rule]:
                 pattern = f"{name}(?: license)?(?: version)? {version}"
                 rules.append(Rule(f"{label}-{version.replace(' ', '.')}", VERSIONED, keyword, pattern))
             rules.append(Rule(label, NAMED, keyword, name))
+    for label, keyword, words, anywhere in SHORT:
+        rules.append(Rule(label, GRANTED, keyword, f"(?:{GRANT} |{SPDX}){words}"))
+        if anywhere:
+            rules.append(Rule(label, VERSIONED, keyword, words))
     return rules + [Rule(label, NAMED, keyword, words) for label, keyword, words in PLAIN]
 
 
@@ -160,8 +204,8 @@ def scan_licenses(documents: DataFrame, base: Mapping[str, str] = BASE_PHRASES,
     phrases = [Rule(label, 0, max(phrase.split(), key=len), phrase) for phrase, label in base.items()]
     text = F.coalesce(F.col("text"), F.lit(""))
     small = F.lower(text)
-    alone = F.contains(small, F.lit("cc")) & text.rlike("(?<![0-9A-Za-z])[cC][cC](?![0-9A-Za-z])")
-    keywords = sorted({rule.keyword for rule in [*rules, *phrases]} - {"cc"})
+    alone = small.rlike(rf"(?:{'|'.join(ALONE)})(?=v?[0-9]|[^0-9a-z]|$)(?<![0-9a-z](?:{'|'.join(ALONE)}))")
+    keywords = sorted({rule.keyword for rule in [*rules, *phrases]} - set(ALONE))
     gate = reduce(lambda a, b: a | b, [F.contains(small, F.lit(word)) for word in keywords if not _covered(word, keywords)], alone)
     counted = kept(
         documents.select("doc_id", count_runs(text, WORD, GAP).alias("n_words"), F.when(gate, text).alias("text")).withColumn(
