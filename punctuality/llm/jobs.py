@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctuality.llm.decontamination import contained_items
+from punctuality.llm.importance import resample
 from punctuality.llm.labels import in_fold, labelled_texts
 from punctuality.llm.language_model import score_texts
 from punctuality.llm.licenses import scan_licenses
@@ -19,13 +20,17 @@ from punctuality.llm.neighbours import nearest_vectors
 from punctuality.llm.pages import extract_pages
 from punctuality.llm.quality import fit_quality, score_quality
 from punctuality.llm.repeated_passages import remove_repeats
-from punctuality.llm.tables import load
+from punctuality.llm.tables import kept, load
 from punctuality.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from punctuality.llm.url_filters import judge_urls
+from punctuality.llm.vector_codes import codebook_digest, compress_vectors
 
 #: Labelled documents of each label that a classifier is fitted on, at most.
 QUALITY_ROWS, TOXICITY_ROWS = 6000, 4000
 #: Documents from this probability on count as toxic.
 TOXIC_FROM = 0.3
+#: Hosts and beginnings of paths whose pages are blocked or allowed.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +99,23 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold("doc_id", 7, 2)
     scored = score_texts(load(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is blocked or allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(load(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A random draw of 5% of the documents, by how much their words resemble the benchmark's."""
+    return resample(load(spark, folder, "documents"), load(spark, folder, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in four bytes, with its error and that of all vectors with its label."""
+    coded, books = compress_vectors(load(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    coded = kept(coded.select("vec_id", "label", "code", "error"), "vector-codes")
+    by_label = coded.groupBy(F.struct("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    joined = coded.withColumn("of", F.struct("label")).join(by_label, "of")
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))
