@@ -142,7 +142,7 @@ def _moved(rows: DataFrame, books: np.ndarray) -> np.ndarray:
 
 
 def compress_vectors(vectors: DataFrame, scale: int = 1024, rounds: int = ROUNDS) -> tuple[DataFrame, np.ndarray]:
-    """The vectors with ``code`` and ``error``, and the codebooks by part, entry and position.
+    """All columns but ``embedding`` with ``code`` and ``error``, and the codebooks by part, entry and position.
 
     Components are multiplied by ``scale`` and rounded down. ``code`` has two
     hex digits for each part's entry and ``error`` the squared distance to the
@@ -159,8 +159,8 @@ def compress_vectors(vectors: DataFrame, scale: int = 1024, rounds: int = ROUNDS
         usable &= ~F.exists(value, fault)
     whole = F.transform(value, lambda x: F.greatest(F.least(F.floor(x.cast("double") * scale), F.lit(LARGEST)), F.lit(-LARGEST)).cast("int"))
     rows = vectors.drop("code", "error").where(F.coalesce(usable, F.lit(False)))
-    names = rows.columns
-    rows = rows.select(F.struct(*names).alias("row"), whole.alias("whole"))
+    others = F.struct(*(name for name in rows.columns if name != "embedding")).alias("row")
+    rows = rows.select(others, whole.alias("whole"))
     first = [r.whole for r in rows.orderBy(F.asc_nulls_last("row.vec_id"), "whole").select("whole").limit(ENTRIES).collect()]
     size = len(first[0]) if first else PARTS
     width = -(-size // PARTS)
