@@ -4,7 +4,8 @@
    a capitalised word, but for words such as "The" or "How" that often begin a
    sentence; a unit is a known one after a number.
 2. **Windows.** Every five words of a template are hashed; the windows of all
-   documents are joined to those of the benchmark. A shorter item is one window,
+   documents are joined to those of the benchmark. A window without any plain
+   word keeps its values, so five numbers are found only as themselves. A shorter item is one window,
    which is looked for among all windows of its length.
 3. **Slots.** Windows at the same distance from their item belong to one
    occurrence. There, one value of the item must stand for one value of the
@@ -52,21 +53,18 @@ def _marked(text: Column) -> Column:
     return F.trim(F.lower(reduce(lambda t, step: F.regexp_replace(t, *map(F.lit, step)), steps, clean)))
 
 
-def _windows(marked: DataFrame, words: int, bare: bool = True) -> DataFrame:
-    """The columns but ``marked``, and ``place, values, window``: every ``words`` words, and the hash of their template.
-
-    Without ``bare``, windows that have only numbers, names and units keep these.
-    """
+def _windows(marked: DataFrame, words: int) -> DataFrame:
+    """The columns but ``marked``, and ``place, values, window``: every ``words`` words, and the hash of their template."""
     # Each match takes one word and looks ahead for the window that starts there; the last words have none.
     ahead = rf"[^ ]++(?: [^ ]++){{{words - 1}}}"
     every = F.regexp_extract_all("marked", F.lit(rf"(?:(?=({ahead}))|)[^ ]++ ?"), F.lit(1))
     keys = [name for name in marked.columns if name != "marked"]
     found = marked.select(*keys, F.posexplode(every).alias("place", "values")).where(F.col("values") != "")
-    return found.withColumn("window", _template(F.col("values"), bare))
+    return found.withColumn("window", _template(F.col("values")))
 
 
-def _template(values: Column, bare: bool) -> Column:
-    typed = values.rlike("[\x01-\x03]" if bare else "[\x01-\x03].* [^\x01-\x03]|^[^\x01-\x03].*[\x01-\x03]")
+def _template(values: Column) -> Column:
+    typed = values.rlike("[\x01-\x03].* [^\x01-\x03]|^[^\x01-\x03].*[\x01-\x03]")
     return F.xxhash64(F.coalesce(F.when(typed, F.regexp_replace(values, "([\x01-\x03])[^ ]+", "$1")), values))
 
 
@@ -74,7 +72,7 @@ def _also_replaced(pattern: Column, value: Column) -> Column:
     return F.array(value, F.regexp_replace(value, pattern, F.lit("$1")))
 
 
-def _item_windows(marked: DataFrame, words: int, bare: bool = True) -> DataFrame:
+def _item_windows(marked: DataFrame, words: int) -> DataFrame:
     """``item_id, item_place, counted, item_values, window``: an item's windows, with each of its names also as a plain word.
 
     A word that begins a sentence in one text can stand in lower case in
@@ -86,8 +84,8 @@ def _item_windows(marked: DataFrame, words: int, bare: bool = True) -> DataFrame
         both = F.transform(readings, partial(_also_replaced, named))
         readings = F.array_distinct(F.flatten(both))
     columns = ["item_id", F.col("place").alias("item_place"), F.col("window").alias("counted"), F.explode(readings).alias("item_values")]
-    found = _windows(marked, words, bare).select(*columns)
-    return found.withColumn("window", _template(F.col("item_values"), bare))
+    found = _windows(marked, words).select(*columns)
+    return found.withColumn("window", _template(F.col("item_values")))
 
 
 def contained_items(
@@ -114,12 +112,12 @@ def contained_items(
     marked = benchmark.select("item_id", _marked(F.col("text")).alias("marked")).where("marked != ''").distinct()
     length = F.size(F.split("marked", " "))
     short = sorted(row[0] for row in marked.where(length < words).select(length).distinct().collect())
-    items = reduce(DataFrame.unionByName, [_item_windows(marked.where(length == n), n, bare=False) for n in short], _item_windows(marked, words))
+    items = reduce(DataFrame.unionByName, [_item_windows(marked.where(length == n), n) for n in short], _item_windows(marked, words))
     items = kept(items, "benchmark")
     sizes = items.groupBy("item_id").agg(F.countDistinct("counted").alias("windows"))
     text_key = F.xxhash64("text").alias("text_key")
     texts = documents.select("doc_id", text_key, _marked(F.col("text")).alias("marked"))
-    texts = reduce(DataFrame.unionByName, [_windows(texts, n, bare=False) for n in short], _windows(texts, words))
+    texts = reduce(DataFrame.unionByName, [_windows(texts, n) for n in short], _windows(texts, words))
     hits = texts.join(F.broadcast(items) if items.count() <= broadcast_rows else items, "window")
 
     # The templates are equal, so both sides have their marks in the same places.

@@ -25,8 +25,8 @@ from punctuality.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from punctuality.llm.url_filters import judge_urls
 from punctuality.llm.vector_codes import codebook_digest, compress_vectors
 
-#: Labelled documents of each label that a classifier is fitted on, at most.
-QUALITY_ROWS, TOXICITY_ROWS = 6000, 4000
+#: Labelled documents that a classifier is fitted on, at most.
+QUALITY_ROWS, TOXICITY_ROWS = 12_000, 8000
 #: Documents from this probability on count as toxic.
 TOXIC_FROM = 0.3
 #: Hosts and beginnings of paths whose pages are blocked or allowed.

@@ -30,8 +30,8 @@ from punctuality.llm.words import mixed, word_hashes
 
 #: Signs of words; the sign after them stands for a text's end.
 SIGNS = 1024
-#: Tokens of a block, at least.
-BLOCK = 1 << 19
+#: Tokens of a block, at least. In larger blocks a word is listed less often.
+BLOCK = 1 << 20
 #: Longest sequence in training; longer texts are trained on in pieces, and scored as a whole.
 PIECE = 512
 

@@ -11,12 +11,13 @@
    no group outgrows a task however many near copies a text has.
 4. **Components** of these links are the groups of near duplicates.
 
-Two sets of similarity s share a band with probability 1 - (1 - s^6)^24. That
-is 0.99999 at 0.85.
+Two sets of similarity s share one of n bands with probability 1 - (1 - s^6)^n.
+There are as many bands as it takes to miss one pair in 100,000 at the wanted similarity.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,16 +29,21 @@ from punctuality.llm.components import components
 from punctuality.llm.tables import kept, widened
 from punctuality.llm.words import FACTORS, mixed, shingle_sets
 
-BANDS, VALUES = 24, 6
+#: Values of a band, and how likely a pair just similar enough may be missed.
+VALUES, MISSED = 6, 1e-5
 #: Texts of a block; a group holds one or two blocks.
 BLOCK = 256
 #: Shingles that are hashed at once.
 SLICE = 1 << 14
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The minimum and the maximum of the shingles under each of BANDS * VALUES / 2 permutations."""
-    n = BANDS * VALUES // 2
+def band_count(percent: int) -> int:
+    """Bands that a signature needs to find sets of that similarity."""
+    return max(1, round(math.log(MISSED) / math.log(1 - min(percent, 99) ** VALUES / 100**VALUES)))
+
+
+def signature(shingles: np.ndarray, n: int) -> np.ndarray:
+    """The minimum and the maximum of the shingles under each of ``n`` permutations."""
     low, high = np.full(n, np.iinfo(np.uint64).max), np.zeros(n, np.uint64)
     for i in range(0, len(shingles), SLICE):
         values = shingles[i : i + SLICE] * FACTORS[:n, None]
@@ -45,12 +51,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.stack([low, high], axis=1).ravel()
 
 
-def _bands(shingles: np.ndarray) -> np.ndarray:
-    rows = signature(shingles).reshape(BANDS, VALUES)
-    return mixed((mixed(rows) * FACTORS[:VALUES]).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+def _bands(shingles: np.ndarray, bands: int) -> np.ndarray:
+    rows = signature(shingles, bands * VALUES // 2).reshape(bands, VALUES)
+    return mixed((mixed(rows) * FACTORS[:VALUES]).sum(axis=1) + np.arange(bands, dtype=np.uint64)).view(np.int64)
 
 
-def _signed(documents: DataFrame, words: int) -> DataFrame:
+def _signed(documents: DataFrame, words: int, n_bands: int) -> DataFrame:
     """``doc_id, text_key, n_shingles, set_key, bands``; the last two are null for documents without words."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +65,7 @@ def _signed(documents: DataFrame, words: int) -> DataFrame:
             for shingles in shingle_sets(batch["text"], words):
                 sizes.append(len(shingles))
                 keys.append(int(mixed(shingles * FACTORS[1] + np.uint64(1)).sum().view(np.int64)) if len(shingles) else None)
-                bands.append(_bands(shingles) if len(shingles) else None)
+                bands.append(_bands(shingles, n_bands) if len(shingles) else None)
             columns = [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "set_key", "bands"])
 
@@ -116,7 +122,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     ``text_key`` tells apart rows that share a doc_id. A null text and one
     without words have no shingles and no links. Other columns are not read.
     """
-    signed = kept(_signed(documents, words), "signatures")
+    signed = kept(_signed(documents, words, band_count(percent)), "signatures")
     sets = kept(
         signed.where(F.col("set_key").isNotNull())
         .groupBy("set_key")

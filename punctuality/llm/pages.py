@@ -2,7 +2,8 @@
 
 A page is cut into blocks at the tags that start a new line. The first pass
 labels a block by its stop words, length and links: text with many stop words is
-content, a block made of links is not. What lies in a menu, footer, form or
+content, a block made of links is not. On a page in a language whose stop words
+aren't known, length and links alone decide. What lies in a menu, footer, form or
 advert is never content. Short blocks stay undecided; in the second pass they
 take the label of the nearest decided block of their part of the page.
 """
@@ -134,22 +135,34 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
-def _first_pass(block: Block) -> bool | None:
+def _stop_words(block: Block) -> tuple[int, int]:
+    """How many stop words and how many words a block has."""
+    words = block.text.lower().split()
+    return sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words), len(words)
+
+
+def _first_pass(block: Block, by_length: bool) -> bool | None:
     if block.outside or block.linked > MOST_LINKED * len(block.text):
         return False
-    words = block.text.lower().split()
-    stops = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-    if len(block.text) >= LONG and stops >= (SOME_STOPS if block.part else MANY_STOPS):
+    if len(block.text) < LONG:
+        return None
+    stops, words = _stop_words(block)
+    if by_length or stops >= (SOME_STOPS if block.part else MANY_STOPS) * words:
         return True
-    if len(block.text) >= LONG and not block.part and stops < SOME_STOPS:
-        return False
-    return None
+    return None if block.part or stops >= SOME_STOPS * words else False
+
+
+def _known_language(found: list[Block]) -> bool:
+    """Whether the page's text outside menus and other side parts has as many stop words as prose."""
+    counts = [_stop_words(block) for block in found if not block.outside and len(block.text) >= LONG and block.linked <= MOST_LINKED * len(block.text)]
+    return sum(stops for stops, _ in counts) >= MANY_STOPS * sum(words for _, words in counts)
 
 
 def main_text(page: str) -> str:
     """The page's content blocks, joined by empty lines."""
     found = blocks(page)
-    first = [_first_pass(block) for block in found]
+    unknown, marked = not _known_language(found), any(block.part for block in found)
+    first = [_first_pass(block, unknown and (bool(block.part) or not marked)) for block in found]
     # The nearest decided block on either side; blocks outside the article say nothing about those inside it.
     near: list[list[tuple[int, bool]]] = [[] for _ in found]
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):

@@ -4,7 +4,7 @@ Every string of ``length`` bytes that starts at two places is found, and all its
 bytes are removed at each. To compare all suffixes of a large corpus would move
 every text many times over, so the work is narrowed first:
 
-1. **Anchors.** Of all places where a core of ``CORE`` bytes can start within a
+1. **Anchors.** Of all places where a core of some bytes can start within a
    string of the full length, the one with the smallest hash is its anchor.
    Equal strings have the same anchor, so repeats are looked for only around
    anchors. An anchor's surroundings hold all strings that it can stand for.
@@ -37,16 +37,21 @@ from punctuality.llm.suffixes import shared_prefixes, sort_suffixes
 from punctuality.llm.tables import kept, widened
 from punctuality.llm.words import mixed
 
-CORE = 128
 #: Surroundings that are sorted together, about, and different ones with the same common part that may be.
 TOGETHER, CROWD = 4096, 20_000
 
 
+def core_size(length: int) -> int:
+    """Bytes of a core: long enough to be rare, short enough that anchors lie far apart."""
+    return min(128, length // 3)
+
+
 def anchors(text: bytes, length: int) -> np.ndarray:
     """The anchors of all strings of ``length`` bytes."""
     if len(text) < length:
         return np.zeros(0, np.int64)
-    width, n = length - CORE + 1, len(text) - CORE + 1
+    size = core_size(length)
+    width, n = length - size + 1, len(text) - size + 1
     eights = np.ndarray((n,), "<u8", text, strides=(1,))
     # The place in the low half makes the leftmost of equal hashes the smallest.
     keys = (mixed(eights) & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)
@@ -62,17 +67,19 @@ def anchors(text: bytes, length: int) -> np.ndarray:
 def _anchored(documents: DataFrame, length: int) -> DataFrame:
     """``doc_id, text_key, place, core, around, around2``: hashes of every anchor's core and surroundings."""
 
+    size = core_size(length)
+
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, places, cores, first, second = [], [], [], [], []
             for row, text in enumerate(batch["text"]):
                 text = text.as_py() or b""
                 for place in anchors(text, length).tolist():
-                    begin = max(0, place + CORE - length)
+                    begin = max(0, place + size - length)
                     around = xxhash.xxh3_128_intdigest(text[begin : place + length], seed=place - begin)
                     rows.append(row)
                     places.append(place)
-                    cores.append(xxhash.xxh3_64_intdigest(text[place : place + CORE]))
+                    cores.append(xxhash.xxh3_64_intdigest(text[place : place + size]))
                     first.append(around >> 64)
                     second.append(around & 0xFFFFFFFFFFFFFFFF)
             rows = pa.array(rows, pa.int64())
@@ -107,7 +114,7 @@ def repeated_starts(surroundings: list[bytes], cores: list[int], length: int, lo
 
 def _cut_out(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """``core, doc_id, text_key, place, begins, around``: the surroundings of the wanted anchors, as bytes."""
-    keys = ["doc_id", "text_key"]
+    keys, size = ["doc_id", "text_key"], core_size(length)
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     by_text = wanted.groupBy(*keys).agg(F.collect_list(F.struct("place", "core")).alias("anchors"))
 
@@ -117,7 +124,7 @@ def _cut_out(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             for row, (text, own) in enumerate(zip(batch["text"], batch["anchors"], strict=True)):
                 text = text.as_py()
                 for anchor in own.as_py():
-                    begin = max(0, anchor["place"] + CORE - length)
+                    begin = max(0, anchor["place"] + size - length)
                     rows.append(row)
                     out.append((anchor["place"], anchor["core"], begin, text[begin : anchor["place"] + length]))
             columns = list(zip(*out, strict=True)) or [[]] * 4
@@ -126,8 +133,9 @@ def _cut_out(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             ids = [batch[key].take(pa.array(rows, pa.int64())) for key in keys]
             yield pa.RecordBatch.from_arrays([*ids, *arrays], [*keys, "place", "core", "begins", "around"])
 
-    # Rows repeated as a whole have equal texts, of which one is enough.
-    joined = texts.join(by_text, keys)
+    # Structs are equal where both have a null doc_id. Rows repeated as a whole have equal texts, of which one is enough.
+    row = F.struct(*keys).alias("__row")
+    joined = texts.select("*", row).join(by_text.select(row, "anchors"), "__row").drop("__row")
     return joined.mapInArrow(cut, widened(texts.drop("text"), "place long, core long, begins long, around binary")).dropDuplicates([*keys, "place"])
 
 
@@ -139,7 +147,7 @@ def _divided(edges: DataFrame, length: int, crowd: int) -> tuple[list[DataFrame]
     places, all these strings are repeated, and one place goes on for the rest.
     """
     ids, ready, spans = ["doc_id", "text_key", "place", "begins", "around"], [], []
-    ranges = edges.select(*ids, F.lit(0).alias("low"), F.lit(length - CORE).alias("high"), F.col("core").alias("part"))
+    ranges = edges.select(*ids, F.lit(0).alias("low"), F.lit(length - core_size(length)).alias("high"), F.col("core").alias("part"))
     while True:
         crowded = kept(ranges.groupBy("low", "part").count().where(F.col("count") > crowd).drop("count"), "crowded")
         if crowded.isEmpty():
@@ -192,7 +200,7 @@ def repeated_spans(documents: DataFrame, length: int = 400, together: int = TOGE
     spans.append(grouped.applyInArrow(compared, widened(ids, "first long, end long")))
 
     repeated = kept(around.where("n > 1").select(*same), "repeated-surroundings")
-    first = F.greatest(F.lit(0), F.col("place") + CORE - length).alias("first")
+    first = F.greatest(F.lit(0), F.col("place") + core_size(length) - length).alias("first")
     spans.append(found.join(repeated, same).select("doc_id", "text_key", first, (F.col("place") + length).alias("end")))
     spans = reduce(DataFrame.unionByName, spans)
     return spans.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
@@ -208,9 +216,11 @@ def _merged(spans: list[dict], size: int) -> list[tuple[int, int]]:
     return merged
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, **limits: int) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 400, least_words: int = 0, **limits: int) -> DataFrame:
     """The documents without the bytes that repeated strings cover.
 
+    Runs of such bytes with fewer than ``least_words`` words stay.
+
     Returns all columns of the documents, with ``text`` cut, and ``n_bytes,
     n_removed, n_spans, kept_sha256``: the text's bytes, those removed, in how
     many runs, and a hash of the bytes that stay. Columns of these names are
@@ -229,6 +239,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, **limits: int) -> Da
             for text, spans in zip(batch["text"], batch["__spans"], strict=True):
                 data = (text.as_py() or "").encode()
                 removed = _merged(spans.as_py() or [], len(data))
+                removed = [(a, b) for a, b in removed if len(data[a:b].split()) >= least_words]
                 bounds = [0, *(place for span in removed for place in span), len(data)]
                 left = b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True))
                 texts.append(left.decode(errors="ignore") if text.is_valid else None)
