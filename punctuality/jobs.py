@@ -410,7 +410,7 @@ def route_cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_star_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return star_at(spark, folder).fact
+    return steps.star_overview(star_at(spark, folder))
 
 
 def sink_csv_minimal(

@@ -19,8 +19,15 @@ from punctuality.operators.joins import join_dimension
 from punctuality.sources.star import Star
 
 
-def rows_per_day_key(star: Star, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Raw fact rows per DateKey, keys of days in ``[start, end)`` pushed into the scan."""
+def rows_per_day_key(
+    star: Star, start: dt.date | None = None, end: dt.date | None = None, counts: DataFrame | None = None
+) -> DataFrame:
+    """Raw fact rows per DateKey, keys of days in ``[start, end)`` pushed into the scan.
+
+    With ``counts``, the range's :func:`~punctuality.operators.month_counts.month_counts`, those are summed.
+    """
+    if counts is not None:
+        return counts.groupBy("DateKey").agg(F.sum("fact_rows").alias("n"))
     fact = star.fact.select("DateKey").where(F.col("DateKey").isNotNull())
     if start is not None and end is not None and (end - start).days <= MAX_PUSHED_DAYS:
         fact = fact.where(F.col("DateKey").isin(day_keys(star, start, end)))
@@ -42,7 +49,7 @@ def daily_volume(
 
 
 def date_coverage(
-    star: Star, first: str | dt.date = "2023-07", last: str | dt.date = "2023-12"
+    star: Star, first: str | dt.date = "2023-07", last: str | dt.date = "2023-12", counts: DataFrame | None = None
 ) -> DataFrame:
     """Per month: calendar days, days with fact rows, the missing days and completeness.
 
@@ -51,7 +58,7 @@ def date_coverage(
     start = month_start(first)
     end = add_months(month_start(last), 1)
     days = days_in(star, start, end).select("DateKey", "CalendarDate")
-    seen = rows_per_day_key(star, start, end).select("DateKey", F.lit(True).alias("seen"))
+    seen = rows_per_day_key(star, start, end, counts).select("DateKey", F.lit(True).alias("seen"))
     flagged = join_dimension(seen, days, "DateKey", "right")
     per_month = flagged.groupBy(F.trunc("CalendarDate", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),

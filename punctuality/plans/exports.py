@@ -25,11 +25,13 @@ from punctuality.functions.periods import (
     report_month,
 )
 from punctuality.functions.formatting import percent_text
+from punctuality.operators.month_counts import month_counts
 from punctuality.plans import monthly
 from punctuality.plans.history import route_otp_by_month
 from punctuality.plans.coverage import date_coverage
 from punctuality.sources.csv import MINIMAL, read_csv, write_csv
 from punctuality.sources.star import Star
+from punctuality.sources.stored import written_once
 
 log = logging.getLogger(__name__)
 
@@ -53,14 +55,32 @@ def route_file_name(month: dt.date) -> str:
     return period_label(month) + ROUTE_SUFFIX
 
 
+def _first_month(month: monthly.Month) -> dt.date:
+    return month_start(month[0] if isinstance(month, tuple) else month)
+
+
+def write_club(rows: DataFrame, month: monthly.Month, out_dir: str) -> tuple[str, int]:
+    """Write a club report as the month's quoted CSV; returns the path and the number of rows."""
+    path = f"{out_dir.rstrip('/')}/{club_file_name(_first_month(month))}"
+    return path, write_csv(rows, path, style="quoted", labels=monthly.CLUB_LABELS, single_file=True)
+
+
+def write_routes(rows: DataFrame, month: monthly.Month, out_dir: str, upper_case_header: bool = False) -> tuple[str, int]:
+    """Write a route report as the month's minimal CSV; returns the path and the number of rows."""
+    labels = monthly.ROUTE_LABELS_UPPER if upper_case_header else monthly.ROUTE_LABELS
+    path = f"{out_dir.rstrip('/')}/{route_file_name(_first_month(month))}"
+    return path, write_csv(rows, path, style="minimal", labels=labels, single_file=True)
+
+
 def export_club(
     star: Star, month: monthly.Month, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> tuple[DataFrame, str]:
-    """Write the club of ``month`` as a quoted CSV; returns the report's rows and the file path."""
-    m = month_start(month[0] if isinstance(month, tuple) else month)
-    rows = monthly.club(star, month if isinstance(month, tuple) else m, rules)
-    path = f"{out_dir.rstrip('/')}/{club_file_name(m)}"
-    write_csv(rows, path, style="quoted", labels=monthly.CLUB_LABELS, single_file=True)
+    """Write the club of ``month`` as a quoted CSV; returns the report's rows and the file path.
+
+    The rows, one per member, stay cached: the fact is not read again for them.
+    """
+    rows = monthly.club(star, month, rules).persist()
+    path, _ = write_club(rows, month, out_dir)
     return rows, path
 
 
@@ -73,11 +93,8 @@ def export_routes(
 ) -> tuple[DataFrame, str]:
     """Write the route report of ``month`` with its TOTAL row; returns the rows as read
     back from the file and the path."""
-    m = month_start(month[0] if isinstance(month, tuple) else month)
-    rows = monthly.route_export(star, month if isinstance(month, tuple) else m, rules)
-    labels = monthly.ROUTE_LABELS_UPPER if upper_case_header else monthly.ROUTE_LABELS
-    path = f"{out_dir.rstrip('/')}/{route_file_name(m)}"
-    write_csv(rows, path, style="minimal", labels=labels, single_file=True)
+    rows = monthly.route_export(star, month, rules)
+    path, _ = write_routes(rows, month, out_dir, upper_case_header)
     return read_csv(star.spark, path, "minimal", schema=rows.schema.toDDL()), path
 
 
@@ -114,11 +131,6 @@ def export_all_operator_details(
     return rows
 
 
-def written_rows(star: Star, path: str, style: str) -> int:
-    """Data rows of a written CSV file, header excluded, read back from storage."""
-    return read_csv(star.spark, path, style).count()
-
-
 def monthly_run(
     star: Star,
     as_of: str | dt.date,
@@ -126,7 +138,7 @@ def monthly_run(
     rules: Rules = DEFAULT_RULES,
     offsets: tuple[int, int] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The whole monthly run for a run date.
+    """The whole monthly run for a run date, with a single pass over the fact.
 
     Picks the calendar month before ``as_of``'s month, checks that every day
     of it has data (a gap is logged, never raised), writes the club and
@@ -141,22 +153,22 @@ def monthly_run(
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     if offsets is None:
         m = report_month(as_of)
-        period = m
-        coverage = date_coverage(star, m, m)
+        start, end = m, add_months(m, 1)
     else:
         start, end = offset_range(as_of, offsets[0], offsets[1])
-        m, period = start, (start, end)
-        coverage = date_coverage(star, start, max(start, add_months(end, -1)))
+        m = start
+    period, last = (start, end), max(start, add_months(end, -1))
+    # An empty period is checked for coverage all the same, by its first month.
+    counts = written_once(month_counts(star, (start, add_months(last, 1)), rules), "month-counts")
+    coverage = date_coverage(star, start, last, counts)
     for row in coverage.collect():
         if not row.complete:
             log.warning("%s: %d of %d days have data; missing %s", row.month,
                         row.days_with_data, row.days, row.missing_days)
-    _, club_path = export_club(star, period, out_dir, rules)
-    _, route_path = export_routes(star, period, out_dir, rules)
-    files = [
-        (club_file_name(m), m, written_rows(star, club_path, "quoted")),
-        (route_file_name(m), m, written_rows(star, route_path, "minimal")),
-    ]
+    counts = counts if start < end else counts.limit(0)
+    _, members = write_club(monthly.club(star, period, rules, counts), m, out_dir)
+    _, routes = write_routes(monthly.route_export(star, period, rules, counts), m, out_dir)
+    files = [(club_file_name(m), m, members), (route_file_name(m), m, routes)]
     return star.spark.createDataFrame(files, RUN_SCHEMA), coverage
 
 

@@ -3,6 +3,8 @@
 Each report reads the base departures of one calendar month once, counts
 classes per surrogate key with a partial aggregate, attaches the small
 per-key result to its dimension and re-aggregates by business identity.
+Given ``counts``, the month's :func:`~punctuality.operators.month_counts.month_counts`,
+a report sums those and doesn't read the fact.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from punctuality.config import DEFAULT_RULES, Rules
 from punctuality.functions.classify import VARIANCE, class_indicators
 from punctuality.functions.formatting import map_columns, percent_text
 from punctuality.operators.base import month_departures
-from punctuality.operators.counts import COUNTS, counts_by, ratio, resum_aggs, with_otp, with_rates
+from punctuality.operators.counts import COUNTS, ratio, resum_aggs, with_otp, with_rates
 from punctuality.operators.identity import by_operator, by_route, keep_known
 from punctuality.operators.joins import join_dimension
+from punctuality.operators.month_counts import class_counts
 from punctuality.sources.schemas import GEOMETRY_COLUMNS
 from punctuality.sources.star import Star
 
@@ -46,14 +49,17 @@ CLUB_LABELS = (
 )
 ROUTE_EXPORT_COLUMNS = ("Route", "On_Time_Pct", "Early_Pct", "Late_Pct")
 ROUTE_LABELS = ("Route", "On-Time %", "Early %", "Late %")
+# A label with more operator records than this is joined instead of pushed into the scan.
+MAX_PUSHED_KEYS = 1000
 SHARES = ("on_time_rate", "early_rate", "late_rate")
 ROUTE_LABELS_UPPER = ("ROUTE", "ON-TIME %", "EARLY %", "LATE %")
 
 
-def operator_otp(star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES) -> DataFrame:
+def operator_otp(
+    star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES, counts: DataFrame | None = None
+) -> DataFrame:
     """Counts and unrounded on-time rate for every operator group of a month."""
-    rows = month_departures(star, month, rules, with_days=False)
-    grouped = by_operator(star, counts_by(rows, ["UserKey"]), unmatched=rules.unmatched)
+    grouped = by_operator(star, class_counts(star, month, rules, "UserKey", counts), unmatched=rules.unmatched)
     return with_otp(grouped).select("UserReportLabel", "LogonID", *COUNTS, "otp")
 
 
@@ -64,9 +70,11 @@ def meets_club(rules: Rules = DEFAULT_RULES) -> F.Column:
     return (F.col("departures") >= F.lit(rules.min_departures)) & rate_ok
 
 
-def club(star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES) -> DataFrame:
+def club(
+    star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES, counts: DataFrame | None = None
+) -> DataFrame:
     """The ninety percent club: qualifying operator groups, formatted and sorted."""
-    report = operator_otp(star, month, rules)
+    report = operator_otp(star, month, rules, counts)
     return (
         report.where(meets_club(rules))
         .select(
@@ -82,26 +90,30 @@ def club(star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES) ->
     )
 
 
-def route_counts(star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES) -> DataFrame:
-    rows = month_departures(star, month, rules, with_days=False)
-    return by_route(star, counts_by(rows, ["RouteKey"]), unmatched=rules.unmatched)
+def route_counts(
+    star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES, counts: DataFrame | None = None
+) -> DataFrame:
+    return by_route(star, class_counts(star, month, rules, "RouteKey", counts), unmatched=rules.unmatched)
 
 
-def route_otp(star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES) -> DataFrame:
+def route_otp(
+    star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES, counts: DataFrame | None = None
+) -> DataFrame:
     """Counts and unrounded class shares per route number of a month, without a total."""
-    return with_rates(route_counts(star, month, rules)).select(
+    return with_rates(route_counts(star, month, rules, counts)).select(
         "RouteFareboxID", *COUNTS, "on_time_rate", "early_rate", "late_rate"
     )
 
 
-def system_otp(star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES) -> DataFrame:
+def system_otp(
+    star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES, counts: DataFrame | None = None
+) -> DataFrame:
     """One row of system counts and shares, pooled over every base departure.
 
     With 'drop', departures whose route key names no route are left out.
     An empty month gives zero counts and null shares.
     """
-    rows = month_departures(star, month, rules, with_days=False)
-    per_key = counts_by(rows, ["RouteKey"])
+    per_key = class_counts(star, month, rules, "RouteKey", counts)
     if rules.unmatched == "drop":
         per_key = keep_known(star, per_key, "RouteKey")
     total = per_key.agg(*resum_aggs())
@@ -109,14 +121,14 @@ def system_otp(star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULE
 
 
 def routes_with_total(
-    star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES
+    star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES, counts: DataFrame | None = None
 ) -> DataFrame:
     """Per-route counts plus one pooled total row (``is_total``), typed and unformatted.
 
     The total sums the route rows, so it always exists, with zero counts when
     the month has no base departures.
     """
-    routes = route_counts(star, month, rules)
+    routes = route_counts(star, month, rules, counts)
     total = routes.agg(*resum_aggs()).select(
         F.lit(None).cast("int").alias("RouteFareboxID"), F.lit(True).alias("is_total"), *COUNTS
     )
@@ -124,9 +136,11 @@ def routes_with_total(
     return with_rates(rows.unionByName(total))
 
 
-def route_export(star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES) -> DataFrame:
+def route_export(
+    star: Star, month: Month = "2023-11", rules: Rules = DEFAULT_RULES, counts: DataFrame | None = None
+) -> DataFrame:
     """The route report as shown: route number as text, shares as percent text, TOTAL last."""
-    table = map_columns(routes_with_total(star, month, rules), SHARES, percent_text)
+    table = map_columns(routes_with_total(star, month, rules, counts), SHARES, percent_text)
     return table.orderBy("is_total", F.asc_nulls_last("RouteFareboxID")).select(
         F.when(F.col("is_total"), F.lit("TOTAL"))
         .otherwise(F.col("RouteFareboxID").cast("string"))
@@ -160,14 +174,18 @@ def operator_detail(
 ) -> DataFrame:
     """Every classified base departure of the operators printed as ``label``.
 
-    The label is matched exactly. Without one, the busiest label of the month
-    is chosen inside the plan, with no round trip through the driver.
+    The label is matched exactly; without one, the busiest label of the month
+    is taken. Its operator keys are looked up first and go into the fact scan,
+    which skips row groups without them where files are sorted by operator.
     """
     users = star.users.select("UserKey", "LogonID", "UserReportLabel")
     if label is None:
-        chosen = users.join(busiest_label(star, month, rules), "UserReportLabel", "left_semi")
-    else:
-        chosen = users.where(F.col("UserReportLabel") == F.lit(label))
+        found = busiest_label(star, month, rules).first()
+        label = found and found.UserReportLabel
+    chosen = users.where(F.col("UserReportLabel") == F.lit(label))
+    keys = [row.UserKey for row in chosen.select("UserKey").limit(MAX_PUSHED_KEYS + 1).collect()]
+    if len(keys) <= MAX_PUSHED_KEYS:
+        star = star.with_fact(star.fact.where(F.col("UserKey").isin(keys)))
     rows = month_departures(star, month, rules)
     rows = rows.join(chosen, "UserKey", "inner")
     patterns = star.patterns.select("PatternKey", "PatternName", "DeadheadInd")

@@ -5,6 +5,7 @@ scans, filters, projections, joins, sorts, unions and period helpers.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +26,24 @@ from punctuality.operators.joins import join_dimension
 from punctuality.plans import monthly
 from punctuality.plans.coverage import date_coverage
 from punctuality.plans.history import all_departures
+from punctuality.sources import schemas as S
 from punctuality.sources.schemas import GEOMETRY_COLUMNS
 from punctuality.sources.star import Star
 
 Month = str | dt.date
 
 
+def star_overview(star: Star) -> DataFrame:
+    """One row per column of the five tables: the table's rows, and those in which the column has a value."""
+    tables = {S.FACT: star.fact, S.DATES: star.dates, S.PATTERNS: star.patterns, S.USERS: star.users, S.ROUTES: star.routes}
+    found = []
+    for name, table in tables.items():
+        filled = [F.struct(F.lit(c).alias("column_name"), F.count(F.col(f"`{c}`")).alias("filled")) for c in table.columns]
+        counted = table.agg(F.count(F.lit(1)).alias("table_rows"), F.array(*filled).alias("columns"))
+        found.append(counted.select(F.lit(name).alias("table_name"), "table_rows", F.explode("columns").alias("c")))
+    return reduce(DataFrame.unionByName, found).select("table_name", "c.column_name", "table_rows", "c.filled")
+
+
 def without_geometry(df: DataFrame) -> DataFrame:
     """Every column except the raw positions and the timepoint location."""
     return df.drop(*GEOMETRY_COLUMNS)

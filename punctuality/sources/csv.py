@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -52,8 +52,8 @@ def write_csv(
     labels: Sequence[str] | None = None,
     single_file: bool = False,
     partition_by: Sequence[str] = (),
-) -> None:
-    """Write ``df`` as CSV at ``path``, replacing what an earlier run wrote there.
+) -> int:
+    """Write ``df`` as CSV at ``path``, replacing what an earlier run wrote there; returns the number of its rows.
 
     ``labels`` renames the columns for the header. ``single_file`` writes one
     part file and keeps the row order; use it only for aggregated reports. The
@@ -61,14 +61,20 @@ def write_csv(
     """
     out = _labelled(df, labels)
     if style == "quoted":
-        _in_one_task(_quoted_lines(out)).write.mode("overwrite").text(path)
-        return
-    if single_file:
+        out = _quoted_lines(out)
+    if single_file or style == "quoted":
         out = _in_one_task(out)
-    writer = out.write.mode("overwrite").options(**MINIMAL)
+    # Counted while they are written, above any shuffle, which may read its input twice.
+    written = Observation()
+    writer = out.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
+    if style == "quoted":
+        writer.text(path)
+        return written.get["n"] - 1  # without the header
+    writer = writer.options(**MINIMAL)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+    return written.get["n"]
 
 
 def read_csv(

@@ -4,19 +4,19 @@
 load under the declared schema, quarantines rows that cannot be reported on
 and writes the rest partitioned by service month.
 
-``LatestTable`` keeps one row per departure, its latest loaded version, as a
-sequence of immutable snapshots: a merge writes snapshot ``n + 1`` from
-snapshot ``n`` and the incoming rows, and readers take the newest complete
-snapshot. A merge never touches the snapshot it reads.
+``LatestTable`` keeps one row per departure, its latest loaded version, in files
+of neighbouring DepartureIds. A merge writes anew only the ranges of ids that the
+incoming rows fall into; all others keep their files. Earlier versions of the
+table stay readable, as no file is ever changed.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,7 +83,8 @@ def batch_load(spark: SparkSession, path: str, dates: DataFrame, table_dir: str,
 
     Layout: ``<table_dir>/status=.../ServiceMonth=.../load_id=...``, written in
     one pass. Rows are not shuffled by month: each task writes the months it
-    holds, so a month with most of the rows is still written in parallel. The
+    holds, so a month with most of the rows is still written in parallel. Within
+    a file rows are sorted by operator, so a drill-down skips most row groups. The
     load's files are recorded last, and readers skip loads without a record,
     so a load that failed half-way leaves nothing to see and can be repeated.
     """
@@ -117,6 +118,7 @@ def _write_checked(raw: DataFrame, dates: DataFrame, table_dir: str, load_id: st
             F.when(F.col("reason").isNull(), F.col("ServiceMonth")).alias("ServiceMonth"),
             F.lit(load_id).alias("load_id"),
         )
+        .sortWithinPartitions("status", "ServiceMonth", "load_id", "UserKey")
         .write.mode("append")
         .partitionBy("status", "ServiceMonth", "load_id")
         .parquet(table_dir)
@@ -146,68 +148,80 @@ def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """The latest version per DepartureId over stored and incoming rows.
+    """The latest version per DepartureId over stored and incoming rows, neighbouring ids together.
 
     An incoming row wins only with a greater LoadedAt; equal LoadedAt means
     an identical copy. Merging is associative, commutative and idempotent,
     so batches may come in any order and more than once.
     """
     rows = incoming if stored is None else stored.unionByName(incoming.select(*stored.columns))
-    return latest_versions(rows, ["DepartureId"])
+    # Ranges also bring a departure's versions together, so there is no second shuffle.
+    return latest_versions(rows.repartitionByRange("DepartureId"), ["DepartureId"])
 
 
 class LatestTable:
     """A table keyed by DepartureId holding each departure's latest version.
 
-    Each merge writes a snapshot to a folder of its own below ``<path>``; a
-    small log at ``<path>/_versions`` gains a row (version number and folder)
-    only after the snapshot is fully written. Readers follow the log, so they
-    never see a partial snapshot, and a merge retried after a failure writes a
-    fresh folder instead of colliding with the half-written one.
+    The ids are cut into ranges of equal width, fixed by the first merge. Each merge
+    writes the ranges it touches to a folder of its own below ``<path>``. The log at
+    ``<path>/_versions`` then gains one row for each of them, in a single file.
+    Readers take every range from the newest folder in the log, so they never
+    see half a merge, and a merge that failed can be repeated.
     """
 
+    #: ``width`` is the number of ids in a range.
+    LOG_SCHEMA = "version int, key_range long, folder string, width long"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @property
-    def _log(self) -> str:
-        return f"{self.path}/_versions"
-
-    def _entries(self) -> dict[int, str]:
-        try:
-            rows = self.spark.read.parquet(self._log).select("version", "folder").collect()
-        except AnalysisException:
-            return {}
-        return {r.version: r.folder for r in rows}
+    def _log(self) -> list[Row]:
+        return read_stored(self.spark, f"{self.path}/_versions", self.LOG_SCHEMA).orderBy("version").collect()
 
     def versions(self) -> list[int]:
-        """Numbers of the complete snapshots, oldest first."""
-        return sorted(self._entries())
+        """Numbers of the complete merges, oldest first."""
+        return sorted({entry.version for entry in self._log()})
+
+    def folders(self, version: int | None = None) -> dict[int, str]:
+        """Where each range of ids is, now or after merge number ``version``."""
+        return {entry.key_range: entry.folder for entry in self._log() if version is None or entry.version <= version}
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(FACT_SCHEMA).parquet(*folders)
 
     def current(self) -> DataFrame | None:
-        entries = self._entries()
-        if not entries:
-            return None
-        return self.spark.read.schema(FACT_SCHEMA).parquet(entries[max(entries)])
+        folders = self.folders()
+        return self._read(folders.values()) if folders else None
 
     def snapshot(self, version: int) -> DataFrame:
         """The table as it stood after merge number ``version``."""
-        entries = self._entries()
-        if version not in entries:
-            raise KeyError(f"no complete snapshot {version}; have {sorted(entries)}")
-        return self.spark.read.schema(FACT_SCHEMA).parquet(entries[version])
-
-    def merge(self, incoming: DataFrame, buckets: int | None = None) -> DataFrame:
-        """Merge ``incoming`` into the newest snapshot and write the next one."""
-        versions = self.versions()
-        stored = self.current()
-        merged = merge_latest(stored, incoming.select(*FACT_SCHEMA.fieldNames()))
-        if buckets:
-            merged = merged.repartition(buckets, "DepartureId")
-        version = (versions[-1] if versions else 0) + 1
+        if version not in self.versions():
+            raise KeyError(f"no complete merge {version}; have {self.versions()}")
+        return self._read(self.folders(version).values())
+
+    def merge(self, incoming: DataFrame, rows_per_range: int = 5_000_000) -> DataFrame:
+        """Merge ``incoming`` and return the table; ``rows_per_range`` counts only for the first merge."""
+        incoming, log = incoming.select(*FACT_SCHEMA.fieldNames()), self._log()
+        width = log[0].width if log else self._width(incoming, rows_per_range)
+        # Rows without an id share a range with the smallest ones.
+        key_range = F.coalesce(F.expr(f"DepartureId div {width}L"), F.lit(0)).alias("key_range")
+        # One number for each range, of which there are as many as files.
+        touched = {row.key_range for row in incoming.select(key_range).distinct().collect()}
+        folders = self.folders()
+        stored = [folders[key] for key in touched if key in folders]
+        merged = merge_latest(self._read(stored) if stored else None, incoming)
+        version = (log[-1].version if log else 0) + 1
         folder = f"{self.path}/version={version:08d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(folder)
-        entry = self.spark.createDataFrame([(version, folder)], "version int, folder string")
-        entry.write.mode("append").parquet(self._log)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(folder)
+        ordered = merged.select("*", key_range).sortWithinPartitions("key_range", "DepartureId")
+        ordered.write.partitionBy("key_range").parquet(folder)
+        entries = [(version, key, f"{folder}/key_range={key}", width) for key in sorted(touched)]
+        self.spark.createDataFrame(entries, self.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_versions")
+        table = self.current()
+        return self.spark.createDataFrame([], FACT_SCHEMA) if table is None else table
+
+    @staticmethod
+    def _width(rows: DataFrame, rows_per_range: int) -> int:
+        found = rows.agg(F.min("DepartureId").alias("least"), F.max("DepartureId").alias("greatest"), F.count(F.lit(1)).alias("n")).first()
+        ids = (found.greatest or 0) - (found.least or 0) + 1
+        return max(1, -(-ids * rows_per_range // max(found.n, rows_per_range)))

@@ -39,16 +39,18 @@ def test_an_option_that_the_job_lacks_is_refused(capsys):
 
 
 def test_a_stream_goes_on_where_it_stopped(spark, sf0001, scratch):
-    star = f"{scratch}/star"
-    shutil.copytree(sf0001, star)
-    whole = spark.read.parquet(f"{sf0001}/timepoint_adherence.parquet")
-    os.rename(f"{star}/timepoint_adherence.parquet", f"{scratch}/second.parquet")
+    star, fact = f"{scratch}/star", "timepoint_adherence.parquet"
+    os.mkdir(star)
+    for name in os.listdir(sf0001):
+        if name.startswith("dim_"):
+            shutil.copyfile(f"{sf0001}/{name}", f"{star}/{name}")
+    whole = spark.read.parquet(f"{sf0001}/{fact}")
     whole.where(F.col("DepartureId") % 2 == 0).coalesce(1).write.parquet(f"{scratch}/half")
     first = next(f for f in os.listdir(f"{scratch}/half") if f.endswith(".parquet"))
-    shutil.copy(f"{scratch}/half/{first}", f"{star}/timepoint_adherence.parquet")
+    shutil.copyfile(f"{scratch}/half/{first}", f"{star}/{fact}")
     run = ["run", "adherence_stream_ingest", "--star", star, "--into", f"{scratch}/stream"]
     cli.main([*run, "--out", f"{scratch}/one"])
-    shutil.copy(f"{scratch}/second.parquet", f"{star}/timepoint_adherence_2.parquet")
+    shutil.copyfile(f"{sf0001}/{fact}", f"{star}/timepoint_adherence_2.parquet")
     cli.main([*run, "--out", f"{scratch}/two"])
     half = spark.read.parquet(f"{scratch}/one").count()
     assert 0 < half < whole.count()

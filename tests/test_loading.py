@@ -92,6 +92,34 @@ def test_merge_in_any_order_with_repeats_equals_one_merge(spark, sf001, scratch)
     assert_same_rows(spark_rows(merged), want)
 
 
+def test_a_merge_rewrites_only_the_ranges_it_touches(spark, scratch):
+    first = make_star(spark, [fact(dep_id=i) for i in range(1000)]).fact
+    table = loading.LatestTable(spark, scratch)
+    table.merge(first, rows_per_range=100)
+    before = table.folders()
+    assert len(before) == 10
+    # A later version of one departure, a new one beside it and one with a greater id than all.
+    later = dt.datetime(2023, 12, 1)
+    rows = [fact(dep_id=205, v=77, loaded=later), fact(dep_id=207, v=1, loaded=dt.datetime(2000, 1, 1)), fact(dep_id=5000, v=78, loaded=later)]
+    merged = table.merge(make_star(spark, rows).fact)
+    after = table.folders()
+    assert {key for key in after if after[key] != before.get(key)} == {2, 50}
+    assert {r.DepartureId: r.DepartTimeVarianceSecs for r in merged.where("DepartTimeVarianceSecs != 0").collect()} == {205: 77, 5000: 78}
+    assert (merged.count(), table.snapshot(1).count()) == (1001, 1000)
+    plan = loading.merge_latest(first, make_star(spark, rows).fact)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1, plan
+
+
+def test_loaded_files_are_sorted_by_operator(spark, scratch):
+    rows = [fact(user=i % 7, day=dt.date(2023, 10 + i % 2, 5)) for i in range(200)]
+    star = make_star(spark, rows)
+    star.fact.coalesce(1).write.parquet(f"{scratch}/raw")
+    loaded = loading.batch_load(spark, f"{scratch}/raw", star.dates, f"{scratch}/table")
+    for path in {r[0] for r in loaded.select(F.input_file_name()).collect()}:
+        users = [r.UserKey for r in spark.read.parquet(path).collect()]
+        assert users == sorted(users)
+
+
 def test_later_version_with_null_variance_wins(spark):
     early = fact(dep_id=9, v=10, loaded=dt.datetime(2023, 11, 16))
     late = fact(dep_id=9, v=None, loaded=dt.datetime(2023, 11, 20))

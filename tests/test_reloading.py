@@ -6,16 +6,18 @@ import shutil
 from pyspark.sql import functions as F
 
 from punctuality.plans import history, monthly
+from punctuality.sources.schemas import TABLES
 from punctuality.sources.star import Star
 
 
 def test_a_replaced_calendar_is_read_anew(spark, sf0001, scratch):
-    folder = shutil.copytree(sf0001, os.path.join(scratch, "star"))
+    folder = os.path.join(scratch, "star")
+    os.mkdir(folder)
+    for table in TABLES:
+        shutil.copyfile(f"{sf0001}/{table}.parquet", f"{folder}/{table}.parquet")
     whole = monthly.system_otp(Star.load(spark, sf0001), "2023-11").collect()
     dates = spark.read.parquet(f"{sf0001}/dim_date.parquet")
     path = f"{folder}/dim_date.parquet"
-    os.chmod(folder, 0o755)
-    os.chmod(path, 0o644)
 
     def put(days):
         days.toPandas().astype({"CalendarDate": "object"}).to_parquet(path, index=False)
