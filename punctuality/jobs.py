@@ -362,7 +362,7 @@ def stream_late_alerts(spark: SparkSession, folder: str, into: str | None = None
     root = into or run_dir(spark, "stream_late_alerts", folder)
     star = star_at(spark, folder)
     stream = stream_sources.fact_stream(spark, fact_files(folder))
-    sinks.run_to_end(counters.start_late_alerts(star, stream, root))
+    sinks.run_to_end(counters.start_late_alerts(star, stream, root, compact_every=10))
     return counters.read_late_alerts(spark, root)
 
 
@@ -378,11 +378,9 @@ def club_month_to_date_projection(
     spark: SparkSession, folder: str, through: str = "2023-11-15", into: str | None = None
 ) -> DataFrame:
     root = into or run_dir(spark, "club_month_to_date_projection", folder)
-    day = dt.date.fromisoformat(through)
-    stream = stream_sources.fact_stream(spark, fact_files(folder))
-    counts = counters.operator_month_counts(star_at(spark, folder), stream, through=day)
+    counts = counters.operator_day_counts(star_at(spark, folder), stream_sources.fact_stream(spark, fact_files(folder)))
     sinks.run_to_end(sinks.update_rows(counts, f"{root}/table", f"{root}/checkpoint"))
-    return counters.read_club_projection(spark, f"{root}/table", day)
+    return counters.read_club_projection(spark, f"{root}/table", dt.date.fromisoformat(through))
 
 
 # Models ----------------------------------------------------------------------------

@@ -4,7 +4,9 @@ each departure at its latest version.
 Month-scoped jobs first find the trips (or departures) that have a row in
 the month, then pick latest versions among all rows of those trips only.
 That keeps the result exact when a revision moved a row to another day,
-while the fact rows of other trips are filtered out before the shuffle.
+while the fact rows of other trips are filtered out before the shuffle: where
+the month's keys are too many to be broadcast, Spark tests each row against a Bloom
+filter of them in the scan.
 """
 
 from __future__ import annotations
@@ -56,8 +58,11 @@ def trip_completeness(star: Star) -> DataFrame:
 
 
 def _rows_of_keys_in_month(star: Star, key: str, start: dt.date, end: dt.date) -> DataFrame:
-    """All fact rows of the ``key`` values (trips or departures) that have a row in the month."""
-    keys = star.fact.where(F.col("DateKey").isin(day_keys(star, start, end))).select(key).distinct()
+    """All fact rows of the ``key`` values (trips or departures) that have a row in the month.
+
+    The keys stay a plain filtered scan, repeats included: Spark makes a Bloom filter only of such.
+    """
+    keys = star.fact.where(F.col("DateKey").isin(day_keys(star, start, end))).select(key)
     return star.fact.join(keys, key, "left_semi")
 
 

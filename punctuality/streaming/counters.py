@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from punctuality.config import DEFAULT_RULES, Rules
 from punctuality.functions.classify import VARIANCE, class_flags
-from punctuality.operators.counts import class_count_aggs, with_otp
+from punctuality.operators.counts import class_count_aggs, regroup, with_otp
 from punctuality.operators.joins import join_dimension
 from punctuality.sources.star import Star
 from punctuality.sources.stored import read_stored
@@ -31,6 +31,7 @@ from punctuality.streaming.sources import stream_base_departures, with_operator,
 COUNT_FIELDS = ("departures", "on_time", "early", "late")
 DAY_ROUTE_KEYS = ["CalendarDate", "RouteFareboxID"]
 MONTH_GROUP_KEYS = ["month", "UserReportLabel", "LogonID"]
+DAY_GROUP_KEYS = ["CalendarDate", "UserReportLabel", "LogonID"]
 ROUTE_HOUR_KEYS = ["RouteFareboxID", "window_start"]
 ALERT_SCHEMA = "RouteFareboxID int, window_start timestamp_ntz, departures long, late long, late_rate double"
 
@@ -50,19 +51,18 @@ def read_daily_route_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_current(spark, table_dir, DAY_ROUTE_KEYS).select(*DAY_ROUTE_KEYS, *COUNT_FIELDS)
 
 
-def operator_month_counts(
-    star: Star, stream: DataFrame, rules: Rules = DEFAULT_RULES, through: dt.date | None = None
-) -> DataFrame:
-    """Month-to-date class counts per operator group, updated as rows arrive.
-
-    With ``through``, only service days of its month up to that day count.
-    """
+def operator_month_counts(star: Star, stream: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Month-to-date class counts per operator group, updated as rows arrive."""
     rows = with_operator(star, stream_base_departures(star, stream, rules))
-    if through is not None:
-        rows = rows.where(F.col("CalendarDate").between(F.lit(through.replace(day=1)), F.lit(through)))
     return rows.withColumnRenamed("period", "month").groupBy(*MONTH_GROUP_KEYS).agg(*class_count_aggs())
 
 
+def operator_day_counts(star: Star, stream: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Class counts per service day and operator group, of which any part of a month can be added up."""
+    rows = with_operator(star, stream_base_departures(star, stream, rules))
+    return rows.groupBy(*DAY_GROUP_KEYS).agg(*class_count_aggs())
+
+
 def read_month_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current month-to-date counts per operator group from the update log."""
     return read_current(spark, table_dir, MONTH_GROUP_KEYS).select(*MONTH_GROUP_KEYS, *COUNT_FIELDS)
@@ -71,15 +71,18 @@ def read_month_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def read_club_projection(
     spark: SparkSession, table_dir: str, through: dt.date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Who is on track for the club, from the counts up to the day ``through``.
+    """Who is on track for the club, from the month's counts up to the day ``through``.
 
+    The table holds :func:`operator_day_counts`, so it serves any day, earlier or later.
     Departures are carried on evenly to the month's end; the on-time rate is
     taken to hold.
     """
     days = calendar.monthrange(through.year, through.month)[1]
     enough = F.col("projected_departures") >= rules.min_departures
     good = F.col("otp") >= rules.min_rate if rules.rate_inclusive else F.col("otp") > rules.min_rate
-    counts = with_otp(read_month_counts(spark, table_dir).drop("early", "late"))
+    month = F.lit(through.replace(day=1))
+    so_far = read_current(spark, table_dir, DAY_GROUP_KEYS).where(F.col("CalendarDate").between(month, F.lit(through)))
+    counts = with_otp(regroup(so_far.withColumn("month", month), MONTH_GROUP_KEYS, ["departures", "on_time"]))
     counts = counts.withColumn("projected_departures", F.col("departures") * days / through.day)
     return counts.withColumn("projected_otp", F.col("otp")).withColumn("on_track", enough & good)
 
