@@ -65,30 +65,28 @@ def anchors(text: bytes, length: int) -> np.ndarray:
 
 
 def _anchored(documents: DataFrame, length: int) -> DataFrame:
-    """``doc_id, text_key, place, core, around, around2``: hashes of every anchor's core and surroundings."""
+    """``doc_id, text_key, place, core, around``: hashes of every anchor's core and surroundings, 128 bits together."""
 
     size = core_size(length)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, places, cores, first, second = [], [], [], [], []
+            rows, places, cores, arounds = [], [], [], []
             for row, text in enumerate(batch["text"]):
                 text = text.as_py() or b""
                 for place in anchors(text, length).tolist():
                     begin = max(0, place + size - length)
-                    around = xxhash.xxh3_128_intdigest(text[begin : place + length], seed=place - begin)
                     rows.append(row)
                     places.append(place)
                     cores.append(xxhash.xxh3_64_intdigest(text[place : place + size]))
-                    first.append(around >> 64)
-                    second.append(around & 0xFFFFFFFFFFFFFFFF)
+                    arounds.append(xxhash.xxh3_64_intdigest(text[begin : place + length], seed=place - begin + 1))
             rows = pa.array(rows, pa.int64())
-            hashes = [pa.array(np.array(values, np.uint64).view(np.int64)) for values in (cores, first, second)]
+            hashes = [pa.array(np.array(values, np.uint64).view(np.int64)) for values in (cores, arounds)]
             columns = [batch["doc_id"].take(rows), batch["text_key"].take(rows), pa.array(places, pa.int64()), *hashes]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "place", "core", "around", "around2"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "place", "core", "around"])
 
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(found, widened(rows.drop("text"), "place long, core long, around long, around2 long"))
+    return rows.mapInArrow(found, widened(rows.drop("text"), "place long, core long, around long"))
 
 
 def repeated_starts(surroundings: list[bytes], cores: list[int], length: int, low: int, high: int) -> Iterator[tuple[int, int, int]]:
@@ -176,7 +174,7 @@ def repeated_spans(documents: DataFrame, length: int = 400, together: int = TOGE
     last can go beyond its end.
     """
     found = kept(_anchored(documents, length), "anchors")
-    same = ["core", "around", "around2"]
+    same = ["core", "around"]
     around = kept(
         found.groupBy(*same).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "place")).alias("one")), "surroundings"
     )
