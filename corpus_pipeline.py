@@ -50,9 +50,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages of 50 words or more that stand elsewhere too; ``n_chars`` follows the text.
 
-    Such passages have 200 bytes or more, unless nearly all their words are very short.
+    Such passages have 220 bytes or more, unless nearly all their words are very short.
     """
-    cut = remove_repeats(docs, length=200, least_words=50)
+    cut = remove_repeats(docs, length=220, least_words=50)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
