@@ -220,7 +220,7 @@ def score_texts(documents: DataFrame, learn: Column, states: int = 8, rounds: in
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     known = (
-        kept(listed.select("block", "place", "words"), "block-words")
+        listed.select("block", "place", "words")
         .join(counts.select("words", "count"), "words")
         .groupBy("block")
         .agg(F.collect_list(F.struct("place", "count")).alias("known"))
