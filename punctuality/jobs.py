@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.config import STRICT_DROP_RULES, job_dir, run_dir
 from punctuality.operators import base
-from punctuality.plans import audits, coverage, exports, history, models, monthly, nightly, planning, service, slices, steps, trips
+from punctuality.plans import audits, coverage, exports, history, models, monthly, nightly, planning, repair, service, slices, steps, trips
 from punctuality.sources import loading
 from punctuality.sources.star import Star
 from punctuality.streaming import counters, ingest, sinks
@@ -325,6 +325,14 @@ def adherence_latest_merge(spark: SparkSession, folder: str, into: str | None =
     return table.merge(loading.read_fact_files(spark, fact_files(folder)))
 
 
+def adherence_key_repair(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
+    root = into or run_dir(spark, "adherence_key_repair", folder)
+    repaired = repair.with_repaired_keys(star_at(spark, folder))
+    repaired.write.mode("errorifexists").parquet(f"{root}/repaired")
+    written = spark.read.schema(repaired.schema).parquet(f"{root}/repaired")
+    return written.select("DepartureId", "LoadedAt", *repair.KEYS, "repaired")
+
+
 def nightly_load_report_refresh(spark: SparkSession, folder: str, into: str | None = None) -> DataFrame:
     root = into or run_dir(spark, "nightly_load_report_refresh", folder)
     figures = nightly.NightlyFigures(spark, root)

@@ -42,7 +42,7 @@ def _quoted_lines(df: DataFrame) -> DataFrame:
 
     header = ",".join('"' + name.replace('"', '""') + '"' for name in df.columns)
     lines = df.select(F.concat_ws(",", *map(shown, df.schema)).alias("value"))
-    return df.sparkSession.createDataFrame([(header,)], "value string").unionAll(lines)
+    return df.sparkSession.range(1).select(F.lit(header).alias("value")).unionAll(lines)
 
 
 def write_csv(
