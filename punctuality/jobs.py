@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punctuality.config import STRICT_DROP_RULES, job_dir, run_dir
 from punctuality.operators import base
-from punctuality.plans import audits, coverage, exports, history, models, monthly, nightly, planning, repair, service, slices, steps, trips
+from punctuality.plans import audits, coverage, exports, history, models, monthly, nightly, planning, repair, riders, service, shifts, slices, steps, trips
 from punctuality.sources import loading
 from punctuality.sources.star import Star
 from punctuality.streaming import counters, ingest, sinks
@@ -535,6 +535,25 @@ def delay_carryover_between_trips(spark: SparkSession, folder: str) -> DataFrame
     return planning.delay_carryover_between_trips(star_at(spark, folder))
 
 
+def route_otp_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.route_otp_shifts(star_at(spark, folder))
+
+
+# Riders ----------------------------------------------------------------------------
+
+
+def timepoint_registry(spark: SparkSession, folder: str) -> DataFrame:
+    return riders.timepoint_registry(star_at(spark, folder))
+
+
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    return riders.missed_connections(star_at(spark, folder))
+
+
+def downstream_delay_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return riders.downstream_delay_prediction(star_at(spark, folder))
+
+
 # Service quality -------------------------------------------------------------------
 
 

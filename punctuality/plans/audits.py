@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from punctuality.config import DEFAULT_RULES, Rules
 from punctuality.functions.periods import add_months, month_bounds
+from punctuality.functions.places import DECIMAL, is_point, lon_lat, metres_between
 from punctuality.operators.base import base_departures, days_in
 from punctuality.operators.counts import ratio, regroup
 from punctuality.operators.identity import by_route
@@ -23,7 +24,6 @@ from punctuality.sources.star import Star
 
 V = "DepartTimeVarianceSecs"
 KEY_DIMENSIONS = ("DateKey", "PatternKey", "RouteKey", "UserKey")
-EARTH_RADIUS_M = 6_371_000
 
 
 def report_periods(star: Star) -> DataFrame:
@@ -236,8 +236,7 @@ def timepoint_location_check(star: Star) -> DataFrame:
     added up before the shuffle, which so moves no coordinate lists. Pieces of
     a list that aren't two decimal numbers are ignored.
     """
-    number = r"[+-]?(?:\d+\.?\d*|\.\d+)"
-    pieces = F.filter(F.split("CoordinateList", ","), lambda p: p.rlike(rf"^\s*{number}\s+{number}\s*$"))
+    pieces = F.filter(F.split("CoordinateList", ","), lambda p: p.rlike(rf"^\s*{DECIMAL}\s+{DECIMAL}\s*$"))
     pairs = F.transform(pieces, lambda p: F.split(F.regexp_replace(p, r"^\s+|\s+$", ""), r"\s+"))
 
     def total(i: int) -> Column:
@@ -246,18 +245,15 @@ def timepoint_location_check(star: Star) -> DataFrame:
     read = star.fact.select("DepartureId", "LoadedAt", "TimepointGeom", pairs.alias("pairs")).select(
         "DepartureId", "LoadedAt", "TimepointGeom", F.size("pairs").alias("n"), total(0).alias("lon"), total(1).alias("lat")
     )
-    point = rf"^POINT \(({number}) ({number})\)$"
-    latest = latest_versions(read, ["DepartureId"]).where((F.col("n") > 0) & F.col("TimepointGeom").rlike(point))
+    latest = latest_versions(read, ["DepartureId"]).where((F.col("n") > 0) & is_point("TimepointGeom"))
     means = latest.groupBy("TimepointGeom").agg(
         F.count(F.lit(1)).alias("departures"),
         F.sum("n").alias("positions"),
         (F.sum("lon") / F.sum("n")).alias("mean_lon"),
         (F.sum("lat") / F.sum("n")).alias("mean_lat"),
     )
-    lon, lat = (F.regexp_extract("TimepointGeom", point, i).cast("double") for i in (1, 2))
-    half_lat, half_lon = F.radians(F.col("mean_lat") - lat) / 2, F.radians(F.col("mean_lon") - lon) / 2
-    chord = F.pow(F.sin(half_lat), 2) + F.cos(F.radians(lat)) * F.cos(F.radians("mean_lat")) * F.pow(F.sin(half_lon), 2)
-    return means.withColumn("offset_m", 2 * EARTH_RADIUS_M * F.asin(F.least(F.lit(1.0), F.sqrt(chord))))
+    mean = F.col("mean_lon"), F.col("mean_lat")
+    return means.withColumn("offset_m", metres_between(lon_lat("TimepointGeom"), mean))
 
 
 def route_key_versions(star: Star) -> DataFrame:
