@@ -7,8 +7,11 @@
 2. **Families.** Equal sets are one from here on. Sets that agree in a whole
    band of the signature belong to one family, directly or through others.
 3. **Links.** Within a family, similarity is computed on the full sets. A large
-   family is cut into blocks, and each pair of blocks is a group of its own, so
-   no group outgrows a task however many near copies a text has.
+   family is cut into blocks. First each block is compared with itself and with
+   a few members that all blocks get; that connects most copies of one text.
+   Then only what isn't connected to the family's largest part is compared with
+   all its blocks, as links within that part would change nothing. Each pair of
+   blocks is a group of its own, so no group outgrows a task.
 4. **Components** of these links are the groups of near duplicates.
 
 Two sets of similarity s share one of n bands with probability 1 - (1 - s^6)^n.
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctuality.llm.components import components
@@ -33,6 +36,8 @@ from punctuality.llm.words import FACTORS, mixed, shingle_sets
 VALUES, MISSED = 6, 1e-5
 #: Texts of a block; a group holds one or two blocks.
 BLOCK = 256
+#: Members of a large family that all its blocks get, on average.
+SHARED = 16
 #: Shingles that are hashed at once.
 SLICE = 1 << 14
 
@@ -112,6 +117,39 @@ def _links(members: DataFrame, words: int, percent: int) -> DataFrame:
     return members.groupBy("group").applyInArrow(compared, "a long, b long")
 
 
+def _blocks(members: Column) -> Column:
+    return F.ceil(members / BLOCK).cast("int")
+
+
+def _own_blocks(families: DataFrame) -> DataFrame:
+    """``set_key, groups``: each member's block, and all blocks of the family for the members they share."""
+    sizes = kept(families.groupBy("component").agg(F.count("*").alias("size")), "family-sizes")
+    blocks = _blocks(F.col("size"))
+    shared = (F.col("node") == F.col("component")) | (F.pmod(F.xxhash64("node"), "size") < SHARED)
+    of = F.when(shared, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.hash("node"), blocks)))
+    groups = F.transform(of, lambda block: F.struct("component", block.alias("i"), block.alias("j")))
+    return families.join(sizes, "component").select(F.col("node").alias("set_key"), groups.alias("groups"))
+
+
+def _parts_to_compare(families: DataFrame, found: DataFrame) -> DataFrame:
+    """``set_key, groups`` for families of several blocks that aren't yet connected.
+
+    What lies outside a family's largest part fills its first blocks. These are
+    compared with each other and with all blocks of the largest part.
+    """
+    placed = families.withColumnRenamed("node", "set_key").join(found.withColumnRenamed("component", "part"), "set_key", "left")
+    placed = kept(placed.withColumn("part", F.coalesce("part", "set_key")), "connected-parts")
+    parts = placed.groupBy("component", "part").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("component").agg(F.max(F.struct("n", "part")).alias("largest"), F.sum("n").alias("size"))
+    open_ = largest.where((F.col("size") > BLOCK) & (F.col("size") > F.col("largest.n")))
+    first, rest = _blocks(F.col("size") - F.col("largest.n")), _blocks(F.col("largest.n"))
+    outside = F.col("part") != F.col("largest.part")
+    own = F.when(outside, F.pmod(F.hash("set_key"), first)).otherwise(first + F.pmod(F.hash("set_key"), rest))
+    others = F.sequence(F.lit(0), F.when(outside, first + rest).otherwise(first) - 1)
+    groups = F.transform(others, lambda other: F.struct("component", F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    return placed.join(open_, "component").select("set_key", groups.alias("groups"))
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -133,19 +171,21 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     shared = kept(banded.groupBy("band").agg(F.min("set_key").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared-bands")
     families = kept(components(banded.join(shared, "band").select(F.col("set_key").alias("a"), "b")), "families")
 
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    blocks = kept(blocks, "family-blocks")
-    own = F.pmod(F.hash("node"), F.col("blocks"))
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct("component", F.least(own, other).alias("i"), F.greatest(own, other).alias("j")),
-    )
-    grouped = families.join(blocks, "component").select(F.col("node").alias("set_key"), pairs.alias("groups"))
-    chosen = kept(grouped.join(sets.drop("bands"), "set_key").select("set_key", "groups", "first"), "family-members")
     texts = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("first"), "text")
-    # Families grow with the documents, so their side is never broadcast, not even while it is small.
-    members = texts.join(chosen.hint("merge"), "first").dropDuplicates(["set_key"]).select(F.explode("groups").alias("group"), "set_key", "text")
-    found = components(_links(members, words, percent)).withColumnRenamed("node", "set_key")
+
+    def links(grouped: DataFrame) -> DataFrame:
+        """Links within the groups of (set_key, groups)."""
+        chosen = kept(grouped.join(sets.drop("bands"), "set_key").select("set_key", "groups", "first"), "family-members")
+        # Families grow with the documents, so their side is never broadcast, not even while it is small.
+        members = texts.join(chosen.hint("merge"), "first").dropDuplicates(["set_key"])
+        return kept(_links(members.select(F.explode("groups").alias("group"), "set_key", "text"), words, percent), "links")
+
+    near = links(_own_blocks(families))
+    found = components(near)
+    apart = kept(_parts_to_compare(families, found.withColumnRenamed("node", "set_key")), "family-parts")
+    if not apart.isEmpty():
+        found = components(near.unionByName(links(apart)))
+    found = found.withColumnRenamed("node", "set_key")
 
     placed = sets.drop("bands").join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     smallest = kept(placed.groupBy("component").agg(F.min("first.doc_id").alias("component_id")), "smallest")
