@@ -172,19 +172,19 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     families = kept(components(banded.join(shared, "band").select(F.col("set_key").alias("a"), "b")), "families")
 
     texts = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("first"), "text")
+    chosen = kept(_own_blocks(families).join(sets.drop("bands"), "set_key").select("set_key", "groups", "first"), "family-members")
+    # Families grow with the documents, so their side is never broadcast, not even while it is small.
+    members = texts.join(chosen.hint("merge"), "first").dropDuplicates(["set_key"])
+    members = kept(members.select("set_key", "groups", "text"), "member-texts")
 
     def links(grouped: DataFrame) -> DataFrame:
-        """Links within the groups of (set_key, groups)."""
-        chosen = kept(grouped.join(sets.drop("bands"), "set_key").select("set_key", "groups", "first"), "family-members")
-        # Families grow with the documents, so their side is never broadcast, not even while it is small.
-        members = texts.join(chosen.hint("merge"), "first").dropDuplicates(["set_key"])
-        return kept(_links(members.select(F.explode("groups").alias("group"), "set_key", "text"), words, percent), "links")
+        return kept(_links(grouped.select(F.explode("groups").alias("group"), "set_key", "text"), words, percent), "links")
 
-    near = links(_own_blocks(families))
+    near = links(members)
     found = components(near)
     apart = kept(_parts_to_compare(families, found.withColumnRenamed("node", "set_key")), "family-parts")
     if not apart.isEmpty():
-        found = components(near.unionByName(links(apart)))
+        found = components(near.unionByName(links(members.drop("groups").join(apart, "set_key"))))
     found = found.withColumnRenamed("node", "set_key")
 
     placed = sets.drop("bands").join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
