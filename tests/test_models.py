@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from punctuality import jobs
@@ -59,6 +60,16 @@ def test_late_model_beats_chance_on_later_months(spark, sf001):
     assert auc >= 0.55
 
 
+def test_late_model_scores_in_a_session_that_made_an_observation(spark):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("n")).collect()
+    assert counted.get == {"n": 3}
+    october, november = dt.datetime(2023, 10, 4), dt.datetime(2023, 11, 15)
+    rows = [fact(v, day=when.date(), scheduled=when.replace(hour=hour)) for when in (october, november) for v, hour in ((0, 8), (600, 9))]
+    scores = [r.p_late for r in models.late_departure_model(make_star(spark, rows)).orderBy("p_late").collect()]
+    assert len(scores) == 2 and 0 <= scores[0] < scores[1] <= 1
+
+
 def test_forecast_no_worse_than_training_mean(spark, sf001):
     got = jobs.variance_forecast_route_hour(spark, sf001).toPandas()
     con = duckdb_over(sf001)
