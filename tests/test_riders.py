@@ -58,6 +58,22 @@ def test_a_connection_is_the_next_bus_in_time(spark):
     assert missed(0, bus(4, 0, 2), bus(31, 0, 3), bus(10, 0, 4, "POINT (0 0.004)")) == []
 
 
+def test_departures_are_copied_to_their_connections_after_the_last_shuffle(spark):
+    rows = [fact(scheduled=at(0)), fact(pattern=2, route=2, scheduled=at(5))]
+    found = riders.missed_connections(make_star(spark, rows, patterns=PATTERNS, routes=ROUTES))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Window ") :]
+    assert "Generate " in below[: below.index("Exchange ")]
+
+
+def test_connections_reach_across_any_span_of_time(spark):
+    # A day of riders, each with a bus 30 minutes later; riders of those buses go on 10 minutes later.
+    rows = [fact(scheduled=at(minute), dep_id=minute + 1) for minute in range(0, 1440, 40)]
+    rows += [fact(pattern=2, route=2, scheduled=at(minute + 30), dep_id=minute + 2) for minute in range(0, 1440, 40)]
+    found = riders.missed_connections(make_star(spark, rows, patterns=PATTERNS, routes=ROUTES))
+    assert {tuple(r)[:5] for r in found.collect()} == {(10, 20, None, 36, 0), (20, 10, "Outbound", 35, 0)}
+
+
 def test_predicted_delays_beat_the_delay_now(spark, sf001):
     got = jobs.downstream_delay_prediction(spark, sf001).toPandas()
     con = duckdb_over(sf001)
