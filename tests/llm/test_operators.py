@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -10,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from punctuality.llm.decontamination import contained_items, without_items
+from punctuality.llm.jobs import fitted_toxicity
 from punctuality.llm.language_model import score_texts
 from punctuality.llm.licenses import scan_licenses
+from punctuality.llm.logistic import fit_logistic, fit_logistic_rows
 from punctuality.llm.mixing import mix_sources
 from punctuality.llm.near_duplicates import near_duplicates
 from punctuality.llm.neighbours import nearest_vectors
@@ -264,6 +267,26 @@ def test_scores_follow_the_labels(documents):
         assert frame.count() == documents.count()
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark, scratch):
+    # Texts made up for this test; "zonker" stands for an insult.
+    made = [(i, "zonker here" if i % 10 == 0 else "fine here", int(i % 10 == 0)) for i in range(12_000)]
+    made.append((12_001, "zonker " + "here " * 5000, 1))
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    table.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    table.select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    words = Counter(w for i, text, _ in made if zlib.crc32(str(i).encode()) % 4 != 2 for w in text.split())
+    assert fitted_toxicity(spark, scratch).words == words
+
+
+def test_stored_rows_give_the_weights_of_arrays(spark):
+    rng = np.random.default_rng(4)
+    x = np.column_stack([np.ones(300), rng.normal(size=(300, 2))])
+    y = (x @ [-1, 2, 0.5] + rng.normal(size=300) > 0).astype(float)
+    for labels in (y, np.ones(300)):
+        rows = spark.createDataFrame([(*map(float, own), int(label)) for own, label in zip(x, labels)], "a double, b double, c double, y int")
+        assert fit_logistic_rows(rows, ["a", "b", "c"], "y") == pytest.approx(fit_logistic(x, labels))
+
+
 def test_spaced_words_are_found_anywhere_in_a_run():
     # Words made up for this test; "zonker" stands for an insult.
     words = "what a fine day for the people who are on a long way to you and me".split()
