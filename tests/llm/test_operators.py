@@ -5,13 +5,16 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from punctuality import config
 from punctuality.llm.decontamination import contained_items, without_items
 from punctuality.llm.jobs import fitted_toxicity
+from punctuality.llm.labels import all_labelled, possibly_listed
 from punctuality.llm.language_model import score_texts
 from punctuality.llm.licenses import scan_licenses
 from punctuality.llm.logistic import fit_logistic, fit_logistic_rows
@@ -278,6 +281,20 @@ def test_toxicity_is_learned_from_every_labelled_text(spark, scratch):
     assert fitted_toxicity(spark, scratch).words == words
 
 
+def test_fitting_moves_labelled_texts_only_and_leaves_no_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(config, "shared_dir", lambda spark: scratch)
+    # Texts made up for this test; "zonker" stands for an insult.
+    made = [(i, f"{prose(i, 9)} {'zonker' if i % 4 == 0 else 'fine'}") for i in range(2000)]
+    table = spark.createDataFrame([*made, (None, "no id"), (0, "again")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in [*range(0, 2000, 10), 5000]], "doc_id int, toxic int")
+    moved = possibly_listed(table, labels.withColumnRenamed("doc_id", "of"))
+    assert moved.columns == table.columns and 201 <= moved.count() < 220
+    labelled = all_labelled(table, labels, "toxic")
+    assert sorted(map(tuple, labelled.collect())) == sorted([(text, int(i % 4 == 0)) for i, text in made[::10]] + [("again", 1)])
+    fit_toxicity(labelled)
+    assert not list(Path(scratch).rglob("*.parquet"))
+
+
 def test_stored_rows_give_the_weights_of_arrays(spark):
     rng = np.random.default_rng(4)
     x = np.column_stack([np.ones(300), rng.normal(size=(300, 2))])
