@@ -141,6 +141,14 @@ def test_large_families_are_linked_like_all_pairs(spark, monkeypatch, shared):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == grouped_by_all_pairs(made)
 
 
+@pytest.mark.parametrize(("operator", "result"), [(near_duplicates, "near-duplicates"), (remove_repeats, "repeated-spans")])
+def test_only_the_result_stays_stored(documents, scratch, monkeypatch, operator, result):
+    monkeypatch.setattr(config, "shared_dir", lambda spark: scratch)
+    found = operator(documents)
+    assert {path.parts[-4] for path in Path(scratch).rglob("*.parquet")} == {result}
+    assert found.count() == documents.count()
+
+
 def test_mix_meets_its_targets(spark):
     made = [(i, prose(i, 20 + i % 60), "abc"[i % 3], 0, "") for i in range(300)] + [(900, None, None, 0, ""), (901, "one two", None, 0, "")]
     found = mix_sources(spark.createDataFrame(made, SCHEMA)).collect()
